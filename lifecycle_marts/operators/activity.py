@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifecycle_marts.operators.marts import channel_customers, completed_orders_of, day_spine
+from lifecycle_marts.operators.models import MODEL_TABLES_SQL
 
 DEFAULT_WINDOW_DAYS = 30
 
@@ -172,3 +173,27 @@ def heavy_event_customers(staged_events: DataFrame, share: float = 0.01) -> Data
         .select("customer_id", "events", (F.col("events") / total).cast("double").alias("share"))
         .orderBy(F.col("events").desc(), "customer_id")
     )
+
+
+# Reference SQL (DuckDB): the brute-force definition, each day joined to every
+# completed order of the trailing 30 days.
+_ACTIVITY_SQL = f"""WITH {MODEL_TABLES_SQL},
+act AS (SELECT DISTINCT customer_id, order_date AS d FROM stg_orders
+        WHERE order_status = 'completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL)"""
+
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""{_ACTIVITY_SQL},
+days AS (SELECT CAST(unnest(generate_series(CAST(min(d) AS TIMESTAMP), CAST(max(d) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+         AS date FROM act HAVING min(d) IS NOT NULL)
+SELECT days.date, count(DISTINCT act.customer_id) AS active_customers
+FROM days LEFT JOIN act ON act.d BETWEEN days.date - 29 AND days.date GROUP BY 1"""
+
+ROLLING_ACTIVE_BY_CHANNEL_SQL = f"""{_ACTIVITY_SQL},
+cact AS (SELECT act.*, dim.acquisition_channel FROM act JOIN dim USING (customer_id)
+         WHERE dim.acquisition_channel IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(CAST(min(d) AS TIMESTAMP), CAST(max(d) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+         AS date FROM cact HAVING min(d) IS NOT NULL),
+chans AS (SELECT DISTINCT acquisition_channel FROM dim WHERE acquisition_channel IS NOT NULL),
+grid AS (SELECT chans.acquisition_channel, days.date FROM chans, days)
+SELECT grid.acquisition_channel, grid.date, count(DISTINCT cact.customer_id) AS active_customers
+FROM grid LEFT JOIN cact ON cact.acquisition_channel = grid.acquisition_channel
+  AND cact.d BETWEEN grid.date - 29 AND grid.date GROUP BY 1, 2"""

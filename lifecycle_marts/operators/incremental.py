@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lifecycle_marts.functions.measures import month_index, utc_date
 from lifecycle_marts.functions.vocabulary import DATE_COLUMNS
+from lifecycle_marts.operators.models import MODEL_TABLES_SQL
 
 DEFAULT_WATERMARK = dt.date(2025, 6, 30)
 FIRST_REPLAY_MONTH = dt.date(2023, 1, 1)
@@ -122,3 +123,31 @@ def replayed_increments(
         F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
         "new_boundary",
     ).orderBy("run_month")
+
+
+# Reference SQL (DuckDB), over the raw tables and the run log.
+INCREMENTAL_FILTER_SQL = f"WITH {MODEL_TABLES_SQL} SELECT * FROM stg_orders WHERE order_date > DATE '2025-06-30'"
+
+LATE_ROWS_BEHIND_BOUNDARY_SQL = f"""WITH {MODEL_TABLES_SQL},
+runs AS (SELECT dataset, CAST(arg_max(boundary_date, started_at) AS DATE) AS boundary_date,
+                arg_max(finished_at, started_at) AS loaded_at
+         FROM load_runs WHERE status = 'succeeded' AND dataset IN ('orders', 'marketing_events') GROUP BY 1),
+rows AS (SELECT 'orders' AS dataset, order_date AS d, ingested_at FROM stg_orders
+         UNION ALL SELECT 'marketing_events', event_date, ingested_at FROM stg_events)
+SELECT r.dataset, r.boundary_date, r.loaded_at,
+       (SELECT count(*) FROM rows x WHERE x.dataset = r.dataset AND x.d IS NOT NULL AND x.d <= r.boundary_date
+        AND x.ingested_at > r.loaded_at) AS late_rows
+FROM runs r"""
+
+INCREMENTAL_LOAD_SQL = f"""WITH {MODEL_TABLES_SQL},
+runs AS (SELECT dataset, CAST(arg_max(boundary_date, started_at) AS DATE) AS b
+         FROM load_runs WHERE status = 'succeeded' GROUP BY 1),
+x AS (SELECT 'customers' AS dataset, signup_date AS d FROM stg_customers
+      UNION ALL SELECT 'orders', order_date FROM stg_orders
+      UNION ALL SELECT 'marketing_events', event_date FROM stg_events),
+ds AS (SELECT * FROM (VALUES ('customers'), ('orders'), ('marketing_events')) t(dataset)),
+sel AS (SELECT x.dataset, x.d FROM x LEFT JOIN runs USING (dataset) WHERE runs.b IS NULL OR x.d > runs.b)
+SELECT ds.dataset, runs.b AS previous_boundary,
+       (SELECT count(*) FROM sel WHERE sel.dataset = ds.dataset) AS rows_loaded,
+       coalesce((SELECT max(d) FROM sel WHERE sel.dataset = ds.dataset), runs.b) AS new_boundary
+FROM ds LEFT JOIN runs USING (dataset)"""

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from lifecycle_marts.functions.measures import month_index, ratio
 from lifecycle_marts.functions.vocabulary import ACTIVATION, COMPLETED, MONEY_SUM, SIGNUP
+from lifecycle_marts.operators.models import MODEL_TABLES_SQL
 
-ZERO_MONEY = F.lit(0).cast(MONEY_SUM)
+def zero_money() -> Column:
+    """Zero as a money total."""
+    return F.lit(0).cast(MONEY_SUM)
 
 
 def _money_total(col: Column) -> Column:
-    return F.coalesce(F.sum(col).cast(MONEY_SUM), ZERO_MONEY)
+    return F.coalesce(F.sum(col).cast(MONEY_SUM), zero_money())
 
 
 def completed_orders_of(staged_orders: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def daily_growth(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFr
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
         F.coalesce("activated_customers", F.lit(0)).cast("bigint").alias("activated_customers"),
         F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce("amount_sum", ZERO_MONEY).alias("gross_revenue"),
+        F.coalesce("amount_sum", zero_money()).alias("gross_revenue"),
     )
     return out.withColumns(
         {
@@ -125,7 +128,7 @@ def daily_growth_observed(dim: DataFrame, staged_orders: DataFrame, staged_event
         new_c.alias("new_customers"),
         act_c.alias("activated_customers"),
         F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce("amount_sum", ZERO_MONEY).alias("gross_revenue"),
+        F.coalesce("amount_sum", zero_money()).alias("gross_revenue"),
         F.when((act_c > 0) & (new_c > 0), ratio(act_c, new_c)).alias("activation_rate"),
         ratio(F.col("amount_sum"), F.col("completed_orders")).alias("average_order_value"),
     ).orderBy(F.col("date").asc_nulls_last())
@@ -168,7 +171,7 @@ def channel_performance(dim: DataFrame, staged_orders: DataFrame) -> DataFrame:
         "acquisition_channel",
         F.col("customers").cast("bigint").alias("customers"),
         F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce(F.col("revenue").cast(MONEY_SUM), ZERO_MONEY).alias("revenue"),
+        F.coalesce(F.col("revenue").cast(MONEY_SUM), zero_money()).alias("revenue"),
         F.coalesce("purchasing_customers", F.lit(0)).cast("bigint").alias("purchasing_customers"),
     )
     return out.withColumns(
@@ -308,7 +311,7 @@ def monthly_growth(dim: DataFrame, staged_orders: DataFrame, staged_events: Data
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
         F.coalesce("activated_customers", F.lit(0)).cast("bigint").alias("activated_customers"),
         F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce("amount_sum", ZERO_MONEY).alias("gross_revenue"),
+        F.coalesce("amount_sum", zero_money()).alias("gross_revenue"),
     )
     return out.withColumn(
         "average_order_value", ratio(F.col("gross_revenue"), F.col("completed_orders"))
@@ -360,7 +363,7 @@ def daily_growth_by_channel(dim: DataFrame, staged_orders: DataFrame, staged_eve
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
         F.coalesce("activated_customers", F.lit(0)).cast("bigint").alias("activated_customers"),
         F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce(F.col("amount_sum").cast(MONEY_SUM), ZERO_MONEY).alias("gross_revenue"),
+        F.coalesce(F.col("amount_sum").cast(MONEY_SUM), zero_money()).alias("gross_revenue"),
     )
     nonzero = (
         (F.col("new_customers") > 0)
@@ -441,7 +444,7 @@ def customer_summary(dim: DataFrame, staged_orders: DataFrame, staged_events: Da
         "signup_date",
         F.coalesce("order_rows", F.lit(0)).cast("bigint").alias("order_rows"),
         F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce(F.col("revenue").cast(MONEY_SUM), ZERO_MONEY).alias("revenue"),
+        F.coalesce(F.col("revenue").cast(MONEY_SUM), zero_money()).alias("revenue"),
         "first_order_date",
         "last_order_date",
         F.coalesce("activated", F.lit(False)).alias("activated"),
@@ -463,7 +466,7 @@ def top_customers_by_revenue(dim: DataFrame, staged_orders: DataFrame, k: int =
         .agg(F.sum("amount").alias("amount"))
     )
     per_customer = per_order.groupBy("customer_id").agg(
-        F.coalesce(F.sum("amount").cast(MONEY_SUM), ZERO_MONEY).alias("revenue"),
+        F.coalesce(F.sum("amount").cast(MONEY_SUM), zero_money()).alias("revenue"),
         F.count("order_id").alias("completed_orders"),
     )
     ranked = (
@@ -551,3 +554,177 @@ def event_channel_mismatch(dim: DataFrame, staged_events: DataFrame) -> DataFram
         "matches",
         F.coalesce(F.col("acquisition_channel") == F.col("event_channel"), F.lit(False)),
     )
+
+
+# Reference SQL (DuckDB) for the marts, over the raw tables.
+_W = f"WITH {MODEL_TABLES_SQL}"
+
+_CALENDAR = """
+bounds AS (SELECT min(d) AS lo, max(d) AS hi FROM (
+  SELECT signup_date AS d FROM dim UNION ALL SELECT order_date FROM stg_orders UNION ALL SELECT event_date FROM stg_events)),
+cal AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+        FROM bounds WHERE lo IS NOT NULL)"""
+
+_DAILY = """
+new_c AS (SELECT signup_date AS date, count(*) AS n FROM dim WHERE signup_date IS NOT NULL GROUP BY 1),
+act_c AS (SELECT event_date AS date, count(DISTINCT customer_id) AS n FROM stg_events
+          WHERE event_type = 'activation' AND event_date IS NOT NULL GROUP BY 1),
+rev_c AS (SELECT order_date AS date, count(DISTINCT order_id) AS n, sum(amount) AS s FROM stg_orders
+          WHERE order_status = 'completed' AND order_date IS NOT NULL GROUP BY 1)"""
+
+ACTIVITY_CALENDAR_SQL = f"{_W}, {_CALENDAR} SELECT date FROM cal"
+
+DAILY_GROWTH_SQL = f"""{_W}, {_CALENDAR}, {_DAILY}
+SELECT c.date, coalesce(n.n, 0) AS new_customers, coalesce(a.n, 0) AS activated_customers,
+       coalesce(r.n, 0) AS completed_orders, coalesce(r.s, 0) AS gross_revenue,
+       CAST(coalesce(a.n, 0) AS DOUBLE) / NULLIF(coalesce(n.n, 0), 0) AS activation_rate,
+       CAST(coalesce(r.s, 0) AS DOUBLE) / NULLIF(coalesce(r.n, 0), 0) AS average_order_value
+FROM cal c LEFT JOIN new_c n USING (date) LEFT JOIN act_c a USING (date) LEFT JOIN rev_c r USING (date)"""
+
+DAILY_GROWTH_OBSERVED_SQL = f"""{_W}, {_DAILY},
+dates AS (SELECT signup_date AS date FROM dim UNION SELECT order_date FROM stg_orders UNION SELECT event_date FROM stg_events)
+SELECT d.date, coalesce(n.n, 0) AS new_customers, coalesce(a.n, 0) AS activated_customers,
+       coalesce(r.n, 0) AS completed_orders, coalesce(r.s, 0) AS gross_revenue,
+       CAST(NULLIF(coalesce(a.n, 0), 0) AS DOUBLE) / NULLIF(coalesce(n.n, 0), 0) AS activation_rate,
+       CAST(r.s AS DOUBLE) / NULLIF(r.n, 0) AS average_order_value
+FROM dates d LEFT JOIN new_c n ON d.date = n.date LEFT JOIN act_c a ON d.date = a.date
+LEFT JOIN rev_c r ON d.date = r.date"""
+
+CHANNEL_PERFORMANCE_SQL = f"""{_W},
+cust AS (SELECT acquisition_channel, count(*) AS customers FROM dim WHERE acquisition_channel IS NOT NULL GROUP BY 1),
+sales AS (SELECT d.acquisition_channel, count(DISTINCT o.order_id) AS completed_orders, sum(o.amount) AS revenue,
+                 count(DISTINCT o.customer_id) AS purchasing_customers
+          FROM stg_orders o JOIN dim d ON o.customer_id = d.customer_id
+          WHERE o.order_status = 'completed' AND d.acquisition_channel IS NOT NULL GROUP BY 1)
+SELECT c.acquisition_channel, c.customers, coalesce(s.completed_orders, 0) AS completed_orders,
+       coalesce(s.revenue, 0) AS revenue, coalesce(s.purchasing_customers, 0) AS purchasing_customers,
+       CAST(coalesce(s.purchasing_customers, 0) AS DOUBLE) / NULLIF(c.customers, 0) AS customer_conversion_rate,
+       CAST(coalesce(s.revenue, 0) AS DOUBLE) / NULLIF(c.customers, 0) AS revenue_per_customer
+FROM cust c LEFT JOIN sales s USING (acquisition_channel)
+ORDER BY revenue DESC, acquisition_channel"""
+
+_BEHAVIOR = """
+behavior AS (
+  SELECT d.customer_id, d.signup_date, d.signup_month, d.acquisition_channel, o.first_order_date,
+         coalesce(o.n, 0) AS completed_order_count, coalesce(o.n, 0) > 0 AS is_purchaser,
+         coalesce(o.n, 0) > 1 AS is_repeat_purchaser
+  FROM dim d LEFT JOIN (SELECT customer_id, min(order_date) AS first_order_date, count(*) AS n FROM stg_orders
+                        WHERE order_status = 'completed' GROUP BY 1) o ON d.customer_id = o.customer_id)"""
+
+CUSTOMER_PURCHASE_BEHAVIOR_SQL = f"""{_W}, {_BEHAVIOR}
+SELECT customer_id, signup_date, signup_month, first_order_date, completed_order_count, is_purchaser,
+       is_repeat_purchaser FROM behavior"""
+
+_COHORT_MEASURES = """count(*) AS customers, CAST(sum(CAST(is_purchaser AS INT)) AS BIGINT) AS purchasers,
+       CAST(sum(CAST(is_repeat_purchaser AS INT)) AS BIGINT) AS repeat_purchasers,
+       CAST(sum(CAST(is_purchaser AS INT)) AS DOUBLE) / NULLIF(count(*), 0) AS purchase_rate,
+       CAST(sum(CAST(is_repeat_purchaser AS INT)) AS DOUBLE) / NULLIF(sum(CAST(is_purchaser AS INT)), 0)
+         AS repeat_purchase_rate"""
+
+REPEAT_PURCHASE_SQL = f"""{_W}, {_BEHAVIOR}
+SELECT signup_month, {_COHORT_MEASURES} FROM behavior GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
+CHANNEL_MONTH_COHORTS_SQL = f"""{_W}, {_BEHAVIOR}
+SELECT acquisition_channel, signup_month, {_COHORT_MEASURES} FROM behavior
+WHERE acquisition_channel IS NOT NULL GROUP BY 1, 2"""
+
+EVENTS_BY_TYPE_SQL = f"""{_W}
+SELECT event_type, count(*) AS events, count(DISTINCT customer_id) AS customers FROM stg_events GROUP BY 1"""
+
+ORDERS_BY_STATUS_SQL = f"""{_W}
+SELECT order_status, count(*) AS order_rows, count(DISTINCT order_id) AS orders,
+       coalesce(sum(amount), 0) AS amount_total, CAST(sum(CASE WHEN amount IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_amounts
+FROM stg_orders GROUP BY 1"""
+
+MONTHLY_GROWTH_SQL = f"""{_W}, {_CALENDAR},
+months AS (SELECT strftime(CAST(unnest(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
+                  CAST(date_trunc('month', hi) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE), '%Y-%m') AS month
+           FROM bounds WHERE lo IS NOT NULL),
+n AS (SELECT strftime(signup_date, '%Y-%m') AS month, count(*) AS v FROM dim WHERE signup_date IS NOT NULL GROUP BY 1),
+a AS (SELECT strftime(event_date, '%Y-%m') AS month, count(DISTINCT customer_id) AS v FROM stg_events
+      WHERE event_type = 'activation' AND event_date IS NOT NULL GROUP BY 1),
+r AS (SELECT strftime(order_date, '%Y-%m') AS month, count(DISTINCT order_id) AS v, sum(amount) AS s FROM stg_orders
+      WHERE order_status = 'completed' AND order_date IS NOT NULL GROUP BY 1)
+SELECT m.month, coalesce(n.v, 0) AS new_customers, coalesce(a.v, 0) AS activated_customers,
+       coalesce(r.v, 0) AS completed_orders, coalesce(r.s, 0) AS gross_revenue,
+       CAST(coalesce(r.s, 0) AS DOUBLE) / NULLIF(coalesce(r.v, 0), 0) AS average_order_value
+FROM months m LEFT JOIN n USING (month) LEFT JOIN a USING (month) LEFT JOIN r USING (month)"""
+
+DAILY_GROWTH_BY_CHANNEL_SQL = f"""{_W},
+ch AS (SELECT customer_id, acquisition_channel FROM dim WHERE acquisition_channel IS NOT NULL),
+n AS (SELECT signup_date AS date, acquisition_channel, count(*) AS v FROM dim
+      WHERE signup_date IS NOT NULL AND acquisition_channel IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT e.event_date AS date, ch.acquisition_channel, count(DISTINCT e.customer_id) AS v
+      FROM stg_events e JOIN ch USING (customer_id) WHERE e.event_type = 'activation' AND e.event_date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT o.order_date AS date, ch.acquisition_channel, count(DISTINCT o.order_id) AS v, sum(o.amount) AS s
+      FROM stg_orders o JOIN ch USING (customer_id) WHERE o.order_status = 'completed' AND o.order_date IS NOT NULL
+      GROUP BY 1, 2),
+k AS (SELECT date, acquisition_channel FROM n UNION SELECT date, acquisition_channel FROM a
+      UNION SELECT date, acquisition_channel FROM r)
+SELECT * FROM (
+  SELECT k.date, k.acquisition_channel, coalesce(n.v, 0) AS new_customers, coalesce(a.v, 0) AS activated_customers,
+         coalesce(r.v, 0) AS completed_orders, coalesce(r.s, 0) AS gross_revenue
+  FROM k LEFT JOIN n USING (date, acquisition_channel) LEFT JOIN a USING (date, acquisition_channel)
+  LEFT JOIN r USING (date, acquisition_channel))
+WHERE new_customers > 0 OR activated_customers > 0 OR completed_orders > 0 OR gross_revenue <> 0"""
+
+COHORT_RETENTION_CURVE_SQL = f"""{_W},
+cohorts AS (SELECT customer_id, signup_month, year(signup_date) * 12 + month(signup_date) AS si FROM dim
+            WHERE signup_month IS NOT NULL),
+sizes AS (SELECT signup_month, count(*) AS cohort_customers FROM cohorts GROUP BY 1),
+act AS (SELECT c.signup_month, CAST(year(o.order_date) * 12 + month(o.order_date) - c.si AS INTEGER) AS month_offset,
+               count(DISTINCT o.customer_id) AS active_customers
+        FROM stg_orders o JOIN cohorts c USING (customer_id)
+        WHERE o.order_status = 'completed' AND o.order_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.signup_month, a.month_offset, s.cohort_customers, a.active_customers,
+       CAST(a.active_customers AS DOUBLE) / s.cohort_customers AS retention_rate
+FROM act a JOIN sizes s USING (signup_month)"""
+
+CUSTOMER_SUMMARY_SQL = f"""{_W},
+o AS (SELECT customer_id, count(*) AS order_rows,
+             count(DISTINCT CASE WHEN order_status = 'completed' THEN order_id END) AS completed_orders,
+             sum(CASE WHEN order_status = 'completed' THEN amount END) AS revenue,
+             min(CASE WHEN order_status = 'completed' THEN order_date END) AS first_order_date,
+             max(CASE WHEN order_status = 'completed' THEN order_date END) AS last_order_date
+      FROM stg_orders GROUP BY 1),
+e AS (SELECT customer_id, count(*) AS events, bool_or(coalesce(event_type = 'activation', false)) AS activated,
+             max(event_date) AS last_event_date FROM stg_events GROUP BY 1)
+SELECT d.customer_id, d.acquisition_channel, d.plan, d.signup_date, coalesce(o.order_rows, 0) AS order_rows,
+       coalesce(o.completed_orders, 0) AS completed_orders, coalesce(o.revenue, 0) AS revenue,
+       o.first_order_date, o.last_order_date, coalesce(e.activated, false) AS activated,
+       coalesce(e.events, 0) AS events, e.last_event_date
+FROM dim d LEFT JOIN o ON d.customer_id = o.customer_id LEFT JOIN e ON d.customer_id = e.customer_id"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""{_W},
+r AS (SELECT d.customer_id, d.acquisition_channel, sum(o.amount) AS revenue, count(DISTINCT o.order_id) AS completed_orders
+      FROM dim d JOIN stg_orders o ON d.customer_id = o.customer_id WHERE o.order_status = 'completed' GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank, customer_id,
+         acquisition_channel, revenue, completed_orders FROM r WHERE revenue > 0)
+WHERE rank <= 100"""
+
+ACTIVATION_LATENCY_SQL = f"""{_W},
+fa AS (SELECT customer_id, min(event_date) AS first_act FROM stg_events
+       WHERE event_type = 'activation' AND event_date IS NOT NULL GROUP BY 1),
+lat AS (SELECT d.acquisition_channel, datediff('day', d.signup_date, fa.first_act) AS latency
+        FROM dim d JOIN fa USING (customer_id) WHERE d.acquisition_channel IS NOT NULL AND d.signup_date IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY acquisition_channel ORDER BY latency) AS pos,
+                  count(*) OVER (PARTITION BY acquisition_channel) AS total FROM lat)
+SELECT acquisition_channel, count(*) AS activated_customers,
+       CAST(sum(CASE WHEN latency <= 7 THEN 1 ELSE 0 END) AS BIGINT) AS within_7_days,
+       CAST(sum(CASE WHEN latency <= 30 THEN 1 ELSE 0 END) AS BIGINT) AS within_30_days,
+       CAST(min(CASE WHEN pos * 2 >= total THEN latency END) AS INTEGER) AS median_days
+FROM ranked GROUP BY 1"""
+
+SIGNUP_EVENT_RECONCILIATION_SQL = f"""{_W},
+s AS (SELECT customer_id, min(event_date) AS first_signup_event_date, count(*) AS signup_events
+      FROM stg_events WHERE event_type = 'signup' GROUP BY 1)
+SELECT d.customer_id, d.signup_date, s.first_signup_event_date, coalesce(s.signup_events, 0) AS signup_events
+FROM dim d LEFT JOIN s ON d.customer_id = s.customer_id
+WHERE s.signup_events IS NULL OR d.signup_date IS NULL
+   OR s.first_signup_event_date IS DISTINCT FROM d.signup_date"""
+
+EVENT_CHANNEL_MISMATCH_SQL = f"""{_W}
+SELECT d.acquisition_channel, e.channel AS event_channel, count(*) AS events,
+       coalesce(d.acquisition_channel = e.channel, false) AS matches
+FROM stg_events e JOIN dim d ON e.customer_id = d.customer_id GROUP BY 1, 2"""

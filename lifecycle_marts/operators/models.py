@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lifecycle_marts.functions.measures import flag
 from lifecycle_marts.functions.vocabulary import ACTIVATION, COMPLETED, MONEY, PRO_PLAN, REVENUE_STATUSES, SIGNUP
+from lifecycle_marts.operators.staging import STAGED_TABLES_SQL
 
 DIM_COLUMNS = ("customer_id", "signup_date", "acquisition_channel", "country", "plan")
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status", "amount", "ingested_at")
@@ -87,3 +88,28 @@ def latest_order_versions(staged_orders: DataFrame) -> DataFrame:
 def merge_order_state(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into ``current``: a stored row is replaced only by a later ``ingested_at``."""
     return latest_order_versions(current.unionByName(updates.select(*current.columns)))
+
+
+# Reference SQL (DuckDB): the dimension and facts over the staged tables.
+MODEL_TABLES_SQL = STAGED_TABLES_SQL + """,
+dim AS (
+  SELECT customer_id, signup_date, acquisition_channel, country, plan,
+         strftime(signup_date, '%Y-%m') AS signup_month, coalesce(plan = 'pro', false) AS is_pro
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY signup_date NULLS LAST,
+               acquisition_channel NULLS LAST, country NULLS LAST, plan NULLS LAST) AS rn
+        FROM stg_customers) WHERE rn = 1),
+fct_o AS (
+  SELECT *, CAST(CASE WHEN order_status = 'completed' THEN amount ELSE 0 END AS DECIMAL(18,2)) AS recognized_revenue,
+         coalesce(order_status = 'completed', false) AS is_completed
+  FROM stg_orders),
+fct_e AS (
+  SELECT *, coalesce(event_type = 'signup', false) AS is_signup,
+         coalesce(event_type = 'activation', false) AS is_activation
+  FROM stg_events)"""
+
+DIM_CUSTOMER_SQL = f"WITH {MODEL_TABLES_SQL} SELECT * FROM dim"
+FCT_ORDER_SQL = f"WITH {MODEL_TABLES_SQL} SELECT * FROM fct_o"
+FCT_MARKETING_EVENT_SQL = f"WITH {MODEL_TABLES_SQL} SELECT * FROM fct_e"
+CURRENT_ORDER_STATE_SQL = f"""WITH {STAGED_TABLES_SQL}
+SELECT order_id, customer_id, order_date, order_status, amount, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn FROM stg_orders) WHERE rn = 1"""

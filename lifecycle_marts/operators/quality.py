@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lifecycle_marts.operators.staging import staging_audit
+from lifecycle_marts.operators.models import MODEL_TABLES_SQL
+from lifecycle_marts.operators.staging import STAGING_AUDIT_SQL, staging_audit
 from lifecycle_marts.sources.tables import SourceSet
 
 
@@ -224,3 +225,67 @@ __all__ = [
     "duplicate_deliveries",
     "quality_gate",
 ]
+
+
+# Reference SQL (DuckDB) for the checks, over the raw tables.
+_W = f"WITH {MODEL_TABLES_SQL}"
+
+CHECK_UNIQUE_SQL = f"""{_W}
+SELECT 'stage_customers' AS table_name, customer_id AS key_value, count(*) AS occurrences FROM stg_customers
+GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'fct_order', order_id, count(*) FROM fct_o GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'fct_marketing_event', event_id, count(*) FROM fct_e GROUP BY 2 HAVING count(*) > 1"""
+
+CHECK_NOT_NULL_SQL = f"""{_W}
+SELECT 1 AS position, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS null_rows FROM dim
+UNION ALL SELECT 2, 'signup_date', count(*) FILTER (WHERE signup_date IS NULL) FROM dim
+UNION ALL SELECT 3, 'acquisition_channel', count(*) FILTER (WHERE acquisition_channel IS NULL) FROM dim"""
+
+CHECK_NON_NEGATIVE_SQL = f"""{_W}
+SELECT order_id, customer_id, order_date, order_status, amount FROM fct_o WHERE amount < 0"""
+
+CHECK_REFERENCES_SQL = f"""{_W}
+SELECT 'stage_orders' AS table_name, order_id AS row_id, customer_id FROM stg_orders o
+WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE d.customer_id = o.customer_id)
+UNION ALL
+SELECT 'stage_marketing_events', event_id, customer_id FROM stg_events e
+WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE d.customer_id = e.customer_id)"""
+
+CHECK_MANY_TO_ONE_SQL = f"""{_W}
+SELECT customer_id, count(*) AS rows, count(DISTINCT acquisition_channel) AS channels FROM stg_customers
+WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+QUALITY_GATE_SQL = f"""{_W},
+audit AS ({STAGING_AUDIT_SQL}),
+v AS (
+  SELECT 'dim_customer' AS table_name, 'unique' AS check_name, 'customer_id' AS column_name,
+         (SELECT count(*) FROM (SELECT customer_id FROM dim GROUP BY 1 HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'fct_order', 'unique', 'order_id',
+         (SELECT count(*) FROM (SELECT order_id FROM fct_o GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fct_marketing_event', 'unique', 'event_id',
+         (SELECT count(*) FROM (SELECT event_id FROM fct_e GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_customer', 'not_null', 'customer_id', (SELECT count(*) FROM dim WHERE customer_id IS NULL)
+  UNION ALL SELECT 'dim_customer', 'not_null', 'signup_date', (SELECT count(*) FROM dim WHERE signup_date IS NULL)
+  UNION ALL SELECT 'fct_order', 'non_negative', 'amount', (SELECT count(*) FROM fct_o WHERE amount < 0)
+  UNION ALL SELECT 'raw_customers', 'parseable', 'signup_date',
+         (SELECT count(*) FROM audit WHERE table_name = 'raw_customers' AND column_name = 'signup_date')
+  UNION ALL SELECT 'raw_orders', 'parseable', 'order_date',
+         (SELECT count(*) FROM audit WHERE table_name = 'raw_orders' AND column_name = 'order_date')
+  UNION ALL SELECT 'raw_orders', 'parseable', 'amount',
+         (SELECT count(*) FROM audit WHERE table_name = 'raw_orders' AND column_name = 'amount')
+  UNION ALL SELECT 'raw_marketing_events', 'parseable', 'event_date',
+         (SELECT count(*) FROM audit WHERE table_name = 'raw_marketing_events' AND column_name = 'event_date'))
+SELECT table_name, check_name, column_name, violations, violations = 0 AS passed FROM v"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT 'raw_customers' AS table_name, customer_id AS id, count(*) AS rows,
+       count(DISTINCT (customer_id, signup_date, acquisition_channel, country, plan)) AS distinct_versions
+FROM raw_customers GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'raw_orders', order_id, count(*),
+       count(DISTINCT (order_id, customer_id, order_date, order_status, amount, ingested_at))
+FROM raw_orders GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'raw_marketing_events', event_id, count(*),
+       count(DISTINCT (event_id, customer_id, event_date, event_type, channel, ingested_at))
+FROM raw_marketing_events GROUP BY 2 HAVING count(*) > 1"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lifecycle_marts.functions.text import parse_amount_text, parse_date_text, tidy
+from lifecycle_marts.functions.text import AMOUNT_TEXT, DATE_TEXT, WHITE_SPACE, parse_amount_text, parse_date_text, tidy
 from lifecycle_marts.functions.vocabulary import MONEY
 from lifecycle_marts.sources.tables import SourceSet
 
@@ -109,3 +109,59 @@ def staging_audit(sources: SourceSet) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check the
+# staging functions; the SQL of later reports builds on these expressions.
+_WS_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE) + ")"
+_DATE_SQL = DATE_TEXT.strip("^$")
+_AMOUNT_SQL = AMOUNT_TEXT.strip("^$")
+
+
+def _sql_date(col: str) -> str:
+    t = f"trim({col}, {_WS_SQL})"
+    return f"CASE WHEN regexp_full_match({t}, '{_DATE_SQL}') THEN CAST(try_strptime(substr({t}, 1, 10), '%Y-%m-%d') AS DATE) END"
+
+
+def _sql_tidy(col: str, case: str = "lower") -> str:
+    return f"{case}(trim({col}, {_WS_SQL}))"
+
+
+STAGED_TABLES_SQL = f"""
+stg_customers AS (
+  SELECT customer_id, {_sql_date("signup_date")} AS signup_date,
+         {_sql_tidy("acquisition_channel")} AS acquisition_channel,
+         {_sql_tidy("country", "upper")} AS country, {_sql_tidy("plan")} AS plan
+  FROM raw_customers),
+stg_orders AS (
+  SELECT order_id, customer_id, {_sql_date("order_date")} AS order_date,
+         {_sql_tidy("order_status")} AS order_status,
+         CASE WHEN regexp_full_match(trim(amount, {_WS_SQL}), '{_AMOUNT_SQL}')
+              THEN TRY_CAST(trim(amount, {_WS_SQL}) AS DECIMAL(18,2)) END AS amount,
+         ingested_at
+  FROM raw_orders),
+stg_events AS (
+  SELECT event_id, customer_id, {_sql_date("event_date")} AS event_date,
+         {_sql_tidy("event_type")} AS event_type, {_sql_tidy("channel")} AS channel, ingested_at
+  FROM raw_marketing_events)"""
+
+STAGE_CUSTOMERS_SQL = f"WITH {STAGED_TABLES_SQL} SELECT * FROM stg_customers"
+STAGE_ORDERS_SQL = f"WITH {STAGED_TABLES_SQL} SELECT * FROM stg_orders"
+STAGE_MARKETING_EVENTS_SQL = f"WITH {STAGED_TABLES_SQL} SELECT * FROM stg_events"
+
+STAGING_AUDIT_SQL = f"""
+SELECT 'raw_customers' AS table_name, 'signup_date' AS column_name, customer_id AS row_id, signup_date AS raw_value
+FROM raw_customers WHERE trim(signup_date, {_WS_SQL}) <> '' AND ({_sql_date("signup_date")}) IS NULL
+UNION ALL
+SELECT 'raw_orders', 'order_date', order_id, order_date
+FROM raw_orders WHERE trim(order_date, {_WS_SQL}) <> '' AND ({_sql_date("order_date")}) IS NULL
+UNION ALL
+SELECT 'raw_orders', 'amount', order_id, amount
+FROM raw_orders WHERE trim(amount, {_WS_SQL}) <> ''
+  AND NOT coalesce(regexp_full_match(trim(amount, {_WS_SQL}), '{_AMOUNT_SQL}')
+                   AND TRY_CAST(trim(amount, {_WS_SQL}) AS DECIMAL(18,2)) IS NOT NULL, false)
+UNION ALL
+SELECT 'raw_marketing_events', 'event_date', event_id, event_date
+FROM raw_marketing_events WHERE trim(event_date, {_WS_SQL}) <> '' AND ({_sql_date("event_date")}) IS NULL
+"""

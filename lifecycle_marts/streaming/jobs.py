@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifecycle_marts.functions.vocabulary import ACTIVATION, COMPLETED, MONEY, MONEY_SUM
+from lifecycle_marts.operators.models import MODEL_TABLES_SQL
 from lifecycle_marts.operators.staging import stage_marketing_events, stage_orders
 
 RAW_ORDERS_SCHEMA = T.StructType(
@@ -148,3 +149,14 @@ def publish_aggregate(
         .foreachBatch(publish)
     )
     return _run(writer, available_now, timeout_s)
+
+
+# Reference SQL (DuckDB): the batch aggregates a finished stream must equal.
+
+STREAM_DAILY_REVENUE_SQL = f"""WITH {MODEL_TABLES_SQL}
+SELECT order_date, count(DISTINCT order_id) AS completed_orders, coalesce(sum(amount), 0) AS gross_revenue
+FROM stg_orders WHERE order_status = 'completed' AND order_date IS NOT NULL GROUP BY 1"""
+
+STREAM_DAILY_ACTIVATIONS_SQL = f"""WITH {MODEL_TABLES_SQL}
+SELECT event_date, count(DISTINCT customer_id) AS activated_customers, count(*) AS activation_events
+FROM stg_events WHERE event_type = 'activation' AND event_date IS NOT NULL GROUP BY 1"""
