@@ -62,17 +62,10 @@ def run_incremental_load(
     summary = []
     new_runs = []
     for dataset, df in staged.items():
-        date_col = DATE_COLUMNS[dataset]
         previous: dt.date | None = boundaries.get(dataset)
         started = dt.datetime.now(dt.timezone.utc)
-        selected = incremental_filter(df, date_col, previous)
-        batch = f"after_{previous.isoformat()}" if previous else "full"
-        path = f"{target_dir}/{dataset}/load_after={batch}"
-        selected.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        stats = written.agg(F.count(F.lit(1)).alias("n"), F.max(date_col).alias("hi")).first()
-        new_boundary = stats["hi"] if stats["hi"] is not None else previous
-        summary.append((dataset, previous, int(stats["n"]), new_boundary))
+        rows, new_boundary = append_increment(spark, df, dataset, previous, target_dir)
+        summary.append((dataset, previous, rows, new_boundary))
         if new_boundary is not None:
             run_id = time.time_ns() // 1000
             new_runs.append(
@@ -83,6 +76,24 @@ def run_incremental_load(
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+def append_increment(
+    spark: SparkSession, df: DataFrame, dataset: str, previous: dt.date | None, target_dir: str
+) -> tuple[int, dt.date | None]:
+    """Write the rows past ``previous`` to the dataset's partition for that boundary.
+
+    The partition is overwritten as a whole, so repeating the step from the
+    same boundary leaves one copy of each row.  Returns the rows written and
+    the new boundary (the greatest date written, else ``previous``).
+    """
+    date_col = DATE_COLUMNS[dataset]
+    selected = incremental_filter(df, date_col, previous)
+    batch = f"after_{previous.isoformat()}" if previous else "full"
+    path = f"{target_dir}/{dataset}/load_after={batch}"
+    selected.write.mode("overwrite").parquet(path)
+    stats = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n"), F.max(date_col).alias("hi")).first()
+    return int(stats["n"]), stats["hi"] if stats["hi"] is not None else previous
+
+
 def read_loaded(spark: SparkSession, target_dir: str, dataset: str) -> DataFrame:
     """Every row appended so far to a dataset's staged target table."""
     return spark.read.parquet(f"{target_dir}/{dataset}").drop("load_after")
