@@ -285,23 +285,11 @@ def answer_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classify every question, validate the reply and attach the answer cells of valid ones."""
     m = load_model(spark, source_dir)
     classified = intents.classify_questions(read_table(spark, source_dir, "questions"))
-    valid = classified.where(F.col("error").isNull())
     cells = requests.answer_cells(m.dim, m.orders, m.events)
-    answered = requests.join_answers(valid, cells).select(
+    # Cells exist only for legal requests, so rejected replies keep one row with no answer.
+    return requests.join_answers(classified, cells, how="left").select(
         "question_id", "reply", "metric", "group_by", "channel", "error", "group_value", "measure", "value"
     )
-    rejected = classified.where(F.col("error").isNotNull()).select(
-        "question_id",
-        "reply",
-        "metric",
-        "group_by",
-        "channel",
-        "error",
-        F.lit(None).cast("string").alias("group_value"),
-        F.lit(None).cast("string").alias("measure"),
-        F.lit(None).cast("double").alias("value"),
-    )
-    return answered.unionByName(rejected)
 
 
 # Incremental processing and state.

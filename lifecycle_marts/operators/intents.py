@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lifecycle_marts.functions.text import tidy
 from lifecycle_marts.functions.vocabulary import REQUEST_FIELDS
-from lifecycle_marts.operators.requests import decode_request
+from lifecycle_marts.operators.requests import with_decoded_request
 
 Classifier = Callable[[str], str]
 
@@ -91,15 +91,17 @@ def classify_questions(questions: DataFrame, classifier: Classifier | None = Non
     asked = questions.withColumn("is_empty", F.coalesce(tidy(F.col("question")) == F.lit(""), F.lit(True)))
     texts = asked.where(~F.col("is_empty")).select("question").distinct()
     replies = texts.mapInPandas(_classify_batches(classifier), "question string, reply string")
-    joined = asked.join(replies, "question", "left")
-    metric, group_by, channel, error = decode_request(F.col("reply"))
-    return joined.select(
+    joined = asked.join(replies, "question", "left").select(
+        "question_id", "is_empty", F.when(~F.col("is_empty"), F.col("reply")).alias("reply")
+    )
+    decoded = with_decoded_request(joined, "reply", ["question_id", "is_empty", "reply"])
+    return decoded.select(
         "question_id",
-        F.when(~F.col("is_empty"), F.col("reply")).alias("reply"),
-        F.when(~F.col("is_empty"), metric).alias("metric"),
-        F.when(~F.col("is_empty"), group_by).alias("group_by"),
-        F.when(~F.col("is_empty"), channel).alias("channel"),
-        F.when(F.col("is_empty"), F.lit("empty_question")).otherwise(error).alias("error"),
+        "reply",
+        "metric",
+        "group_by",
+        "channel",
+        F.when(F.col("is_empty"), F.lit("empty_question")).otherwise(F.col("error")).alias("error"),
     )
 
 
