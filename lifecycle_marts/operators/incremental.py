@@ -59,17 +59,16 @@ def late_rows_behind_boundary(staged: dict[str, DataFrame], load_runs: DataFrame
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    run_cols = runs.select("dataset", "boundary_date", "loaded_at")
+    # One row per dataset named in ``staged``: a bounded table, safe to broadcast.
+    run_cols = runs.where(F.col("dataset").isin(*staged)).select("dataset", "boundary_date", "loaded_at")
     late = (
         rows.join(F.broadcast(run_cols), "dataset")
         .where(F.col("d").isNotNull() & (F.col("d") <= F.col("boundary_date")) & (F.col("ingested_at") > F.col("loaded_at")))
         .groupBy("dataset")
         .agg(F.count(F.lit(1)).alias("late_rows"))
     )
-    datasets = list(staged)
     return (
-        run_cols.where(F.col("dataset").isin(*datasets))
-        .join(late, "dataset", "left")
+        run_cols.join(late, "dataset", "left")
         .select("dataset", "boundary_date", "loaded_at", F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"))
         .orderBy("dataset")
     )
