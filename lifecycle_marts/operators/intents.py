@@ -151,15 +151,17 @@ def _featurizer():
     )
 
 
-def train_intent_classifier(questions: DataFrame, max_iter: int = 50):
-    """Fit one multinomial logistic regression per request field on the labelled questions.
+def train_intent_classifier(questions: DataFrame, smoothing: float = 0.5):
+    """Fit one multinomial naive Bayes model per request field on the labelled questions.
 
-    Features are hashed word unigrams and bigrams weighted by IDF.  Returns a
-    fitted ``PipelineModel`` whose ``transform`` adds predicted ``metric``,
+    Features are hashed word unigrams and bigrams weighted by IDF.  Naive Bayes
+    trains in a single aggregation pass per field (no iterative optimisation),
+    so training cost grows linearly with the labelled rows.  Returns a fitted
+    ``PipelineModel`` whose ``transform`` adds predicted ``metric``,
     ``group_by`` and ``channel`` columns to any questions table.
     """
     from pyspark.ml import PipelineModel
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import IndexToString, StringIndexer
 
     labelled = labelled_questions(questions)
@@ -169,23 +171,22 @@ def train_intent_classifier(questions: DataFrame, max_iter: int = 50):
     for field in REQUEST_FIELDS:
         indexer = StringIndexer(inputCol=f"label_{field}", outputCol=f"{field}_label").fit(data)
         data = indexer.transform(data)
-        model = LogisticRegression(
+        model = NaiveBayes(
             featuresCol="features",
             labelCol=f"{field}_label",
             predictionCol=f"{field}_index",
             rawPredictionCol=f"{field}_raw",
             probabilityCol=f"{field}_probability",
-            maxIter=max_iter,
-            regParam=0.01,
-            family="multinomial",
+            modelType="multinomial",
+            smoothing=smoothing,
         ).fit(data)
         stages += [model, IndexToString(inputCol=f"{field}_index", outputCol=field, labels=indexer.labels)]
     return PipelineModel(stages)
 
 
-def predict_unlabelled(questions: DataFrame, max_iter: int = 50) -> DataFrame:
+def predict_unlabelled(questions: DataFrame) -> DataFrame:
     """Fit on the labelled questions and predict requests for the unlabelled, non-blank ones."""
-    model = train_intent_classifier(questions, max_iter)
+    model = train_intent_classifier(questions)
     unlabelled = questions.where(
         F.col("label_metric").isNull() & F.coalesce(tidy(F.col("question")) != F.lit(""), F.lit(False))
     )
