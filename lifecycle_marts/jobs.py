@@ -377,3 +377,13 @@ def stream_events_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
         streams.events_by_type_stream, "stream-events-by-type",
     )
 
+
+
+# Exchange formats.
+
+def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw tables as headed CSV and check that reading them back loses nothing."""
+    from lifecycle_marts.plans import csv_exchange
+
+    folder = new_work_dir(spark, "csv-round-trip")
+    return csv_exchange.csv_round_trip(spark, read_sources(spark, source_dir), folder)

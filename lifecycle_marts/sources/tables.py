@@ -52,14 +52,18 @@ def read_sources(spark: SparkSession, directory: str, fmt: str = "parquet") -> S
 def read_csv_source(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Headed CSV with every column read as text.
 
-    Columns are bound by header name, never by position.  Only empty fields are
-    null unless ``null_tokens`` names more (``NA`` is a real country code).
+    Columns are bound by header name, never by position.  Only empty unquoted
+    fields are null unless ``null_tokens`` names more (``NA`` is a real country
+    code); white space around values is kept for staging to judge.
     """
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("multiLine", True)
+        # An unquoted empty field is null and a quoted one ("") the empty string;
+        # a NUL character is the only text treated as a null marker.
+        .option("nullValue", "\u0000")
         .csv(path)
     )
     if null_tokens:
