@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lifecycle_marts.functions.text import tidy
 from lifecycle_marts.functions.vocabulary import REQUEST_FIELDS
+from lifecycle_marts.operators.joins import checked_join
 from lifecycle_marts.operators.requests import with_decoded_request
 
 Classifier = Callable[[str], str]
@@ -84,14 +85,17 @@ def classify_questions(questions: DataFrame, classifier: Classifier | None = Non
     """One row per question: the classifier's reply and its validation.
 
     Null or blank questions are not sent (error ``empty_question``).  Distinct
-    texts are classified in Arrow batches by ``mapInPandas``, then joined back;
-    adaptive execution splits the join for a text asked very often.
+    texts are classified in Arrow batches by ``mapInPandas``; the replies are
+    stored, then joined back to every question, broadcast when their count
+    allows, so a text asked very often is never gathered in one task.
     """
     classifier = classifier or KeywordIntentClassifier()
     asked = questions.withColumn("is_empty", F.coalesce(tidy(F.col("question")) == F.lit(""), F.lit(True)))
     texts = asked.where(~F.col("is_empty")).select("question").distinct()
     replies = texts.mapInPandas(_classify_batches(classifier), "question string, reply string")
-    joined = asked.join(replies, "question", "left").select(
+    # The replies are stored once (a classifier may be slow, costly or not
+    # deterministic) and broadcast back when few enough.
+    joined = checked_join(asked, replies, "question", "left").select(
         "question_id", "is_empty", F.when(~F.col("is_empty"), F.col("reply")).alias("reply")
     )
     decoded = with_decoded_request(joined, "reply", ["question_id", "is_empty", "reply"])

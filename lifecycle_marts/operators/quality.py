@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lifecycle_marts.operators.joins import rows_with_unknown_keys
 from lifecycle_marts.operators.models import MODEL_TABLES_SQL
 from lifecycle_marts.operators.staging import STAGING_AUDIT_SQL, staging_audit
 from lifecycle_marts.sources.tables import SourceSet
@@ -77,14 +78,14 @@ def check_non_negative(fct_order: DataFrame, column: str = "amount") -> DataFram
 def check_references(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFrame) -> DataFrame:
     """Orders and events whose customer is not in the dimension (null ids included).
 
-    A left anti join: Spark keeps rows whose key finds no match, including null
-    keys, and adaptive execution splits a hot customer's partition.
+    Only distinct customer ids meet the dimension; the unknown ids found there
+    are broadcast back (after a size check) to pick the orphan rows, so a
+    customer holding a large share of the events is never shuffled.
     """
-    parent = dim.select("customer_id").where(F.col("customer_id").isNotNull())
-    orphans_o = staged_orders.join(parent, "customer_id", "left_anti").select(
+    orphans_o = rows_with_unknown_keys(staged_orders, dim, "customer_id").select(
         F.lit("stage_orders").alias("table_name"), F.col("order_id").alias("row_id"), "customer_id"
     )
-    orphans_e = staged_events.join(parent, "customer_id", "left_anti").select(
+    orphans_e = rows_with_unknown_keys(staged_events, dim, "customer_id").select(
         F.lit("stage_marketing_events").alias("table_name"), F.col("event_id").alias("row_id"), "customer_id"
     )
     return orphans_o.unionByName(orphans_e)
