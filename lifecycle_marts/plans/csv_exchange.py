@@ -3,7 +3,7 @@
 Source systems deliver, and downstream consumers often expect, headed CSV.
 The round trip writes each raw table with the CSV sink, reads it back with
 the CSV source (columns bound by header name, all text), restores the
-declared column types, and counts rows that differ in either direction.
+declared column types, and compares both as multisets in one aggregate.
 """
 
 from __future__ import annotations
@@ -22,12 +22,27 @@ def restore_types(text_table: DataFrame, like: DataFrame) -> DataFrame:
     )
 
 
-def csv_round_trip(spark: SparkSession, raw: SourceSet, folder: str) -> DataFrame:
-    """Per raw table: rows written as CSV, rows read back, and rows that differ.
+def multiset_difference(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row: ``rows_written, rows_read, rows_lost, rows_added`` comparing two tables as multisets.
 
-    Differences are counted with ``exceptAll`` in both directions, a
-    distributed multiset comparison, so repeated rows must repeat equally.
+    Both tables are tagged and grouped together by every column (nulls
+    equal), one shuffle in all; identical rows repeated on both sides cancel.
     """
+    cols = expected.columns
+    tagged = expected.select(*cols, F.lit(1).alias("_w"), F.lit(0).alias("_r")).unionByName(
+        actual.select(*cols, F.lit(0).alias("_w"), F.lit(1).alias("_r"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("_w").alias("w"), F.sum("_r").alias("r"))
+    return per_row.agg(
+        F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("rows_written"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_read"),
+        F.coalesce(F.sum(F.greatest(F.col("w") - F.col("r"), F.lit(0))), F.lit(0)).cast("bigint").alias("rows_lost"),
+        F.coalesce(F.sum(F.greatest(F.col("r") - F.col("w"), F.lit(0))), F.lit(0)).cast("bigint").alias("rows_added"),
+    )
+
+
+def csv_round_trip(spark: SparkSession, raw: SourceSet, folder: str) -> DataFrame:
+    """Per raw table: rows written as CSV, rows read back, and rows lost or added."""
     results = []
     for name, df in (
         ("raw_customers", raw.customers),
@@ -37,19 +52,6 @@ def csv_round_trip(spark: SparkSession, raw: SourceSet, folder: str) -> DataFram
         path = f"{folder}/{name}"
         write_table(df, path, "csv")
         back = restore_types(read_csv_source(spark, path), df)
-        missing = df.exceptAll(back).select(F.lit(1).alias("m"), F.lit(0).alias("e"))
-        extra = back.exceptAll(df).select(F.lit(0).alias("m"), F.lit(1).alias("e"))
-        diff = missing.unionByName(extra).agg(F.sum("m").alias("missing"), F.sum("e").alias("extra"))
-        written = df.select(F.count(F.lit(1))).scalar()
-        read_back = back.select(F.count(F.lit(1))).scalar()
-        results.append(
-            diff.select(
-                F.lit(name).alias("table_name"),
-                written.alias("rows_written"),
-                read_back.alias("rows_read"),
-                F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("rows_lost"),
-                F.coalesce(F.col("extra"), F.lit(0)).cast("bigint").alias("rows_added"),
-            )
-        )
+        results.append(multiset_difference(df, back).select(F.lit(name).alias("table_name"), "*"))
     out = results[0].unionByName(results[1]).unionByName(results[2])
     return out.withColumn("identical", (F.col("rows_lost") == 0) & (F.col("rows_added") == 0))
