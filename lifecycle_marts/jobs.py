@@ -10,7 +10,6 @@ fresh folder of the session's checkpoint directory and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lifecycle_marts.model import LifecycleModel
 from lifecycle_marts.operators import activity, incremental, intents, marts, metrics, quality, requests, staging
