@@ -1,4 +1,4 @@
-"""Source tables: lazy scans, the per-dataset column contract, CSV input.
+"""Source tables: lazy scans, the required columns of each dataset, CSV input.
 
 Reading never triggers a scan; the column check looks only at the schema the
 reader resolved, so a missing column is reported before any data is read.
@@ -54,7 +54,7 @@ def read_csv_source(spark: SparkSession, path: str, null_tokens: tuple[str, ...]
 
     Columns are bound by header name, never by position.  Only empty unquoted
     fields are null unless ``null_tokens`` names more (``NA`` is a real country
-    code); white space around values is kept for staging to judge.
+    code); white space around values is kept for staging to handle.
     """
     df = (
         spark.read.option("header", True)

@@ -29,3 +29,13 @@ def test_multiset_difference_counts_lost_and_added_rows(spark):
     a = spark.createDataFrame([("x", None), ("x", None), ("y", "1")], "k string, v string")
     b = spark.createDataFrame([("x", None), ("z", "2"), ("y", "1")], "k string, v string")
     assert tuple(multiset_difference(a, b).first()) == (3, 3, 1, 1)
+
+
+def test_only_empty_fields_are_null_unless_tokens_are_named(spark, scratch):
+    # made-up customer rows; NA is a real country code
+    df = spark.createDataFrame([("1", "NA", "null"), ("2", None, "N/A")], "customer_id string, country string, plan string")
+    write_table(df, f"{scratch}/c", "csv")
+    plain = {r["customer_id"]: r for r in read_csv_source(spark, f"{scratch}/c").collect()}
+    assert plain["1"]["country"] == "NA" and plain["1"]["plan"] == "null" and plain["2"]["country"] is None
+    tokens = {r["customer_id"]: r for r in read_csv_source(spark, f"{scratch}/c", null_tokens=("null", "N/A")).collect()}
+    assert tokens["1"]["country"] == "NA" and tokens["1"]["plan"] is None and tokens["2"]["plan"] is None
