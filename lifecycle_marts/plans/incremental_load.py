@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,14 +83,18 @@ def append_increment(
 
     The partition is overwritten as a whole, so repeating the step from the
     same boundary leaves one copy of each row.  Returns the rows written and
-    the new boundary (the greatest date written, else ``previous``).
+    the new boundary (the greatest date written, else ``previous``), both
+    observed while writing rather than by reading the partition again.
     """
     date_col = DATE_COLUMNS[dataset]
     selected = incremental_filter(df, date_col, previous)
     batch = f"after_{previous.isoformat()}" if previous else "full"
     path = f"{target_dir}/{dataset}/load_after={batch}"
-    selected.write.mode("overwrite").parquet(path)
-    stats = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n"), F.max(date_col).alias("hi")).first()
+    observation = Observation()
+    selected.observe(observation, F.count(F.lit(1)).alias("n"), F.max(date_col).alias("hi")).write.mode(
+        "overwrite"
+    ).parquet(path)
+    stats = observation.get
     return int(stats["n"]), stats["hi"] if stats["hi"] is not None else previous
 
 
