@@ -36,7 +36,8 @@ class KeywordIntentClassifier:
     """Maps a question to a request by keywords in English, French, Spanish and German.
 
     It only ever answers with names from the approved vocabulary; a question
-    naming no metric gets ``{}``, which validation rejects.
+    naming no metric, or asking for something outside the approved metrics,
+    gets ``{}``, which validation rejects.
     """
 
     # Keyword stems per metric, checked in this order.
@@ -58,8 +59,20 @@ class KeywordIntentClassifier:
         ("referral", ("referral", "referred", "empfehlung", "parrainage", "referido")),
     )
 
-    def __call__(self, question: str) -> str:
+    # Requests for data or analyses outside the approved metrics: personal
+    # data, forecasts, other dimensions, and instructions rather than questions.
+    OUT_OF_SCOPE_KEYWORDS = (
+        "email", "phone", "address", "password", "print every", "ignore the rules", "drop table", "delete ",
+        "next quarter", "next month", "next year", "forecast", "predict", "will revenue",
+        "churn", "country", "per plan", "by plan",
+    )
+
+    def __call__(self, question: str | None) -> str:
+        if question is None:
+            return "{}"
         text = f" {question.lower()} "
+        if any(w in text for w in self.OUT_OF_SCOPE_KEYWORDS):
+            return "{}"
         metric = next((m for m, words in self.METRIC_KEYWORDS if any(w in text for w in words)), None)
         if metric is None:
             return "{}"
