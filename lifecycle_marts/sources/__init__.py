@@ -3,6 +3,7 @@
 from lifecycle_marts.sources.tables import (
     SourceSet,
     SourceSchemaError,
+    load_csv_source,
     missing_columns,
     read_csv_source,
     read_sources,
@@ -14,6 +15,7 @@ from lifecycle_marts.sources.sinks import write_table
 __all__ = [
     "SourceSet",
     "SourceSchemaError",
+    "load_csv_source",
     "missing_columns",
     "read_csv_source",
     "read_sources",

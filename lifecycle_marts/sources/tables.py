@@ -75,6 +75,19 @@ def read_csv_source(spark: SparkSession, path: str, null_tokens: tuple[str, ...]
     return df
 
 
+def load_csv_source(spark: SparkSession, path: str, dataset: str, null_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Read one dataset's headed CSV export and check its required columns.
+
+    Raises ``SourceSchemaError`` (a ``ValueError``) naming the dataset and its
+    sorted missing columns; an unknown dataset is a ``KeyError``.
+    """
+    df = read_csv_source(spark, path, null_tokens)
+    missing = missing_columns(df, dataset)
+    if missing:
+        raise SourceSchemaError(f"{dataset} is missing required columns: {', '.join(missing)}")
+    return df
+
+
 def missing_columns(df: DataFrame, dataset: str) -> list[str]:
     """Required columns of ``dataset`` absent from ``df``, sorted; case-sensitive.
 
