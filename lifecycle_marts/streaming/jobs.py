@@ -49,13 +49,18 @@ RAW_EVENTS_SCHEMA = T.StructType(
 )
 
 
+# Files per micro-batch unless the caller says otherwise: bounds the size of a
+# batch (and of a replay after a restart) when a large backlog lands at once.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def read_raw_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A file stream of Parquet files at ``path`` (a directory, or one file of a directory)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
+    )
     if path.endswith(".parquet") and not os.path.isdir(path):
         # A single file: watch it through an exact-match glob in its folder.
         folder, name = os.path.split(path)
