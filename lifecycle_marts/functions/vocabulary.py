@@ -15,9 +15,8 @@ RAW_TABLES = {
     "marketing_events": "raw_marketing_events",
 }
 
-# Business date and record id of each dataset.
+# Business date of each dataset.
 DATE_COLUMNS = {"customers": "signup_date", "orders": "order_date", "marketing_events": "event_date"}
-ID_COLUMNS = {"customers": "customer_id", "orders": "order_id", "marketing_events": "event_id"}
 
 COMPLETED = "completed"
 REVENUE_STATUSES = ("completed",)

@@ -11,7 +11,6 @@ from lifecycle_marts.functions.vocabulary import ACTIVATION, COMPLETED, MONEY, P
 from lifecycle_marts.operators.staging import STAGED_TABLES_SQL
 
 DIM_COLUMNS = ("customer_id", "signup_date", "acquisition_channel", "country", "plan")
-ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status", "amount", "ingested_at")
 
 
 def dim_customer(staged_customers: DataFrame) -> DataFrame:
