@@ -28,11 +28,12 @@ def tidy(col: Column) -> Column:
 def parse_date_text(col: Column) -> Column:
     """Trimmed ``yyyy-MM-dd[ HH:mm:ss]`` naming a real calendar day, as a date; else null.
 
-    ``try_to_date`` with an explicit pattern rejects impossible days such as
-    2024-02-30, and the pattern check rejects other layouts, so nothing raises.
+    The pattern check admits only that layout; the cast of its first ten
+    characters then rejects impossible days such as 2024-02-30 (null, never an
+    error) using Spark's own date parser, cheaper than a pattern formatter.
     """
     text = tidy(col)
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_TEXT), F.substring(text, 1, 10).try_cast("date"))
 
 
 def parse_amount_text(col: Column, money: str = "decimal(18,2)") -> Column:
