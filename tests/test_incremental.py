@@ -96,3 +96,15 @@ def test_order_state_merges_in_any_order(spark, scratch):
         order_state.upsert_orders(spark, scratch, part)
     order_state.upsert_orders(spark, scratch, parts[0])
     assert sorted(map(tuple, order_state.read_order_state(spark, scratch).collect())) == expected
+
+
+def test_two_increments_equal_one_full_load(spark, scratch):
+    """A full load of the early rows followed by an increment over everything loads each row once."""
+    orders = jobs.stage_orders(spark, data_dir("odd"))
+    early = orders.where(F.col("order_date").isNull() | (F.col("order_date") <= F.lit(dt.date(2024, 12, 31))))
+    first = incremental_load.run_incremental_load(spark, {"orders": early}, scratch).first()
+    assert first["previous_boundary"] is None and first["rows_loaded"] == early.count()
+    second = incremental_load.run_incremental_load(spark, {"orders": orders}, scratch).first()
+    assert second["previous_boundary"] == first["new_boundary"]
+    loaded = incremental_load.read_loaded(spark, scratch, "orders")
+    assert sorted(map(repr, loaded.collect())) == sorted(map(repr, orders.collect()))

@@ -84,3 +84,50 @@ def test_evaluation_counts_labelled_questions(spark):
     questions = spark.read.parquet(f"{data_dir('odd')}/questions.parquet")
     rows = {r["field"]: r for r in intent_classifier_eval(questions).collect()}
     assert rows["all"]["labeled_questions"] == labelled_questions(questions).count()
+
+
+def test_evaluation_equals_a_python_recount(spark):
+    questions = spark.read.parquet(f"{data_dir('odd')}/questions.parquet")
+    classify = KeywordIntentClassifier()
+    labelled = labelled_questions(questions).collect()
+    fields = ("metric", "group_by", "channel")
+    correct = dict.fromkeys((*fields, "all"), 0)
+    for row in labelled:
+        text = row["question"]
+        blank = text is None or not text.strip()
+        reply = {} if blank else json.loads(classify(text))
+        hits = [reply.get(f) == row[f"label_{f}"] for f in fields]
+        for f, hit in zip(fields, hits):
+            correct[f] += hit
+        correct["all"] += all(hits) and not blank and len(reply) == 3
+    got = {r["field"]: r for r in intent_classifier_eval(questions).collect()}
+    for field, n in correct.items():
+        assert got[field]["correct"] == n, field
+        assert got[field]["labeled_questions"] == len(labelled)
+
+
+def test_answered_questions_equal_single_requests(spark):
+    from lifecycle_marts.operators.metrics import MetricRequest, answer_request
+
+    source = data_dir("odd")
+    m = jobs.load_model(spark, source)
+    # A valid request whose answer is empty keeps one row without a measure.
+    answers = jobs.answer_questions(spark, source).where(F.col("error").isNull() & F.col("measure").isNotNull()).collect()
+    by_request: dict[tuple, set] = {}
+    for r in answers:
+        key = (r["question_id"], r["metric"], r["group_by"], r["channel"])
+        value = None if r["value"] is None else round(r["value"], 9)
+        by_request.setdefault(key, set()).add((r["group_value"], r["measure"], value))
+    expected_by_combo: dict[tuple, set] = {}
+    for (_, metric, group_by, channel), cells in by_request.items():
+        combo = (metric, group_by, channel)
+        if combo not in expected_by_combo:
+            expected = set()
+            for row in answer_request(MetricRequest(*combo), m.dim, m.orders, m.events).collect():
+                d = row.asDict()
+                group_value = d.pop(group_by) if group_by != "overall" else None
+                for measure, value in d.items():
+                    expected.add((group_value, measure, None if value is None else round(float(value), 9)))
+            expected_by_combo[combo] = expected
+        assert cells == expected_by_combo[combo], combo
+    assert len(expected_by_combo) > 10
