@@ -13,18 +13,19 @@ from lifecycle_marts.operators.staging import STAGED_TABLES_SQL
 DIM_COLUMNS = ("customer_id", "signup_date", "acquisition_channel", "country", "plan")
 
 
-def dim_customer(staged_customers: DataFrame) -> DataFrame:
+def dim_customer(staged_customers: DataFrame, order_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``customer_id``, plus ``signup_month`` and ``is_pro``.
 
-    Survivor of repeated ids: earliest ``signup_date``, then the smallest
-    channel, country and plan, each by code point with nulls last.  Picking it
-    is a ``min`` over an ordering struct, an aggregate Spark combines map-side,
-    so an id repeated on many rows never gathers its rows in one place and the
-    result does not depend on partitioning or file order.
+    Survivor of repeated ids: the smallest ``order_by`` values if given (for
+    instance a captured landing order), then the earliest ``signup_date``,
+    then the smallest channel, country and plan, each by code point with nulls
+    last.  Picking it is a ``min`` over an ordering struct, an aggregate Spark
+    combines map-side, so an id repeated on many rows never gathers its rows in
+    one place and the result does not depend on partitioning or file order.
     """
     order_key = []
-    for name in DIM_COLUMNS[1:]:
-        order_key += [F.col(name).isNull().alias(f"{name}_missing"), F.col(name)]
+    for name in (*order_by, *DIM_COLUMNS[1:]):
+        order_key += [F.col(name).isNull().alias(f"{name}_missing"), F.col(name).alias(name)]
     survivor = (
         staged_customers.groupBy("customer_id")
         .agg(F.min(F.struct(*order_key)).alias("survivor"))

@@ -105,3 +105,16 @@ def test_dimension_is_stable_under_repartitioning(spark):
         from lifecycle_marts.operators.models import dim_customer
 
         assert {r["customer_id"]: tuple(r) for r in dim_customer(staged).collect()} == expected
+
+
+def test_survivor_can_follow_a_caller_order(spark):
+    from pyspark.sql import functions as F
+
+    from lifecycle_marts.operators.models import dim_customer
+
+    # made-up repeated customer with a captured landing position
+    customers = [("X", "2025-03-02", "organic", "US", "pro"), ("X", "2025-03-01", "referral", "US", "starter")]
+    staged = LifecycleModel(dirty_sources(spark, customers=customers)).customers
+    landed = staged.withColumn("position", F.when(F.col("plan") == "pro", 1).otherwise(2))
+    assert dim_customer(landed, order_by=("position",)).first()["plan"] == "pro"
+    assert dim_customer(landed).first()["plan"] == "starter"
