@@ -111,6 +111,15 @@ def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.monthly_growth(m.dim, m.orders, m.events)
 
 
+def weekly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return marts.weekly_growth(m.dim, m.orders, m.events)
+
+
+def pro_share_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.pro_share_by_channel(load_model(spark, source_dir).dim)
+
+
 def daily_growth_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
     return marts.daily_growth_by_channel(m.dim, m.orders, m.events)

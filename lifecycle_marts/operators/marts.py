@@ -556,6 +556,65 @@ def event_channel_mismatch(dim: DataFrame, staged_events: DataFrame) -> DataFram
     )
 
 
+
+def weekly_growth(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFrame) -> DataFrame:
+    """Per ISO week (Monday start) of the activity range: new and activated customers, orders, revenue.
+
+    Every week from the first to the last activity date is present; a
+    customer activating on several days of a week counts once in it.
+    """
+    cal = activity_calendar(dim, staged_orders, staged_events)
+    weeks = cal.select(_week_start(F.col("date")).alias("week_start")).distinct()
+    new = (
+        dim.where(F.col("signup_date").isNotNull())
+        .groupBy(_week_start(F.col("signup_date")).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("new_customers"))
+    )
+    activated = (
+        activations_of(staged_events)
+        .where(F.col("event_date").isNotNull() & F.col("customer_id").isNotNull())
+        .select(_week_start(F.col("event_date")).alias("week_start"), "customer_id")
+        .distinct()
+        .groupBy("week_start")
+        .agg(F.count(F.lit(1)).alias("activated_customers"))
+    )
+    per_order = (
+        completed_orders_of(staged_orders)
+        .where(F.col("order_date").isNotNull())
+        .groupBy(_week_start(F.col("order_date")).alias("week_start"), "order_id")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    revenue = per_order.groupBy("week_start").agg(
+        F.count("order_id").alias("completed_orders"), F.sum("amount").cast(MONEY_SUM).alias("amount_sum")
+    )
+    out = weeks.join(new, "week_start", "left").join(activated, "week_start", "left").join(revenue, "week_start", "left")
+    out = out.select(
+        "week_start",
+        F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
+        F.coalesce("activated_customers", F.lit(0)).cast("bigint").alias("activated_customers"),
+        F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
+        F.coalesce("amount_sum", zero_money()).alias("gross_revenue"),
+    )
+    return out.withColumn(
+        "average_order_value", ratio(F.col("gross_revenue"), F.col("completed_orders"))
+    ).orderBy("week_start")
+
+
+def _week_start(day: Column) -> Column:
+    return F.date_trunc("week", day).cast("date")
+
+
+def pro_share_by_channel(dim: DataFrame) -> DataFrame:
+    """Per acquisition channel (non-null): customers, customers on the pro plan, and their share."""
+    out = (
+        dim.where(F.col("acquisition_channel").isNotNull())
+        .groupBy("acquisition_channel")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("is_pro").alias("pro_customers"))
+    )
+    return out.withColumn("pro_share", ratio(F.col("pro_customers"), F.col("customers"))).orderBy(
+        "acquisition_channel"
+    )
+
 # Reference SQL (DuckDB) for the marts, over the raw tables.
 _W = f"WITH {MODEL_TABLES_SQL}"
 
@@ -728,3 +787,22 @@ EVENT_CHANNEL_MISMATCH_SQL = f"""{_W}
 SELECT d.acquisition_channel, e.channel AS event_channel, count(*) AS events,
        coalesce(d.acquisition_channel = e.channel, false) AS matches
 FROM stg_events e JOIN dim d ON e.customer_id = d.customer_id GROUP BY 1, 2"""
+
+
+WEEKLY_GROWTH_SQL = f"""{_W}, {_CALENDAR},
+weeks AS (SELECT DISTINCT CAST(date_trunc('week', date) AS DATE) AS week_start FROM cal),
+n AS (SELECT CAST(date_trunc('week', signup_date) AS DATE) AS week_start, count(*) AS v FROM dim
+      WHERE signup_date IS NOT NULL GROUP BY 1),
+a AS (SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start, count(DISTINCT customer_id) AS v
+      FROM stg_events WHERE event_type = 'activation' AND event_date IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start, count(DISTINCT order_id) AS v,
+             sum(amount) AS s FROM stg_orders WHERE order_status = 'completed' AND order_date IS NOT NULL GROUP BY 1)
+SELECT w.week_start, coalesce(n.v, 0) AS new_customers, coalesce(a.v, 0) AS activated_customers,
+       coalesce(r.v, 0) AS completed_orders, coalesce(r.s, 0) AS gross_revenue,
+       CAST(coalesce(r.s, 0) AS DOUBLE) / NULLIF(coalesce(r.v, 0), 0) AS average_order_value
+FROM weeks w LEFT JOIN n USING (week_start) LEFT JOIN a USING (week_start) LEFT JOIN r USING (week_start)"""
+
+PRO_SHARE_BY_CHANNEL_SQL = f"""{_W}
+SELECT acquisition_channel, count(*) AS customers, count(*) FILTER (WHERE is_pro) AS pro_customers,
+       CAST(count(*) FILTER (WHERE is_pro) AS DOUBLE) / count(*) AS pro_share
+FROM dim WHERE acquisition_channel IS NOT NULL GROUP BY 1"""
