@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from lifecycle_marts.operators.joins import rows_with_unknown_keys
 from lifecycle_marts.operators.models import MODEL_TABLES_SQL
-from lifecycle_marts.operators.staging import STAGING_AUDIT_SQL, staging_audit
+from lifecycle_marts.functions.text import parse_amount_text, parse_date_text, tidy
+from lifecycle_marts.operators.staging import STAGING_AUDIT_SQL
 from lifecycle_marts.sources.tables import SourceSet
 
 
@@ -133,8 +134,16 @@ def duplicate_deliveries(raw: SourceSet) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _repeated_count(df: DataFrame, key: str) -> DataFrame:
-    return repeated_keys(df, key).agg(F.count(F.lit(1)).alias("violations"))
+def _gate_rows(totals: DataFrame, checks: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Unpivot one row of totals into ``(table_name, check_name, column_name, violations)`` rows."""
+    args = ", ".join(f"'{table}', '{check}', '{column}', CAST(`{measure}` AS BIGINT)" for measure, table, check, column in checks)
+    return totals.selectExpr(f"stack({len(checks)}, {args}) AS (table_name, check_name, column_name, violations)")
+
+
+def _unparseable(text_column: str, kind: str):
+    text = F.col(text_column).cast("string")
+    staged = parse_date_text(text) if kind == "date" else parse_amount_text(text)
+    return F.count_if((tidy(text) != F.lit("")) & staged.isNull())
 
 
 def quality_gate(
@@ -145,48 +154,56 @@ def quality_gate(
     fct_event: DataFrame,
 ) -> DataFrame:
     """Ten checks that must all pass before a build writes: ``table_name, check_name,
-    column_name, violations, passed``."""
-
-    def row(df: DataFrame, table: str, check: str, column: str) -> DataFrame:
-        return df.select(
-            F.lit(table).alias("table_name"),
-            F.lit(check).alias("check_name"),
-            F.lit(column).alias("column_name"),
-            F.col("violations").cast("bigint").alias("violations"),
-        )
+    column_name, violations, passed``.
 
-    dim_nulls = dim.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("customer_id"),
-        F.count_if(F.col("signup_date").isNull()).alias("signup_date"),
+    Each table is read once for all its checks: the dimension and facts are
+    grouped once by their key (carrying the row-level counts they need) and
+    reduced to one row, each raw table is scanned once for its unparseable
+    values, and the single rows are unpivoted into check rows.
+    """
+    dim_totals = (
+        dim.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("signup_date").isNull()).alias("null_signup"))
+        .agg(
+            F.count_if(F.col("n") > 1).alias("dim_unique"),
+            F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("n"))), F.lit(0)).alias("dim_null_id"),
+            F.coalesce(F.sum("null_signup"), F.lit(0)).alias("dim_null_signup"),
+        )
     )
-    audit = staging_audit(raw).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n"))
-    parseable = [
-        ("raw_customers", "signup_date"),
-        ("raw_orders", "order_date"),
-        ("raw_orders", "amount"),
-        ("raw_marketing_events", "event_date"),
-    ]
-    spark = dim.sparkSession
-    expected = spark.createDataFrame(parseable, "table_name string, column_name string")
-    parse_rows = expected.join(audit, ["table_name", "column_name"], "left").select(
-        "table_name",
-        F.lit("parseable").alias("check_name"),
-        "column_name",
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"),
+    order_totals = (
+        fct_order.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("amount") < 0).alias("negative"))
+        .agg(
+            F.count_if(F.col("n") > 1).alias("order_unique"),
+            F.coalesce(F.sum("negative"), F.lit(0)).alias("order_negative"),
+        )
+    )
+    event_totals = (
+        fct_event.groupBy("event_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count_if(F.col("n") > 1).alias("event_unique"))
     )
     parts = [
-        row(_repeated_count(dim, "customer_id"), "dim_customer", "unique", "customer_id"),
-        row(_repeated_count(fct_order, "order_id"), "fct_order", "unique", "order_id"),
-        row(_repeated_count(fct_event, "event_id"), "fct_marketing_event", "unique", "event_id"),
-        row(dim_nulls.select(F.col("customer_id").alias("violations")), "dim_customer", "not_null", "customer_id"),
-        row(dim_nulls.select(F.col("signup_date").alias("violations")), "dim_customer", "not_null", "signup_date"),
-        row(
-            fct_order.agg(F.count_if(F.col("amount") < 0).alias("violations")),
-            "fct_order",
-            "non_negative",
-            "amount",
+        _gate_rows(dim_totals, [
+            ("dim_unique", "dim_customer", "unique", "customer_id"),
+            ("dim_null_id", "dim_customer", "not_null", "customer_id"),
+            ("dim_null_signup", "dim_customer", "not_null", "signup_date"),
+        ]),
+        _gate_rows(order_totals, [
+            ("order_unique", "fct_order", "unique", "order_id"),
+            ("order_negative", "fct_order", "non_negative", "amount"),
+        ]),
+        _gate_rows(event_totals, [("event_unique", "fct_marketing_event", "unique", "event_id")]),
+        _gate_rows(raw.customers.agg(_unparseable("signup_date", "date").alias("signup_date")), [
+            ("signup_date", "raw_customers", "parseable", "signup_date"),
+        ]),
+        _gate_rows(
+            raw.orders.agg(_unparseable("order_date", "date").alias("order_date"), _unparseable("amount", "money").alias("amount")),
+            [("order_date", "raw_orders", "parseable", "order_date"), ("amount", "raw_orders", "parseable", "amount")],
         ),
-        parse_rows,
+        _gate_rows(raw.marketing_events.agg(_unparseable("event_date", "date").alias("event_date")), [
+            ("event_date", "raw_marketing_events", "parseable", "event_date"),
+        ]),
     ]
     out = parts[0]
     for part in parts[1:]:
