@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lifecycle_marts.operators.marts import channel_customers, completed_orders_of, day_spine
 from lifecycle_marts.operators.models import MODEL_TABLES_SQL
+from lifecycle_marts.workspace import checkpoint_root
 
 DEFAULT_WINDOW_DAYS = 30
 
@@ -30,26 +31,37 @@ def completed_activity(staged_orders: DataFrame) -> DataFrame:
 
 
 def _coverage_deltas(activity: DataFrame, n: int, keys: list[str]) -> DataFrame:
-    """+1/-1 deltas per (keys..., day) for the union of ``[d, d + n)`` spans per customer."""
+    """Per (keys..., day): coverage spans starting (``starts``) and the net change (``delta``).
+
+    The union of ``[d, d + n)`` spans per customer is cut at the customer's
+    next active day, so spans never overlap.  The result has at most two rows
+    per day and key and is stored once (checkpointed), so the activity is read
+    once for the bounds, the spine and the running sum.
+    """
     w = Window.partitionBy(*keys, "customer_id").orderBy("date")
     spans = activity.withColumn("next_date", F.lead("date").over(w)).withColumn(
         "end", F.least(F.date_add("date", n), F.coalesce("next_date", F.date_add("date", n)))
     )
-    starts = spans.select(*keys, "date", F.lit(1).alias("delta"))
-    ends = spans.select(*keys, F.col("end").alias("date"), F.lit(-1).alias("delta"))
-    return starts.unionByName(ends).groupBy(*keys, "date").agg(F.sum("delta").alias("delta"))
+    starts = spans.select(*keys, "date", F.lit(1).alias("starts"), F.lit(1).alias("delta"))
+    ends = spans.select(*keys, F.col("end").alias("date"), F.lit(0).alias("starts"), F.lit(-1).alias("delta"))
+    deltas = starts.unionByName(ends).groupBy(*keys, "date").agg(
+        F.sum("starts").alias("starts"), F.sum("delta").alias("delta")
+    )
+    checkpoint_root(deltas.sparkSession)
+    return deltas.checkpoint(eager=True)
 
 
-def _bounds(activity: DataFrame) -> tuple[Column, Column]:
-    return activity.select(F.min("date")).scalar(), activity.select(F.max("date")).scalar()
+def _activity_days(deltas: DataFrame) -> DataFrame:
+    """Every day from the first to the last activity day recorded in ``deltas``."""
+    active = deltas.where(F.col("starts") > 0)
+    bounds = active.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).where(F.col("lo").isNotNull())
+    return bounds.select(day_spine(F.col("lo"), F.col("hi")))
 
 
 def rolling_active_customers(staged_orders: DataFrame, n: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """For each day of the activity range, distinct customers with a completed order in the last ``n`` days."""
-    activity = completed_activity(staged_orders)
-    deltas = _coverage_deltas(activity, n, [])
-    bounds = activity.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).where(F.col("lo").isNotNull())
-    days = bounds.select(day_spine(F.col("lo"), F.col("hi")))
+    deltas = _coverage_deltas(completed_activity(staged_orders), n, [])
+    days = _activity_days(deltas)
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         days.join(deltas, "date", "left")
@@ -61,9 +73,9 @@ def rolling_active_customers(staged_orders: DataFrame, n: int = DEFAULT_WINDOW_D
 def rolling_active_by_channel(dim: DataFrame, staged_orders: DataFrame, n: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """Rolling ``n``-day active customers per acquisition channel, every (channel, day) present."""
     chan = channel_customers(dim)
-    activity = completed_activity(staged_orders).join(chan, "customer_id")
-    deltas = _coverage_deltas(activity, n, ["acquisition_channel"])
-    lo, hi = _bounds(activity)
+    deltas = _coverage_deltas(completed_activity(staged_orders).join(chan, "customer_id"), n, ["acquisition_channel"])
+    days = _activity_days(deltas)
+    lo, hi = days.select(F.min("date")).scalar(), days.select(F.max("date")).scalar()
     grid = (
         chan.select("acquisition_channel").distinct().select("acquisition_channel", day_spine(lo, hi))
         .where(F.col("date").isNotNull())
@@ -74,7 +86,7 @@ def rolling_active_by_channel(dim: DataFrame, staged_orders: DataFrame, n: int =
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        grid.join(deltas, ["acquisition_channel", "date"], "left")
+        grid.join(deltas.select("acquisition_channel", "date", "delta"), ["acquisition_channel", "date"], "left")
         .select(
             "acquisition_channel",
             "date",
@@ -163,14 +175,16 @@ def heavy_event_customers(staged_events: DataFrame, share: float = 0.01) -> Data
 
     Counts per customer are combined map-side before the shuffle, so even a
     customer holding a third of all rows costs one partial row per task; the
-    counts are exact, which meets any error bound on them.
+    counts are exact, which meets any error bound on them.  With ``N = 0`` no
+    customer qualifies and the result is empty.
     """
     rows = staged_events.where(F.col("customer_id").isNotNull())
     counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    # The total is one number, counted once and bound as a literal.
+    total = rows.count()
     return (
-        counts.where(F.col("events") >= F.lit(share) * total)
-        .select("customer_id", "events", (F.col("events") / total).cast("double").alias("share"))
+        counts.where(F.col("events") >= F.lit(share * total))
+        .select("customer_id", "events", (F.col("events") / F.lit(total)).cast("double").alias("share"))
         .orderBy(F.col("events").desc(), "customer_id")
     )
 

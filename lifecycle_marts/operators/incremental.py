@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lifecycle_marts.functions.measures import month_index, utc_date
 from lifecycle_marts.functions.vocabulary import DATE_COLUMNS
 from lifecycle_marts.operators.models import MODEL_TABLES_SQL
+from lifecycle_marts.workspace import checkpoint_root
 
 DEFAULT_WATERMARK = dt.date(2025, 6, 30)
 FIRST_REPLAY_MONTH = dt.date(2023, 1, 1)
@@ -93,9 +94,13 @@ def replayed_increments(
         F.col(date_column).alias("d"),
     )
     counts = landed.groupBy("run_index", "d").agg(F.count(F.lit(1)).alias("n"))
-    last = landed.select(F.max("run_index")).scalar()
-    runs = counts.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("run_index"))
+    # One row per (run month, date): small, stored once so the orders are read once.
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     per_run = counts.groupBy("run_index").agg(F.max("d").alias("max_seen"))
+    runs = per_run.agg(F.max("run_index").alias("last")).select(
+        F.explode(F.sequence(first, F.col("last"))).alias("run_index")
+    )
     w = Window.orderBy("run_index")
     bounds = (
         runs.join(per_run, "run_index", "left")
