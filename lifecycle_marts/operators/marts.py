@@ -143,9 +143,9 @@ def channel_performance(dim: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """Per acquisition channel: customers, completed orders, revenue, purchasers, two rates.
 
     Completed orders are reduced to one row per (customer, order) before the
-    join to the dimension, then to one row per (channel, customer) and per
-    (channel, order) for the distinct counts.  Channels without sales keep
-    zeros.  Revenue descending, ties by channel.
+    join to the dimension, then - in one grouping-sets aggregate - to one row
+    per (channel, customer) and per (channel, order) for the distinct counts.
+    Channels without sales keep zeros.  Revenue descending, ties by channel.
     """
     chan = channel_customers(dim)
     per_order = (
@@ -155,18 +155,20 @@ def channel_performance(dim: DataFrame, staged_orders: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("amount"))
     )
     sales = per_order.join(chan, "customer_id")
-    by_order = sales.groupBy("acquisition_channel", "order_id").agg(F.sum("amount").alias("amount"))
-    orders_rev = by_order.groupBy("acquisition_channel").agg(
-        F.count("order_id").alias("completed_orders"), F.sum("amount").alias("revenue")
-    )
-    buyers = (
-        sales.select("acquisition_channel", "customer_id")
-        .distinct()
-        .groupBy("acquisition_channel")
-        .agg(F.count(F.lit(1)).alias("purchasing_customers"))
+    # One pass over the sales: grouping sets give one row per (channel, order)
+    # and one per (channel, customer); grouping_id tells them apart.
+    keys = ["acquisition_channel", "order_id", "customer_id"]
+    by_order_or_buyer = sales.groupingSets(
+        [["acquisition_channel", "order_id"], ["acquisition_channel", "customer_id"]], *keys
+    ).agg(F.sum("amount").alias("amount"), F.grouping_id(*keys).alias("level"))
+    is_order = F.col("level") == 1
+    totals = by_order_or_buyer.groupBy("acquisition_channel").agg(
+        F.count_if(is_order).alias("completed_orders"),
+        F.sum(F.when(is_order, F.col("amount"))).alias("revenue"),
+        F.count_if(F.col("level") == 2).alias("purchasing_customers"),
     )
     counts = chan.groupBy("acquisition_channel").agg(F.count(F.lit(1)).alias("customers"))
-    out = counts.join(orders_rev, "acquisition_channel", "left").join(buyers, "acquisition_channel", "left")
+    out = counts.join(totals, "acquisition_channel", "left")
     out = out.select(
         "acquisition_channel",
         F.col("customers").cast("bigint").alias("customers"),
