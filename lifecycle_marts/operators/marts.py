@@ -324,7 +324,8 @@ def daily_growth_by_channel(dim: DataFrame, staged_orders: DataFrame, staged_eve
     """Daily acquisition, activation and revenue per customer channel; all-zero rows left out.
 
     Orders and events are reduced to distinct (day, customer[, order]) rows
-    before the join that attributes them to the customer's channel.
+    and meet the customer's channel in a single join; one aggregate per
+    (day, channel, order) then separates activations from orders.
     """
     chan = channel_customers(dim)
     new = (
@@ -337,28 +338,38 @@ def daily_growth_by_channel(dim: DataFrame, staged_orders: DataFrame, staged_eve
         .where(F.col("event_date").isNotNull() & F.col("customer_id").isNotNull())
         .select(F.col("event_date").alias("date"), "customer_id")
         .distinct()
-    )
-    activated = (
-        act_pairs.join(chan, "customer_id")
-        .groupBy("date", "acquisition_channel")
-        .agg(F.count(F.lit(1)).alias("activated_customers"))
+        .select(
+            "date",
+            "customer_id",
+            F.lit(False).alias("is_order"),
+            F.lit(None).cast("string").alias("order_id"),
+            F.lit(None).cast(MONEY_SUM).alias("amount"),
+        )
     )
     per_order = (
         completed_orders_of(staged_orders)
         .where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy(F.col("order_date").alias("date"), "customer_id", "order_id")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum("amount").cast(MONEY_SUM).alias("amount"))
+    )
+    # Activation pairs (no order id) and completed orders meet the channel table
+    # in one join; one aggregate per (day, channel, order) then separates them.
+    orders = per_order.select(
+        "date", "customer_id", F.lit(True).alias("is_order"), F.col("order_id").cast("string"), "amount"
     )
     by_order = (
-        per_order.join(chan, "customer_id")
-        .groupBy("date", "acquisition_channel", "order_id")
-        .agg(F.sum("amount").alias("amount"))
+        act_pairs.unionByName(orders)
+        .join(chan, "customer_id")
+        .groupBy("date", "acquisition_channel", "is_order", "order_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     )
-    revenue = by_order.groupBy("date", "acquisition_channel").agg(
-        F.count("order_id").alias("completed_orders"), F.sum("amount").alias("amount_sum")
+    activity = by_order.groupBy("date", "acquisition_channel").agg(
+        F.coalesce(F.sum(F.when(~F.col("is_order"), F.col("n"))), F.lit(0)).alias("activated_customers"),
+        F.count_if(F.col("is_order")).alias("completed_orders"),
+        F.sum(F.when(F.col("is_order"), F.col("amount"))).alias("amount_sum"),
     )
     keys = ["date", "acquisition_channel"]
-    out = new.join(activated, keys, "full").join(revenue, keys, "full")
+    out = new.join(activity, keys, "full")
     out = out.select(
         "date",
         "acquisition_channel",
