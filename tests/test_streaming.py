@@ -71,3 +71,21 @@ def test_daily_revenue_and_event_types_survive_a_restart(spark, scratch):
         else:
             expected = batch(staged)
         assert_same_rows(spark.read.parquet(result), [tuple(r) for r in expected.collect()], table)
+
+
+def test_daily_activations_survive_a_restart(spark, scratch):
+    from pyspark.sql import functions as F
+
+    table = "raw_marketing_events"
+    parts = _split_into_files(spark, table, f"{scratch}/prepared", parts=3)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    result, checkpoint = f"{scratch}/result", f"{scratch}/checkpoint"
+    for batch in (parts[:1], parts[1:2], parts[2:]):
+        _land(batch, inbox)
+        stream = streams.read_raw_stream(spark, inbox, streams.RAW_EVENTS_SCHEMA, 1)
+        streams.publish_aggregate(streams.daily_activations_stream(stage_marketing_events(stream)), result, checkpoint)
+    staged = stage_marketing_events(spark.read.parquet(os.path.join(data_dir("odd"), f"{table}.parquet")))
+    acts = staged.where((F.col("event_type") == "activation") & F.col("event_date").isNotNull())
+    expected = acts.groupBy("event_date").agg(F.count_distinct("customer_id"), F.count(F.lit(1)))
+    assert_same_rows(spark.read.parquet(result), [tuple(r) for r in expected.collect()], "activations")
