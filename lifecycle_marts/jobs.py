@@ -22,133 +22,161 @@ from lifecycle_marts.workspace import new_work_dir
 
 
 def load_model(spark: SparkSession, source_dir: str) -> LifecycleModel:
+    """Lazy staged tables, dimension and facts over the raw tables in ``source_dir``."""
     return LifecycleModel(read_sources(spark, source_dir))
 
 
 # Staging and the star schema.
 
 def stage_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer records typed and tidied, every row kept."""
     return load_model(spark, source_dir).customers
 
 
 def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order records with parsed dates and amounts and tidy statuses, every row kept."""
     return load_model(spark, source_dir).orders
 
 
 def stage_marketing_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw marketing events with parsed dates and tidy types and channels, every row kept."""
     return load_model(spark, source_dir).events
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension: one survivor row per customer id, with signup month and pro flag."""
     return load_model(spark, source_dir).dim
 
 
 def fct_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact: every staged order with recognised revenue and a completed flag."""
     return load_model(spark, source_dir).fct_order
 
 
 def fct_marketing_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The marketing-event fact: every staged event with signup and activation flags."""
     return load_model(spark, source_dir).fct_event
 
 
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing required columns per source, found from the schemas without reading data."""
     return schema_check(spark, read_sources(spark, source_dir))
 
 
 def staging_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw date or amount that staging could not parse, so a build can fail on it."""
     return staging.staging_audit(read_sources(spark, source_dir))
 
 
 # Marts.
 
 def activity_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day from the first to the last customer, order or event date."""
     m = load_model(spark, source_dir)
     return marts.activity_calendar(m.dim, m.orders, m.events).orderBy("date")
 
 
 def daily_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily growth mart for every calendar day of the data, gaps filled with zeros."""
     m = load_model(spark, source_dir)
     return marts.daily_growth(m.dim, m.orders, m.events)
 
 
 def daily_growth_observed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily growth mart over observed dates only, with the SQL mart's null rules."""
     m = load_model(spark, source_dir)
     return marts.daily_growth_observed(m.dim, m.orders, m.events)
 
 
 def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The channel mart: customers, orders, revenue and conversion per channel, top earner first."""
     m = load_model(spark, source_dir)
     return marts.channel_performance(m.dim, m.orders)
 
 
 def customer_purchase_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: first completed order, completed order count, purchaser flags."""
     m = load_model(spark, source_dir)
     return marts.customer_purchase_behavior(m.dim, m.orders)
 
 
 def repeat_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The signup-cohort mart: purchase and repeat-purchase rates per signup month."""
     m = load_model(spark, source_dir)
     return marts.repeat_purchase(marts.customer_purchase_behavior(m.dim, m.orders))
 
 
 def channel_month_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeat-purchase cohorts per acquisition channel and signup month."""
     m = load_model(spark, source_dir)
     return marts.channel_month_cohorts(m.dim, m.orders)
 
 
 def cohort_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each signup cohort buying in each month after signup."""
     m = load_model(spark, source_dir)
     return marts.cohort_retention_curve(m.dim, m.orders)
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per customer: orders, revenue, purchase dates, activation, events."""
     m = load_model(spark, source_dir)
     return marts.customer_summary(m.dim, m.orders, m.events)
 
 
 def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Growth measures per calendar month, each month of the activity range present."""
     m = load_model(spark, source_dir)
     return marts.monthly_growth(m.dim, m.orders, m.events)
 
 
 def weekly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Growth measures per ISO week, each week of the activity range present."""
     m = load_model(spark, source_dir)
     return marts.weekly_growth(m.dim, m.orders, m.events)
 
 
 def pro_share_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers on the pro plan and their share, per acquisition channel."""
     return marts.pro_share_by_channel(load_model(spark, source_dir).dim)
 
 
 def daily_growth_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily acquisition, activation and revenue per customer channel."""
     m = load_model(spark, source_dir)
     return marts.daily_growth_by_channel(m.dim, m.orders, m.events)
 
 
 def events_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event rows and distinct customers per event type."""
     return marts.events_by_type(load_model(spark, source_dir).events)
 
 
 def orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct orders, amounts and missing amounts per order status."""
     return marts.orders_by_status(load_model(spark, source_dir).orders)
 
 
 def activation_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from signup to first activation per channel, with 7/30-day shares and median."""
     m = load_model(spark, source_dir)
     return marts.activation_latency(m.dim, m.events)
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 customers with the highest completed revenue, ranked."""
     m = load_model(spark, source_dir)
     return marts.top_customers_by_revenue(m.dim, m.orders, k=100)
 
 
 def signup_event_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose signup events are missing or disagree with their signup date."""
     m = load_model(spark, source_dir)
     return marts.signup_event_reconciliation(m.dim, m.events)
 
 
 def event_channel_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event rows per (customer channel, event channel) pair, showing attribution gaps."""
     m = load_model(spark, source_dir)
     return marts.event_channel_mismatch(m.dim, m.events)
 
@@ -156,136 +184,165 @@ def event_channel_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 # Active customers.
 
 def rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers with a completed order in the trailing 30 days, per day."""
     return activity.rolling_active_customers(load_model(spark, source_dir).orders, n=30)
 
 
 def rolling_active_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rolling 30-day active customers per acquisition channel and day."""
     m = load_model(spark, source_dir)
     return activity.rolling_active_by_channel(m.dim, m.orders, n=30)
 
 
 def approx_daily_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers with any event per day (HLL sketches)."""
     return activity.approx_daily_active_customers(load_model(spark, source_dir).events)
 
 
 def approx_rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate rolling 30-day active customers per day (merged HLL sketches)."""
     return activity.approx_rolling_active_customers(load_model(spark, source_dir).orders, n=30)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 completed order amount per channel."""
     m = load_model(spark, source_dir)
     return activity.approx_order_value_quantiles(m.dim, m.orders)
 
 
 def approx_heavy_event_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers producing at least 1% of all events, such as test or bot accounts."""
     return activity.heavy_event_customers(load_model(spark, source_dir).events, share=0.01)
 
 
 # Quality checks.
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values repeated in staged customers, the order fact and the event fact."""
     m = load_model(spark, source_dir)
     return quality.check_unique(m.customers, m.fct_order, m.fct_event)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null counts of the dimension's customer id, signup date and channel."""
     return quality.check_not_null(load_model(spark, source_dir).dim)
 
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows with a negative amount."""
     return quality.check_non_negative(load_model(spark, source_dir).fct_order)
 
 
 def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and events whose customer is not in the dimension."""
     m = load_model(spark, source_dir)
     return quality.check_references(m.dim, m.orders, m.events)
 
 
 def check_many_to_one(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids on more than one staged row, which would make the order join ambiguous."""
     return quality.check_many_to_one(load_model(spark, source_dir).customers)
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten checks a build must pass before writing, with their violations."""
     m = load_model(spark, source_dir)
     return quality.quality_gate(m.raw, m.customers, m.dim, m.fct_order, m.fct_event)
 
 
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source ids delivered more than once, with the number of distinct versions."""
     return quality.duplicate_deliveries(read_sources(spark, source_dir))
 
 
 # Metric requests.
 
 def channel_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in scope per channel and table, as every metric request restricts them first."""
     m = load_model(spark, source_dir)
     return metrics.channel_scope_counts(m.dim, m.orders, m.events)
 
 
 def revenue_by_channel(spark: SparkSession, source_dir: str, channel: str = "all") -> DataFrame:
+    """Revenue and revenue per customer per channel within a channel scope, highest first."""
     m = load_model(spark, source_dir)
     return metrics.revenue_by_channel(m.dim, m.orders, channel)
 
 
 def revenue_overall(spark: SparkSession, source_dir: str, channel: str = "all") -> DataFrame:
+    """Total revenue and revenue per customer within a channel scope, as one row."""
     m = load_model(spark, source_dir)
     return metrics.revenue_overall(m.dim, m.orders, channel)
 
 
 def customers_by_channel(spark: SparkSession, source_dir: str, channel: str = "all") -> DataFrame:
+    """Customers per channel within a channel scope, largest first."""
     return metrics.customers_by_channel(load_model(spark, source_dir).dim, channel)
 
 
 def customers_overall(spark: SparkSession, source_dir: str, channel: str = "all") -> DataFrame:
+    """Customers within a channel scope, as one row."""
     return metrics.customers_overall(load_model(spark, source_dir).dim, channel)
 
 
 def activation_by_channel(spark: SparkSession, source_dir: str, channel: str = "all") -> DataFrame:
+    """Share of each channel's customers who ever activated, within a channel scope."""
     m = load_model(spark, source_dir)
     return metrics.activation_by_channel(m.dim, m.events, channel)
 
 
 def activation_overall(spark: SparkSession, source_dir: str, channel: str = "all") -> DataFrame:
+    """Signups, activations and activation rate within a channel scope, as one row."""
     m = load_model(spark, source_dir)
     return metrics.activation_overall(m.dim, m.events, channel)
 
 
 def repeat_by_month(spark: SparkSession, source_dir: str, channel: str = "all") -> DataFrame:
+    """The signup-cohort mart within a channel scope."""
     m = load_model(spark, source_dir)
     return metrics.repeat_by_month(m.dim, m.orders, channel)
 
 
 def repeat_overall(spark: SparkSession, source_dir: str, channel: str = "all") -> DataFrame:
+    """Purchasers, repeat purchasers and repeat rate within a channel scope, as one row."""
     m = load_model(spark, source_dir)
     return metrics.repeat_overall(m.dim, m.orders, channel)
 
 
 def validate_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decoded fields and the first validation failure of every metric request."""
     return requests.validate_requests(read_table(spark, source_dir, "metric_requests"))
 
 
 def request_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incoming requests per metric, grouping, channel and validation outcome."""
     return requests.request_mix(read_table(spark, source_dir, "metric_requests"))
 
 
 def answer_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long-format answers for every valid metric request in the requests table."""
     m = load_model(spark, source_dir)
     return requests.answer_requests(read_table(spark, source_dir, "metric_requests"), m.dim, m.orders, m.events)
 
 
 def request_grid_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 60 vocabulary combinations validated, the 40 legal ones answered."""
     m = load_model(spark, source_dir)
     return requests.request_grid_answers(m.dim, m.orders, m.events)
 
 
 def classify_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each analyst question classified into a request and validated."""
     return intents.classify_questions(read_table(spark, source_dir, "questions"))
 
 
 def intent_classifier_eval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of the question classifier against analyst labels."""
     return intents.intent_classifier_eval(read_table(spark, source_dir, "questions"))
 
 
 def train_intent_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests predicted for unlabelled questions by a model trained on labelled ones."""
     return intents.predict_unlabelled(read_table(spark, source_dir, "questions"))
 
 
@@ -303,10 +360,12 @@ def answer_questions(spark: SparkSession, source_dir: str) -> DataFrame:
 # Incremental processing and state.
 
 def incremental_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders dated after the default watermark (2025-06-30)."""
     return incremental.incremental_filter(load_model(spark, source_dir).orders, "order_date", incremental.DEFAULT_WATERMARK)
 
 
 def late_rows_behind_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that landed after the last successful load but are dated on or before its boundary."""
     m = load_model(spark, source_dir)
     return incremental.late_rows_behind_boundary(
         {"orders": m.orders, "marketing_events": m.events}, read_table(spark, source_dir, "load_runs")
@@ -314,6 +373,7 @@ def late_rows_behind_boundary(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def replayed_increments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What monthly incremental order loads would have loaded, run by run."""
     return incremental.replayed_increments(load_model(spark, source_dir).orders)
 
 
@@ -347,12 +407,14 @@ def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def stream_ingest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest raw orders as a file stream into a staged table; returns the table."""
     target, checkpoint = _stream_paths(spark, "stream-ingest-orders")
     streams.ingest_orders_stream(spark, f"{source_dir}/raw_orders.parquet", target, checkpoint)
     return spark.read.parquet(target)
 
 
 def stream_ingest_marketing_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest raw events as a file stream into a staged table; returns the table."""
     target, checkpoint = _stream_paths(spark, "stream-ingest-events")
     streams.ingest_events_stream(spark, f"{source_dir}/raw_marketing_events.parquet", target, checkpoint)
     return spark.read.parquet(target)
@@ -366,6 +428,7 @@ def _stream_aggregate(spark, source_dir, table, schema, stage, aggregate, purpos
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming completed orders and revenue per day; returns the published result."""
     return _stream_aggregate(
         spark, source_dir, "raw_orders", streams.RAW_ORDERS_SCHEMA, staging.stage_orders,
         streams.daily_revenue_stream, "stream-daily-revenue",
@@ -373,6 +436,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_activations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming activated customers and activation events per day; returns the result."""
     return _stream_aggregate(
         spark, source_dir, "raw_marketing_events", streams.RAW_EVENTS_SCHEMA, staging.stage_marketing_events,
         streams.daily_activations_stream, "stream-daily-activations",
@@ -380,6 +444,7 @@ def stream_daily_activations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_events_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming event rows and distinct customers per type; returns the result."""
     return _stream_aggregate(
         spark, source_dir, "raw_marketing_events", streams.RAW_EVENTS_SCHEMA, staging.stage_marketing_events,
         streams.events_by_type_stream, "stream-events-by-type",
