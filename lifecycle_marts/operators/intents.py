@@ -123,6 +123,7 @@ def classify_questions(questions: DataFrame, classifier: Classifier | None = Non
 
 
 def labelled_questions(questions: DataFrame) -> DataFrame:
+    """Questions carrying all three analyst labels."""
     return questions.where(
         F.col("label_metric").isNotNull() & F.col("label_group_by").isNotNull() & F.col("label_channel").isNotNull()
     )

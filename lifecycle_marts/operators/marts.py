@@ -27,10 +27,12 @@ def _money_total(col: Column) -> Column:
 
 
 def completed_orders_of(staged_orders: DataFrame) -> DataFrame:
+    """Staged order rows whose status is completed."""
     return staged_orders.where(F.col("order_status") == F.lit(COMPLETED))
 
 
 def activations_of(staged_events: DataFrame) -> DataFrame:
+    """Staged event rows whose type is activation."""
     return staged_events.where(F.col("event_type") == F.lit(ACTIVATION))
 
 

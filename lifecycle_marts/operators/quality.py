@@ -212,17 +212,20 @@ def quality_gate(
 
 
 def assert_unique(df: DataFrame, key: str) -> None:
+    """Raise ``QualityCheckError`` if a value of ``key`` occurs on more than one row."""
     if not repeated_keys(df, key).isEmpty():
         raise QualityCheckError(f"Duplicate values found in {key}")
 
 
 def assert_not_null(df: DataFrame, columns: tuple[str, ...]) -> None:
+    """Raise ``QualityCheckError`` listing, in order, every column holding a null."""
     bad = [r["column_name"] for r in check_not_null(df, columns).where("null_rows > 0").orderBy("position").collect()]
     if bad:
         raise QualityCheckError(f"Null values found in {', '.join(bad)}")
 
 
 def assert_non_negative(df: DataFrame, column: str) -> None:
+    """Raise ``QualityCheckError`` if any value of ``column`` is below zero."""
     if not df.where(F.col(column) < 0).isEmpty():
         raise QualityCheckError(f"Negative values found in {column}")
 

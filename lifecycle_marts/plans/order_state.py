@@ -16,6 +16,7 @@ from lifecycle_marts.workspace import table_exists
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """Highest complete version stored under ``table_dir``, or None when nothing is stored."""
     if not table_exists(spark, table_dir):
         return None
     return spark.read.parquet(table_dir).select(F.max("version")).first()[0]

@@ -86,11 +86,13 @@ def ingest_stream(
 
 
 def ingest_orders_stream(spark, source_path, target_path, checkpoint, max_files_per_trigger=None, **kw):
+    """Stream raw order files at ``source_path`` into a staged orders table at ``target_path``."""
     stream = read_raw_stream(spark, source_path, RAW_ORDERS_SCHEMA, max_files_per_trigger)
     return ingest_stream(stream, stage_orders, target_path, checkpoint, **kw)
 
 
 def ingest_events_stream(spark, source_path, target_path, checkpoint, max_files_per_trigger=None, **kw):
+    """Stream raw event files at ``source_path`` into a staged events table at ``target_path``."""
     stream = read_raw_stream(spark, source_path, RAW_EVENTS_SCHEMA, max_files_per_trigger)
     return ingest_stream(stream, stage_marketing_events, target_path, checkpoint, **kw)
 
