@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lifecycle_marts.model import LifecycleModel
-from lifecycle_marts.operators import activity, incremental, intents, marts, metrics, quality, requests, staging
+from lifecycle_marts.operators import activity, incremental, intents, marts, metrics, models, quality, requests, staging
 from lifecycle_marts.plans import batch_build as build_plan
 from lifecycle_marts.plans import incremental_load as load_plan
 from lifecycle_marts.plans import order_state as order_state_plan
@@ -58,6 +58,11 @@ def fct_marketing_event(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_model(spark, source_dir).fct_event
 
 
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status changes between consecutive delivered versions of each order (e.g. completed to refunded)."""
+    return models.order_status_transitions(load_model(spark, source_dir).orders)
+
+
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing required columns per source, found from the schemas without reading data."""
     return schema_check(spark, read_sources(spark, source_dir))

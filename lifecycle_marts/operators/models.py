@@ -3,7 +3,7 @@ the current state of each order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifecycle_marts.functions.measures import flag
@@ -90,6 +90,27 @@ def merge_order_state(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_order_versions(current.unionByName(updates.select(*current.columns)))
 
 
+
+def order_status_transitions(staged_orders: DataFrame) -> DataFrame:
+    """Status changes between consecutive delivered versions of each order.
+
+    Versions are the distinct (order, landing time) rows - exact re-deliveries
+    collapse map-side first, so an order delivered many times costs one row
+    per landing time - ordered by landing time within the order.  One row per
+    (from_status, to_status) pair of consecutive versions: ``transitions``, the
+    number of such pairs, and ``orders``, the distinct orders having one.
+    """
+    versions = staged_orders.groupBy("order_id", "ingested_at").agg(F.max("order_status").alias("status"))
+    w = Window.partitionBy("order_id").orderBy("ingested_at")
+    pairs = versions.select(
+        "order_id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
+        (F.row_number().over(w) > 1).alias("has_previous"),
+    ).where(F.col("has_previous"))
+    per_order = pairs.groupBy("from_status", "to_status", "order_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_order.groupBy("from_status", "to_status").agg(
+        F.sum("n").cast("bigint").alias("transitions"), F.count("order_id").alias("orders")
+    ).orderBy(F.col("transitions").desc(), "from_status", "to_status")
+
 # Reference SQL (DuckDB): the dimension and facts over the staged tables.
 MODEL_TABLES_SQL = STAGED_TABLES_SQL + """,
 dim AS (
@@ -113,3 +134,10 @@ FCT_MARKETING_EVENT_SQL = f"WITH {MODEL_TABLES_SQL} SELECT * FROM fct_e"
 CURRENT_ORDER_STATE_SQL = f"""WITH {STAGED_TABLES_SQL}
 SELECT order_id, customer_id, order_date, order_status, amount, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn FROM stg_orders) WHERE rn = 1"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""WITH {STAGED_TABLES_SQL},
+v AS (SELECT order_id, ingested_at, max(order_status) AS status FROM stg_orders GROUP BY 1, 2),
+p AS (SELECT order_id, lag(status) OVER (PARTITION BY order_id ORDER BY ingested_at) AS from_status,
+             status AS to_status, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at) AS rn FROM v)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
+FROM p WHERE rn > 1 GROUP BY 1, 2"""
