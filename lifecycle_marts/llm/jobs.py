@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecycle_marts.llm import language, quality
+from lifecycle_marts.llm import language, licenses, mixing, quality, sharding
 from lifecycle_marts.sources import read_table
 
 
@@ -39,3 +39,25 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = docs.select("doc_id", quality.quality_score(F.col("text"), model).alias("score"))
     passes = (F.col("score") >= quality.KEEP_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", passes)
+
+
+def shard_documents(spark: SparkSession, source_dir: str, shards: int = 40) -> DataFrame:
+    """Every document's shard and slot; the shards' row counts are at most one apart and match the mix of sources."""
+    placed = sharding.interleaved_shards(read_table(spark, source_dir, "documents"), shards)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a weighted mixture of all sources takes from every document."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "text")
+    mixed = mixing.with_times_taken(docs, mixing.plan_mixture(docs))
+    size = mixing.word_count(F.col("text"))
+    taken = (size * F.col("mixture.times")).alias("taken")
+    return mixed.select("doc_id", size.alias("size"), "mixture.source_size", "mixture.target", taken)
+
+
+def find_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known licences that make up a document or one of its lines."""
+    return licenses.scan_licenses(read_table(spark, source_dir, "documents"))
