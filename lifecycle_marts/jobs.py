@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lifecycle_marts.model import LifecycleModel
 from lifecycle_marts.operators import activity, incremental, intents, marts, metrics, models, quality, requests, staging
+from lifecycle_marts.operators.joins import checked_join
 from lifecycle_marts.plans import batch_build as build_plan
 from lifecycle_marts.plans import incremental_load as load_plan
 from lifecycle_marts.plans import order_state as order_state_plan
@@ -357,7 +358,7 @@ def answer_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     classified = intents.classify_questions(read_table(spark, source_dir, "questions"))
     cells = requests.answer_cells(m.dim, m.orders, m.events)
     # Cells exist only for legal requests, so rejected replies keep one row with no answer.
-    return requests.join_answers(classified, cells, how="left").select(
+    return checked_join(classified, cells, ["metric", "group_by", "channel"], "left").select(
         "question_id", "reply", "metric", "group_by", "channel", "error", "group_value", "measure", "value"
     )
 
