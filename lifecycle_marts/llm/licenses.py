@@ -68,7 +68,7 @@ KNOWN_LICENSES: tuple[tuple[str, str], ...] = (
 )
 
 # A line that only says who holds the rights, and since when.
-_COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
+_COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*(?:copyright\b|\(c\)|©)|^[^\p{L}\p{N}]*all rights reserved[^\p{L}\p{N}]*$"
 # Spellings that mean the same, and what both become.
 _SPELLINGS = (
     (r"\blicenc(?=e|ing)", "licens"),
@@ -79,24 +79,30 @@ _SPELLINGS = (
 )
 
 
-def canonical_text(text: Column) -> Column:
-    """Lower-case words of a text with single spaces between, without copyright lines, each in one spelling."""
-    text = F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, ""))
-    for pattern, replacement in _SPELLINGS:
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+def canonical_lines(text: Column) -> Column:
+    """Each line's lower-case words, in one spelling and with single spaces between; copyright lines are empty."""
 
+    def canonical(line: Column) -> Column:
+        words = line
+        for pattern, replacement in _SPELLINGS:
+            words = F.regexp_replace(words, pattern, replacement)
+        words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
+        return F.when(line.rlike(_COPYRIGHT_LINE), "").otherwise(words)
 
-def canonical_digest(text: Column) -> Column:
-    """SHA-256 of the canonical text, in hex; null for a null text and where no word is left."""
-    return F.sha2(F.nullif(canonical_text(text), F.lit("")).cast("binary"), 256)
+    return F.transform(F.split(F.lower(text), "\n"), canonical)
+
+
+def canonical_digest(lines: Column) -> Column:
+    """SHA-256 in hex of the words of canonical ``lines``; null where there are none."""
+    words = F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    return F.sha2(F.nullif(words, F.lit("")).cast("binary"), 256)
 
 
 def _known_digests(docs: DataFrame, known: tuple[tuple[str, str], ...]) -> DataFrame:
     """license and digest of the known texts; equal digests under two names keep the first name."""
     pairs = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in known))
     table = docs.sparkSession.range(1).select(F.inline(pairs))
-    return table.groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
+    return table.groupBy(canonical_digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("license").alias("license"))
 
 
 def scan_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LICENSES) -> DataFrame:
@@ -111,9 +117,11 @@ def scan_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LI
     names = table.where(F.col("digest").isNotNull())
     by_digest: Mapping[str, str] = {row["digest"]: row["license"] for row in names.collect()}
     lookup = F.create_map(*(F.lit(x) for pair in sorted(by_digest.items()) for x in pair)) if by_digest else None
-    lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
-    found = F.transform(lines, lambda line: F.try_element_at(lookup, canonical_digest(line))) if by_digest else F.array().cast("array<string>")
+    lines = docs.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
+    found = F.array().cast("array<string>")
+    if by_digest:
+        found = F.transform("lines", lambda line: F.try_element_at(lookup, F.sha2(line.cast("binary"), 256)))
     notices = F.array_sort(F.array_distinct(F.array_compact(found)))
-    scanned = docs.select("doc_id", canonical_digest(F.col("text")).alias("digest"), notices.alias("notices"))
+    scanned = lines.select("doc_id", canonical_digest(F.col("lines")).alias("digest"), notices.alias("notices"))
     # As many rows as there are known texts.
     return scanned.join(F.broadcast(names), "digest", "left").select("doc_id", "digest", "license", "notices")
