@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecycle_marts.llm import language, licenses, mixing, quality, sharding
+from lifecycle_marts.llm import exact_dedup, language, licenses, mixing, quality, sharding, warc
 from lifecycle_marts.sources import read_table
+from lifecycle_marts.workspace import new_work_dir
 
 
 def held_out(doc_id: Column) -> Column:
@@ -61,3 +62,19 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Known licences that make up a document or one of its lines."""
     return licenses.scan_licenses(read_table(spark, source_dir, "documents"))
+
+
+def find_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the one that stays of all that have its text."""
+    docs = read_table(spark, source_dir, "documents")
+    digests = docs.select("doc_id", exact_dedup.text_sha256(F.col("text")).alias("text_sha256"))
+    found = digests.join(exact_dedup.distinct_texts(docs), "text_sha256")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+
+
+def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to a web archive in the work folder and read its records back."""
+    folder = new_work_dir(spark, "web-archive")
+    warc.write_archive(read_table(spark, source_dir, "pages"), folder)
+    return warc.archived_pages(spark, folder)
