@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecycle_marts.llm import exact_dedup, language, licenses, mixing, quality, sharding, warc
+from lifecycle_marts.llm import exact_dedup, language, licenses, mixing, quality, sharding, simhash, warc
 from lifecycle_marts.sources import read_table
 from lifecycle_marts.workspace import new_work_dir
 
@@ -78,3 +78,9 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "web-archive")
     warc.write_archive(read_table(spark, source_dir, "pages"), folder)
     return warc.archived_pages(spark, folder)
+
+
+def link_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies that it is in."""
+    found = simhash.near_duplicates(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
