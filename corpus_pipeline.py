@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecycle_marts.llm import jobs, quality
+from lifecycle_marts.llm import exact_dedup, jobs, mixing, quality, simhash, subword
 from lifecycle_marts.sources import read_table
 from lifecycle_marts.workspace import new_work_dir
 
@@ -22,8 +22,33 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     return docs.where(score >= quality.KEEP_SCORE)
 
 
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """One document for each different text."""
+    return exact_dedup.without_copies(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """One document for each group with similar fingerprints."""
+    return simhash.without_near_duplicates(docs)
+
+
+def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents repeated or left out until every source has its share of the words."""
+    return mixing.mixed_documents(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The documents' pieces in place of their text."""
+    pieces = subword.encoded(F.col("text"), jobs.piece_vocabulary())
+    return docs.select("doc_id", "lang", "source", pieces.alias("token_ids"))
+
+
 STAGES = [
     ("quality classifier", keep_good_text),
+    ("exact dedup", drop_exact_copies),
+    ("SimHash near-dedup", drop_near_copies),
+    ("mixing sources to target weights", mix_by_source),
+    ("SentencePiece encoding", encode),
 ]
 
 

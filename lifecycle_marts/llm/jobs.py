@@ -6,10 +6,12 @@ unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecycle_marts.llm import exact_dedup, language, licenses, mixing, quality, sharding, simhash, warc
+from lifecycle_marts.llm import bitsliced_search, exact_dedup, language, licenses, mixing, quality, sharding, simhash, subword, warc
 from lifecycle_marts.sources import read_table
 from lifecycle_marts.workspace import new_work_dir
 
@@ -84,3 +86,22 @@ def link_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies that it is in."""
     found = simhash.near_duplicates(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others: up to five rows for each query."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return bitsliced_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def piece_vocabulary(folder: str | None = None) -> subword.PieceVocabulary:
+    """The vocabulary ``piece_bpe_32k.model`` in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return subword.PieceVocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pieces of every document under merge-dropout, and whether they decode to its text."""
+    docs, vocabulary = read_table(spark, source_dir, "documents"), piece_vocabulary()
+    pieces = docs.select("doc_id", "text", subword.encoded(F.col("text"), vocabulary).alias("token_ids"))
+    restored = subword.decoded(F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))
+    return pieces.select("doc_id", "token_ids", F.size("token_ids").alias("tokens"), restored.alias("restored"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifecycle_marts.llm.components import component_roots
+from lifecycle_marts.operators.joins import checked_join
 from lifecycle_marts.workspace import checkpoint_root
 
 SHINGLE_WORDS = 3
@@ -217,3 +218,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int
     roots = component_roots(met.mapInArrow(_held_together(distance), "a long, b long"))
     parts = different.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
     return prints.join(parts, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """``docs`` with the smallest doc_id of each component only.
+
+    Rows with a null doc_id stay, and so do all rows of a doc_id of which any row stays.
+    """
+    found = near_duplicates(docs, shingle, distance).where("doc_id IS NOT NULL")
+    gone = found.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")).where("NOT stays")
+    return checked_join(docs, gone.select("doc_id"), "doc_id", "left_anti")
