@@ -203,20 +203,21 @@ class Encoder:
         self.segmenter, self.seed, self.dropout = Segmenter(vocabulary), seed, dropout
         self.variants = VARIANTS if dropout else 1
 
-    def _pieces(self, words: list[bytes], variants: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of all words, one after the other, and how many each has."""
-        seeds = [(self.seed * self.variants + x) & _64_BITS for x in range(self.variants)]
-        keys = np.fromiter((xxhash.xxh64_intdigest(x, seeds[v]) for x, v in zip(words, variants, strict=True)), np.uint64, len(words))
-        marked = [x.decode().replace(_SPACE_MARK, _OWN_MARK).replace(" ", _SPACE_MARK) for x in words]
+    def _pieces(self, names: list[bytes], name: np.ndarray, variant: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of the words ``names[name]`` in their variants, one word after the other, and how many each has."""
+        hashes = np.fromiter((xxhash.xxh64_intdigest(x, self.seed & _64_BITS) for x in names), np.uint64, len(names))
+        keys = hashes[name] + variant.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        texts = [x.decode().replace(_SPACE_MARK, _OWN_MARK).replace(" ", _SPACE_MARK) for x in names]
+        marked = list(map(texts.__getitem__, name.tolist()))
         long = [n for n, x in enumerate(marked) if len(x) >= _LONG_WORD]
         if not long:
             return self.segmenter.segment(marked, keys, self.dropout)
-        short = np.setdiff1d(np.arange(len(words)), long)
+        short = np.setdiff1d(np.arange(len(marked)), long)
         pool, counts = self.segmenter.segment([marked[n] for n in short], keys[short], self.dropout)
         parts = [pool, *(np.array(segment_long(marked[n], int(keys[n]), self.segmenter.vocabulary, self.dropout), np.int32) for n in long)]
         owner = np.repeat(np.append(short, long), np.append(counts, [len(x) for x in parts[1:]]))
         order = np.argsort(owner, kind="stable")
-        return np.concatenate(parts)[order], np.bincount(owner, minlength=len(words))
+        return np.concatenate(parts)[order], np.bincount(owner, minlength=len(marked))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of piece numbers; a null or empty text has none."""
@@ -234,8 +235,7 @@ class Encoder:
             words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
             turn = np.arange(first, first + len(edges) - 1) % self.variants
             ways, at = np.unique(words.indices.to_numpy() * np.int64(self.variants) + turn, return_inverse=True)
-            names = words.dictionary.to_pylist()
-            pool, lengths = self._pieces([names[x] for x in (ways // self.variants).tolist()], (ways % self.variants).tolist())
+            pool, lengths = self._pieces(words.dictionary.to_pylist(), ways // self.variants, ways % self.variants)
             begin, count = np.cumsum(lengths) - lengths, lengths[at]
             ends = np.cumsum(count)
             parts.append(pool[np.repeat(begin[at] - ends + count, count) + np.arange(ends[-1])])
@@ -244,6 +244,23 @@ class Encoder:
         return pa.ListArray.from_arrays(total[np.searchsorted(starts, offsets)].astype(np.int32), np.concatenate(parts))
 
 
+def decoded_texts(lists: pa.Array, surfaces: tuple[bytes, ...]) -> pa.Array:
+    """Texts of lists of piece numbers, without the space that encoding puts before a text.
+
+    Bytes that are no UTF-8, which encoding never gives, become replacement characters.
+    """
+    data = pa.array(surfaces, pa.large_binary()).take(lists.flatten())
+    ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+    _, offsets, content = data.buffers()
+    edges = np.frombuffer(offsets, np.int64)[ends] if len(data) else ends
+    texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(edges.copy()), content or pa.py_buffer(b"")])
+    try:
+        texts = texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        texts = pa.array([x.as_py().decode("utf-8", "replace") for x in texts], pa.large_string())
+    return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts).cast(pa.string())
+
+
 def encoded(text: Column, vocabulary: PieceVocabulary, seed: int = 0, dropout: float = DROPOUT) -> Column:
     """Piece numbers of each whole text; empty for a null or empty text."""
     encoders: list[Encoder] = []
@@ -263,8 +280,6 @@ def decoded(ids: Column, vocabulary: PieceVocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        # The first space is the one that encoding puts before a text.
-        texts = (b"".join(map(surfaces.__getitem__, row.values.to_pylist())) if row.is_valid else b"" for row in lists)
-        return pa.array([text.removeprefix(b" ").decode("utf-8", "replace") for text in texts], pa.string())
+        return decoded_texts(lists, surfaces)
 
     return decode(ids)
