@@ -30,7 +30,9 @@ VARIANTS = 4
 """Ways to cut a word that take turns within a text."""
 
 _SPACE_MARK = "▁"
-_WORDS_AT_ONCE = 1 << 19
+_WORDS_AT_ONCE = 1 << 22
+_CUT_AT_ONCE = 1 << 17
+_COPIED_AT_ONCE = 1 << 19
 _LONG_WORD = 200
 """Characters from which on a word has an agenda of its own, whose time hardly grows with length."""
 
@@ -203,12 +205,20 @@ class Encoder:
         self.segmenter, self.seed, self.dropout = Segmenter(vocabulary), seed, dropout
         self.variants = VARIANTS if dropout else 1
 
-    def _pieces(self, names: list[bytes], name: np.ndarray, variant: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of the words ``names[name]`` in their variants, one word after the other, and how many each has."""
+    def _all_pieces(self, names: list[bytes], ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of words, one after the other, and how many each has; ``ways`` has each word's place in ``names`` and its variant."""
         hashes = np.fromiter((xxhash.xxh64_intdigest(x, self.seed & _64_BITS) for x in names), np.uint64, len(names))
-        keys = hashes[name] + variant.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
         texts = [x.decode().replace(_SPACE_MARK, _OWN_MARK).replace(" ", _SPACE_MARK) for x in names]
-        marked = list(map(texts.__getitem__, name.tolist()))
+        name, variant = np.divmod(ways, self.variants)
+        keys = hashes[name] + variant.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        cut = [
+            self._pieces(list(map(texts.__getitem__, name[part : part + _CUT_AT_ONCE].tolist())), keys[part : part + _CUT_AT_ONCE])
+            for part in range(0, len(ways), _CUT_AT_ONCE)
+        ]
+        pools, lengths = zip(*cut, strict=True)
+        return np.concatenate(pools), np.concatenate(lengths)
+
+    def _pieces(self, marked: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         long = [n for n, x in enumerate(marked) if len(x) >= _LONG_WORD]
         if not long:
             return self.segmenter.segment(marked, keys, self.dropout)
@@ -234,11 +244,16 @@ class Encoder:
             edges = starts[first : first + _WORDS_AT_ONCE + 1]
             words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
             turn = np.arange(first, first + len(edges) - 1) % self.variants
-            ways, at = np.unique(words.indices.to_numpy() * np.int64(self.variants) + turn, return_inverse=True)
-            pool, lengths = self._pieces(words.dictionary.to_pylist(), ways // self.variants, ways % self.variants)
+            way = words.indices.to_numpy() * np.int64(self.variants) + turn
+            used = np.zeros(len(words.dictionary) * self.variants, bool)
+            used[way] = True
+            pool, lengths = self._all_pieces(words.dictionary.to_pylist(), np.flatnonzero(used))
+            at = (np.cumsum(used) - 1)[way]
             begin, count = np.cumsum(lengths) - lengths, lengths[at]
-            ends = np.cumsum(count)
-            parts.append(pool[np.repeat(begin[at] - ends + count, count) + np.arange(ends[-1])])
+            for part in range(0, len(at), _COPIED_AT_ONCE):
+                own, width = at[part : part + _COPIED_AT_ONCE], count[part : part + _COPIED_AT_ONCE]
+                ends = np.cumsum(width)
+                parts.append(pool[np.repeat(begin[own] - ends + width, width) + np.arange(ends[-1])])
             counts.append(count)
         total = np.cumsum(np.concatenate(counts))
         return pa.ListArray.from_arrays(total[np.searchsorted(starts, offsets)].astype(np.int32), np.concatenate(parts))
