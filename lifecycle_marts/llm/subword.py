@@ -30,9 +30,12 @@ VARIANTS = 4
 """Ways to cut a word that take turns within a text."""
 
 _SPACE_MARK = "▁"
-_WORDS_AT_ONCE = 1 << 22
-_CUT_AT_ONCE = 1 << 17
-_COPIED_AT_ONCE = 1 << 19
+_TEXT_AT_ONCE = 1 << 22
+"""Bytes of texts that are encoded together; a longer text is taken alone, a part of its words at a time."""
+
+_WORDS_AT_ONCE = 1 << 20
+_CUT_AT_ONCE = 1 << 16
+_COPIED_AT_ONCE = 1 << 18
 _LONG_WORD = 200
 """Characters from which on a word has an agenda of its own, whose time hardly grows with length."""
 
@@ -231,6 +234,15 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of piece numbers; a null or empty text has none."""
+        _, offsets = text_bytes(texts)
+        first, done = 0, [pa.array([], pa.list_(pa.int32()))]
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _TEXT_AT_ONCE, "right")) - 1)
+            done.append(self._encode_together(texts.slice(first, last - first)))
+            first = last
+        return pa.concat_arrays(done)
+
+    def _encode_together(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.large_string()).fill_null("")
         led = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))
         data, offsets = text_bytes(pc.if_else(pc.equal(texts, ""), texts, led))
