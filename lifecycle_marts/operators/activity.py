@@ -20,16 +20,20 @@ from lifecycle_marts.workspace import checkpoint_root
 DEFAULT_WINDOW_DAYS = 30
 
 
-def completed_activity(staged_orders: DataFrame) -> DataFrame:
-    """Distinct ``(customer_id, date)`` of completed orders with a customer and a date."""
+def dated_completed_orders(staged_orders: DataFrame) -> DataFrame:
+    """``(customer_id, date)`` of every completed order with a customer and a date."""
     return (
         completed_orders_of(staged_orders)
         .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
         .select("customer_id", F.col("order_date").alias("date"))
-        .distinct()
     )
 
 
+def completed_activity(staged_orders: DataFrame) -> DataFrame:
+    """Distinct ``(customer_id, date)`` of completed orders with a customer and a date."""
+    return dated_completed_orders(staged_orders).distinct()
+
+
 def _coverage_deltas(activity: DataFrame, n: int, keys: list[str]) -> DataFrame:
     """Per (keys..., day): coverage spans starting (``starts``) and the net change (``delta``).
 
@@ -101,12 +105,17 @@ def rolling_active_by_channel(dim: DataFrame, staged_orders: DataFrame, n: int =
 SKETCH_LG_K = 14
 
 
+def _customer_sketch(lg_k: int) -> Column:
+    """Sketch of the customer ids; sketches skip empty text, so each id gets a prefix."""
+    return F.hll_sketch_agg(F.concat(F.lit("="), "customer_id"), lg_k)
+
+
 def approx_daily_active_customers(staged_events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct customers with any event per day, from mergeable HLL sketches."""
     return (
         staged_events.where(F.col("event_date").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("event_date")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("active_customers"))
+        .agg(F.hll_sketch_estimate(_customer_sketch(lg_k)).alias("active_customers"))
         .select("event_date", F.col("active_customers").cast("bigint"))
         .orderBy("event_date")
     )
@@ -118,16 +127,17 @@ def approx_rolling_active_customers(
     """Approximate rolling ``n``-day active customers: one sketch per day, unions of ``n`` sketches.
 
     Each day's sketch is fanned out to the ``n`` days whose window contains it,
-    then merged per target day; the data shuffled is ``n`` sketches per day,
-    independent of the number of orders.
+    then merged per target day.  Orders are reduced to sketches where they are
+    read; the daily sketches are stored once and also give the range of dates.
     """
-    activity = completed_activity(staged_orders)
-    daily = activity.groupBy("date").agg(F.hll_sketch_agg("customer_id", lg_k).alias("sketch"))
+    checkpoint_root(staged_orders.sparkSession)
+    orders = dated_completed_orders(staged_orders)
+    daily = orders.groupBy("date").agg(_customer_sketch(lg_k).alias("sketch")).checkpoint()
     fanned = daily.select(
         F.explode(F.sequence(F.col("date"), F.date_add("date", n - 1))).alias("date"), "sketch"
     )
     merged = fanned.groupBy("date").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
-    bounds = activity.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).where(F.col("lo").isNotNull())
+    bounds = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).where(F.col("lo").isNotNull())
     days = bounds.select(day_spine(F.col("lo"), F.col("hi")))
     return (
         days.join(merged, "date", "left")

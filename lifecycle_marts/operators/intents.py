@@ -94,17 +94,22 @@ def _classify_batches(classifier: Classifier) -> Callable[[Iterator[pd.DataFrame
     return run
 
 
-def classify_questions(questions: DataFrame, classifier: Classifier | None = None) -> DataFrame:
+def classify_questions(
+    questions: DataFrame, classifier: Classifier | None = None, partitions: int | None = None
+) -> DataFrame:
     """One row per question: the classifier's reply and its validation.
 
     Null or blank questions are not sent (error ``empty_question``).  Distinct
     texts are classified in Arrow batches by ``mapInPandas``; the replies are
     stored, then joined back to every question, broadcast when their count
     allows, so a text asked very often is never gathered in one task.
+    ``partitions`` is the number of tasks that classify, by default one for each core.
     """
     classifier = classifier or KeywordIntentClassifier()
     asked = questions.withColumn("is_empty", F.coalesce(tidy(F.col("question")) == F.lit(""), F.lit(True)))
     texts = asked.where(~F.col("is_empty")).select("question").distinct()
+    # An explicit number of partitions is not reduced by adaptive execution.
+    texts = texts.repartition(partitions or questions.sparkSession.sparkContext.defaultParallelism, "question")
     replies = texts.mapInPandas(_classify_batches(classifier), "question string, reply string")
     # The replies are stored once (a classifier may be slow, costly or not
     # deterministic) and broadcast back when few enough.

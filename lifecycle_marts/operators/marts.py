@@ -639,31 +639,8 @@ bounds AS (SELECT min(d) AS lo, max(d) AS hi FROM (
 cal AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
         FROM bounds WHERE lo IS NOT NULL)"""
 
-_DAILY = """
-new_c AS (SELECT signup_date AS date, count(*) AS n FROM dim WHERE signup_date IS NOT NULL GROUP BY 1),
-act_c AS (SELECT event_date AS date, count(DISTINCT customer_id) AS n FROM stg_events
-          WHERE event_type = 'activation' AND event_date IS NOT NULL GROUP BY 1),
-rev_c AS (SELECT order_date AS date, count(DISTINCT order_id) AS n, sum(amount) AS s FROM stg_orders
-          WHERE order_status = 'completed' AND order_date IS NOT NULL GROUP BY 1)"""
-
 ACTIVITY_CALENDAR_SQL = f"{_W}, {_CALENDAR} SELECT date FROM cal"
 
-DAILY_GROWTH_SQL = f"""{_W}, {_CALENDAR}, {_DAILY}
-SELECT c.date, coalesce(n.n, 0) AS new_customers, coalesce(a.n, 0) AS activated_customers,
-       coalesce(r.n, 0) AS completed_orders, coalesce(r.s, 0) AS gross_revenue,
-       CAST(coalesce(a.n, 0) AS DOUBLE) / NULLIF(coalesce(n.n, 0), 0) AS activation_rate,
-       CAST(coalesce(r.s, 0) AS DOUBLE) / NULLIF(coalesce(r.n, 0), 0) AS average_order_value
-FROM cal c LEFT JOIN new_c n USING (date) LEFT JOIN act_c a USING (date) LEFT JOIN rev_c r USING (date)"""
-
-DAILY_GROWTH_OBSERVED_SQL = f"""{_W}, {_DAILY},
-dates AS (SELECT signup_date AS date FROM dim UNION SELECT order_date FROM stg_orders UNION SELECT event_date FROM stg_events)
-SELECT d.date, coalesce(n.n, 0) AS new_customers, coalesce(a.n, 0) AS activated_customers,
-       coalesce(r.n, 0) AS completed_orders, coalesce(r.s, 0) AS gross_revenue,
-       CAST(NULLIF(coalesce(a.n, 0), 0) AS DOUBLE) / NULLIF(coalesce(n.n, 0), 0) AS activation_rate,
-       CAST(r.s AS DOUBLE) / NULLIF(r.n, 0) AS average_order_value
-FROM dates d LEFT JOIN new_c n ON d.date = n.date LEFT JOIN act_c a ON d.date = a.date
-LEFT JOIN rev_c r ON d.date = r.date"""
-
 CHANNEL_PERFORMANCE_SQL = f"""{_W},
 cust AS (SELECT acquisition_channel, count(*) AS customers FROM dim WHERE acquisition_channel IS NOT NULL GROUP BY 1),
 sales AS (SELECT d.acquisition_channel, count(DISTINCT o.order_id) AS completed_orders, sum(o.amount) AS revenue,

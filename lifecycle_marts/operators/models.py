@@ -98,14 +98,15 @@ def order_status_transitions(staged_orders: DataFrame) -> DataFrame:
     collapse map-side first, so an order delivered many times costs one row
     per landing time - ordered by landing time within the order.  One row per
     (from_status, to_status) pair of consecutive versions: ``transitions``, the
-    number of such pairs, and ``orders``, the distinct orders having one.
+    number of such pairs, and ``orders``, the distinct orders having one.  A
+    re-delivery with the same status is no change.
     """
     versions = staged_orders.groupBy("order_id", "ingested_at").agg(F.max("order_status").alias("status"))
     w = Window.partitionBy("order_id").orderBy("ingested_at")
     pairs = versions.select(
         "order_id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
         (F.row_number().over(w) > 1).alias("has_previous"),
-    ).where(F.col("has_previous"))
+    ).where(F.col("has_previous") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     per_order = pairs.groupBy("from_status", "to_status", "order_id").agg(F.count(F.lit(1)).alias("n"))
     return per_order.groupBy("from_status", "to_status").agg(
         F.sum("n").cast("bigint").alias("transitions"), F.count("order_id").alias("orders")
@@ -140,4 +141,4 @@ v AS (SELECT order_id, ingested_at, max(order_status) AS status FROM stg_orders
 p AS (SELECT order_id, lag(status) OVER (PARTITION BY order_id ORDER BY ingested_at) AS from_status,
              status AS to_status, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at) AS rn FROM v)
 SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
-FROM p WHERE rn > 1 GROUP BY 1, 2"""
+FROM p WHERE rn > 1 AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2"""

@@ -51,7 +51,7 @@ def csv_round_trip(spark: SparkSession, raw: SourceSet, folder: str) -> DataFram
     ):
         path = f"{folder}/{name}"
         write_table(df, path, "csv")
-        back = restore_types(read_csv_source(spark, path), df)
+        back = restore_types(read_csv_source(spark, path, multi_line=True), df)
         results.append(multiset_difference(df, back).select(F.lit(name).alias("table_name"), "*"))
     out = results[0].unionByName(results[1]).unionByName(results[2])
     return out.withColumn("identical", (F.col("rows_lost") == 0) & (F.col("rows_added") == 0))

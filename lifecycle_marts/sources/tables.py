@@ -49,18 +49,21 @@ def read_sources(spark: SparkSession, directory: str, fmt: str = "parquet") -> S
     return SourceSet(**{ds: read_table(spark, directory, RAW_TABLES[ds], fmt) for ds in RAW_TABLES})
 
 
-def read_csv_source(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ()) -> DataFrame:
+def read_csv_source(
+    spark: SparkSession, path: str, null_tokens: tuple[str, ...] = (), multi_line: bool = False
+) -> DataFrame:
     """Headed CSV with every column read as text.
 
     Columns are bound by header name, never by position.  Only empty unquoted
     fields are null unless ``null_tokens`` names more (``NA`` is a real country
-    code); white space around values is kept for staging to handle.
+    code); white space around values is kept for staging to handle.  ``multi_line``
+    allows line breaks inside quoted values, but then one task reads a whole file.
     """
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         # An unquoted empty field is null and a quoted one ("") the empty string;
         # a NUL character is the only text treated as a null marker.
         .option("nullValue", "\u0000")

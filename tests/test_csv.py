@@ -13,7 +13,7 @@ def test_values_survive_a_csv_copy(spark, scratch):
     rows = [("a", " x ", None), ("b", "", "\ty\n"), ("c", 'q"uote, comma', "  "), ("d", None, "")]
     df = spark.createDataFrame(rows, "k string, v string, w string")
     write_table(df, f"{scratch}/t", "csv")
-    assert sorted(map(tuple, read_csv_source(spark, f"{scratch}/t").collect()), key=str) == sorted(rows, key=str)
+    assert sorted(map(tuple, read_csv_source(spark, f"{scratch}/t", multi_line=True).collect()), key=str) == sorted(rows, key=str)
 
 
 def test_raw_tables_round_trip_exactly(spark):
