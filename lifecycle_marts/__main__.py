@@ -1,20 +1,27 @@
-"""Run one report or job from the command line and write its result.
+"""Run one report or job from the command line.
 
     python -m lifecycle_marts daily_growth /data/landing /marts/daily_growth
-    spark-submit --py-files lifecycle_marts.zip lifecycle_marts/__main__.py channel_performance /data/landing -
+    python -m lifecycle_marts batch_build /data/landing /warehouse --format csv
 
-The result is written as Parquet to the output path (overwritten), or shown
-when the output is ``-``.
+A report is written to the output path (overwritten), or shown when the output
+is ``-``.  A job that keeps tables (``batch_build``, ``incremental_load``,
+``current_order_state``, the streams) keeps them under the output path, resumes
+from what it finds there, and shows its result.  A build whose quality gate
+fails writes nothing and exits with status 1.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
 from lifecycle_marts import jobs
+from lifecycle_marts.plans.batch_build import run_batch_build
+from lifecycle_marts.sources import read_sources
+from lifecycle_marts.sources.sinks import write_table
 
 
 def available() -> list[str]:
@@ -28,18 +35,32 @@ def available() -> list[str]:
     )
 
 
+def build(spark: SparkSession, source_dir: str, output: str, fmt: str) -> int:
+    """Run the batch build, report its checks and the rows written; 1 if a check failed."""
+    report = run_batch_build(spark, read_sources(spark, source_dir), output, fmt)
+    report.gate.show(truncate=False)
+    for table, rows in report.written.items():
+        print(f"{table}: {rows} rows")
+    return 0 if report.passed else 1
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lifecycle_marts", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=available())
-    parser.add_argument("source_dir", help="folder holding the raw tables as <name>.parquet")
-    parser.add_argument("output", help="output folder for the result, or - to show it")
+    parser.add_argument("source_dir", help="folder holding the raw tables as <name>.parquet or <name>.csv")
+    parser.add_argument("output", help="folder for the result or the kept tables, or - to only show the result")
+    parser.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of written reports and built tables")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"lifecycle_marts {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    job = getattr(jobs, args.job)
     if args.output == "-":
-        result.show(50, truncate=False)
+        job(spark, args.source_dir).show(50, truncate=False)
+    elif args.job == "batch_build":
+        return build(spark, args.source_dir, args.output, args.format)
+    elif "target" in inspect.signature(job).parameters:
+        job(spark, args.source_dir, target=args.output).show(50, truncate=False)
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        write_table(job(spark, args.source_dir), args.output, args.format)
     return 0
 
 

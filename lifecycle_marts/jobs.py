@@ -1,10 +1,11 @@
 """Runnable entry points: one function per report or job, taking ``(spark, source_dir)``.
 
-``source_dir`` holds the raw tables as ``<name>.parquet``: ``raw_customers``,
-``raw_orders``, ``raw_marketing_events``, ``questions``, ``metric_requests`` and
-``load_runs``.  Each function reads whole tables lazily and returns a
-DataFrame; jobs that must write (build, loads, streams, merges) write under a
-fresh folder of the session's checkpoint directory and return what they wrote.
+``source_dir`` holds the raw tables as ``<name>.parquet`` or ``<name>.csv``:
+``raw_customers``, ``raw_orders``, ``raw_marketing_events``, ``questions``,
+``metric_requests`` and ``load_runs``.  Each function reads whole tables lazily
+and returns a DataFrame.  Jobs that keep tables (build, loads, streams, merges)
+take the folder as ``target`` and resume from what it holds; without one they
+use a fresh folder of the session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from lifecycle_marts.plans import incremental_load as load_plan
 from lifecycle_marts.plans import order_state as order_state_plan
 from lifecycle_marts.sources.tables import read_sources, read_table, source_schema_check as schema_check
 from lifecycle_marts.streaming import jobs as streams
-from lifecycle_marts.workspace import new_work_dir
+from lifecycle_marts.workspace import new_work_dir, read_latest
 
 
 def load_model(spark: SparkSession, source_dir: str) -> LifecycleModel:
@@ -383,81 +384,81 @@ def replayed_increments(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.replayed_increments(load_model(spark, source_dir).orders)
 
 
-def current_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge all staged orders into a fresh current-state table and return it."""
-    table_dir = new_work_dir(spark, "order-state")
+def current_order_state(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all staged orders into the current-state table at ``target`` and return it."""
+    table_dir = target or new_work_dir(spark, "order-state")
     order_state_plan.upsert_orders(spark, table_dir, load_model(spark, source_dir).orders)
     return order_state_plan.read_order_state(spark, table_dir)
 
 
-def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load each dataset past its last successful boundary in the given run log."""
+def incremental_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load each dataset past its last successful boundary, in the given run log or in the one at ``target``."""
     m = load_model(spark, source_dir)
-    target = new_work_dir(spark, "incremental-load")
     staged = {"customers": m.customers, "orders": m.orders, "marketing_events": m.events}
-    return load_plan.run_incremental_load(spark, staged, target, read_table(spark, source_dir, "load_runs"))
+    return load_plan.run_incremental_load(
+        spark, staged, target or new_work_dir(spark, "incremental-load"), read_table(spark, source_dir, "load_runs")
+    )
 
 
-def batch_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the gated batch build into a fresh folder; returns the gate's rows."""
-    out = new_work_dir(spark, "batch-build-output")
-    report = build_plan.run_batch_build(spark, read_sources(spark, source_dir), out)
-    return report.gate
+def batch_build(spark: SparkSession, source_dir: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write the six tables under ``target`` if every check passes; returns the gate's rows."""
+    out = target or new_work_dir(spark, "batch-build")
+    return build_plan.run_batch_build(spark, read_sources(spark, source_dir), out, fmt).gate
 
 
-# Streams.
+# Streams.  Each keeps its table and its progress under ``target``, so that the
+# next call with the same target goes on where the last one stopped.
 
-def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    base = new_work_dir(spark, purpose)
+def _stream_paths(spark: SparkSession, purpose: str, target: str | None) -> tuple[str, str]:
+    base = target or new_work_dir(spark, purpose)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_ingest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_ingest_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Ingest raw orders as a file stream into a staged table; returns the table."""
-    target, checkpoint = _stream_paths(spark, "stream-ingest-orders")
-    streams.ingest_orders_stream(spark, f"{source_dir}/raw_orders.parquet", target, checkpoint)
-    return spark.read.parquet(target)
+    table, checkpoint = _stream_paths(spark, "stream-ingest-orders", target)
+    streams.ingest_orders_stream(spark, f"{source_dir}/raw_orders.parquet", table, checkpoint)
+    return spark.read.parquet(table)
 
 
-def stream_ingest_marketing_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_ingest_marketing_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Ingest raw events as a file stream into a staged table; returns the table."""
-    target, checkpoint = _stream_paths(spark, "stream-ingest-events")
-    streams.ingest_events_stream(spark, f"{source_dir}/raw_marketing_events.parquet", target, checkpoint)
-    return spark.read.parquet(target)
+    table, checkpoint = _stream_paths(spark, "stream-ingest-events", target)
+    streams.ingest_events_stream(spark, f"{source_dir}/raw_marketing_events.parquet", table, checkpoint)
+    return spark.read.parquet(table)
 
 
-def _stream_aggregate(spark, source_dir, table, schema, stage, aggregate, purpose) -> DataFrame:
-    result, checkpoint = _stream_paths(spark, purpose)
+def _stream_aggregate(spark, source_dir, target, table, schema, stage, aggregate, purpose) -> DataFrame:
+    result, checkpoint = _stream_paths(spark, purpose, target)
     stream = streams.read_raw_stream(spark, f"{source_dir}/{table}.parquet", schema)
     streams.publish_aggregate(aggregate(stage(stream)), result, checkpoint)
-    return spark.read.parquet(result)
+    return read_latest(spark, result)
 
 
-def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Streaming completed orders and revenue per day; returns the published result."""
     return _stream_aggregate(
-        spark, source_dir, "raw_orders", streams.RAW_ORDERS_SCHEMA, staging.stage_orders,
+        spark, source_dir, target, "raw_orders", streams.RAW_ORDERS_SCHEMA, staging.stage_orders,
         streams.daily_revenue_stream, "stream-daily-revenue",
     )
 
 
-def stream_daily_activations(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_activations(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Streaming activated customers and activation events per day; returns the result."""
     return _stream_aggregate(
-        spark, source_dir, "raw_marketing_events", streams.RAW_EVENTS_SCHEMA, staging.stage_marketing_events,
+        spark, source_dir, target, "raw_marketing_events", streams.RAW_EVENTS_SCHEMA, staging.stage_marketing_events,
         streams.daily_activations_stream, "stream-daily-activations",
     )
 
 
-def stream_events_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_events_by_type(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Streaming event rows and distinct customers per type; returns the result."""
     return _stream_aggregate(
-        spark, source_dir, "raw_marketing_events", streams.RAW_EVENTS_SCHEMA, staging.stage_marketing_events,
+        spark, source_dir, target, "raw_marketing_events", streams.RAW_EVENTS_SCHEMA, staging.stage_marketing_events,
         streams.events_by_type_stream, "stream-events-by-type",
     )
 
 
-
 # Exchange formats.
 
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from lifecycle_marts.functions.measures import month_index, ratio
 from lifecycle_marts.functions.vocabulary import ACTIVATION, COMPLETED, MONEY_SUM, SIGNUP
 from lifecycle_marts.operators.models import MODEL_TABLES_SQL
 
+
 def zero_money() -> Column:
     """Zero as a money total."""
     return F.lit(0).cast(MONEY_SUM)
@@ -57,30 +58,63 @@ def activity_calendar(dim: DataFrame, staged_orders: DataFrame, staged_events: D
     return bounds.select(day_spine(F.col("lo"), F.col("hi")))
 
 
-def _daily_measures(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFrame):
-    new = (
-        dim.where(F.col("signup_date").isNotNull())
-        .groupBy(F.col("signup_date").alias("date"))
-        .agg(F.count(F.lit(1)).alias("new_customers"))
-    )
-    activated = (
-        activations_of(staged_events)
-        .where(F.col("event_date").isNotNull() & F.col("customer_id").isNotNull())
-        .select(F.col("event_date").alias("date"), "customer_id")
+def activity_by_period(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFrame, period) -> DataFrame:
+    """New and activated customers, completed orders and revenue for each ``period`` in which any row is dated.
+
+    ``period`` turns a date column into the start of its period.  Each table is
+    read once: orders that are not completed and events that are no activations
+    still show that a period saw activity, but carry no id, so they are combined
+    to one row per period before the shuffle.  Rows without a date share a null
+    period with zero counts.
+    """
+    customers = dim.groupBy(period(F.col("signup_date")).alias("period")).agg(F.count(F.lit(1)).alias("new_customers"))
+    activation = F.col("event_type") == F.lit(ACTIVATION)
+    events = (
+        staged_events.select(
+            period(F.col("event_date")).alias("period"), F.when(activation, F.col("customer_id")).alias("id")
+        )
         .distinct()
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).alias("activated_customers"))
+        .groupBy("period")
+        .agg(F.count("id").alias("activated_customers"))
     )
-    per_order = (
-        completed_orders_of(staged_orders)
-        .where(F.col("order_date").isNotNull())
-        .groupBy(F.col("order_date").alias("date"), "order_id")
-        .agg(F.sum("amount").alias("amount"))
+    completed = F.col("order_status") == F.lit(COMPLETED)
+    orders = (
+        staged_orders.groupBy(
+            period(F.col("order_date")).alias("period"), F.when(completed, F.col("order_id")).alias("id")
+        )
+        .agg(F.sum(F.when(completed, F.col("amount"))).alias("amount"))
+        .groupBy("period")
+        .agg(F.count("id").alias("completed_orders"), F.sum("amount").cast(MONEY_SUM).alias("amount_sum"))
+    )
+    parts = customers.unionByName(events, allowMissingColumns=True).unionByName(orders, allowMissingColumns=True)
+    dated = F.col("period").isNotNull()
+    counts = ["new_customers", "activated_customers", "completed_orders"]
+    return parts.groupBy("period").agg(
+        *[F.coalesce(F.sum(F.when(dated, F.col(c))), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.sum(F.when(dated, F.col("amount_sum"))).cast(MONEY_SUM).alias("amount_sum"),
+    )
+
+
+def _every_period(observed: DataFrame, step: str) -> DataFrame:
+    """``observed`` with a row of zeros for each period between two observed ones.
+
+    The window runs over one row per period, so its size follows the span of time.
+    """
+    observed = observed.where(F.col("period").isNotNull())
+    following = F.lead("period").over(Window.orderBy("period"))
+    until = F.coalesce((following - F.expr(step)).cast("date"), F.col("period"))
+    spread = observed.withColumn("until", until).withColumn(
+        "each", F.explode(F.sequence("period", "until", F.expr(step)))
     )
-    revenue = per_order.groupBy("date").agg(
-        F.count("order_id").alias("completed_orders"), F.sum("amount").cast(MONEY_SUM).alias("amount_sum")
+    seen = F.col("each") == F.col("period")
+    return spread.select(
+        F.col("each").alias("period"),
+        *[
+            F.when(seen, F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c)
+            for c in ("new_customers", "activated_customers", "completed_orders")
+        ],
+        F.when(seen & F.col("amount_sum").isNotNull(), F.col("amount_sum")).otherwise(zero_money()).alias("gross_revenue"),
     )
-    return new, activated, revenue
 
 
 def daily_growth(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFrame) -> DataFrame:
@@ -90,17 +124,9 @@ def daily_growth(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFr
     customers (unrelated populations, so it may exceed 1); both rates are null
     when their divisor is 0.
     """
-    new, activated, revenue = _daily_measures(dim, staged_orders, staged_events)
-    cal = activity_calendar(dim, staged_orders, staged_events)
-    out = cal.join(new, "date", "left").join(activated, "date", "left").join(revenue, "date", "left")
-    out = out.select(
-        "date",
-        F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-        F.coalesce("activated_customers", F.lit(0)).cast("bigint").alias("activated_customers"),
-        F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce("amount_sum", zero_money()).alias("gross_revenue"),
-    )
-    return out.withColumns(
+    observed = activity_by_period(dim, staged_orders, staged_events, lambda day: day)
+    days = _every_period(observed, "INTERVAL 1 DAY").withColumnRenamed("period", "date")
+    return days.withColumns(
         {
             "activation_rate": ratio(F.col("activated_customers"), F.col("new_customers")),
             "average_order_value": ratio(F.col("gross_revenue"), F.col("completed_orders")),
@@ -111,27 +137,18 @@ def daily_growth(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFr
 def daily_growth_observed(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFrame) -> DataFrame:
     """Daily mart over observed dates only, plus a null-date row when any date is null.
 
-    Rules of the SQL mart: the activation rate is null when either count is 0;
-    the order value divides the raw amount sum (null when every amount is null)
-    by the completed orders.
+    The activation rate is null when either count is 0; the order value divides
+    the raw amount sum (null when every amount is null) by the completed orders.
     """
-    new, activated, revenue = _daily_measures(dim, staged_orders, staged_events)
-    dates = (
-        dim.select(F.col("signup_date").alias("date"))
-        .unionByName(staged_orders.select(F.col("order_date").alias("date")))
-        .unionByName(staged_events.select(F.col("event_date").alias("date")))
-        .distinct()
-    )
-    out = dates.join(new, "date", "left").join(activated, "date", "left").join(revenue, "date", "left")
-    new_c = F.coalesce("new_customers", F.lit(0)).cast("bigint")
-    act_c = F.coalesce("activated_customers", F.lit(0)).cast("bigint")
-    return out.select(
-        "date",
-        new_c.alias("new_customers"),
-        act_c.alias("activated_customers"),
-        F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
+    observed = activity_by_period(dim, staged_orders, staged_events, lambda day: day)
+    new, activated = F.col("new_customers"), F.col("activated_customers")
+    return observed.select(
+        F.col("period").alias("date"),
+        "new_customers",
+        "activated_customers",
+        "completed_orders",
         F.coalesce("amount_sum", zero_money()).alias("gross_revenue"),
-        F.when((act_c > 0) & (new_c > 0), ratio(act_c, new_c)).alias("activation_rate"),
+        F.when((activated > 0) & (new > 0), ratio(activated, new)).alias("activation_rate"),
         ratio(F.col("amount_sum"), F.col("completed_orders")).alias("average_order_value"),
     ).orderBy(F.col("date").asc_nulls_last())
 
@@ -280,46 +297,14 @@ def monthly_growth(dim: DataFrame, staged_orders: DataFrame, staged_events: Data
 
     A customer activating on several days of a month counts once in it.
     """
-    cal = activity_calendar(dim, staged_orders, staged_events)
-    months = cal.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).where(F.col("lo").isNotNull())
-    months = months.select(
-        F.explode(
-            F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("m")
-    ).select(F.date_format("m", "yyyy-MM").alias("month"))
-    new = (
-        dim.where(F.col("signup_date").isNotNull())
-        .groupBy(F.date_format("signup_date", "yyyy-MM").alias("month"))
-        .agg(F.count(F.lit(1)).alias("new_customers"))
-    )
-    activated = (
-        activations_of(staged_events)
-        .where(F.col("event_date").isNotNull() & F.col("customer_id").isNotNull())
-        .select(F.date_format("event_date", "yyyy-MM").alias("month"), "customer_id")
-        .distinct()
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("activated_customers"))
-    )
-    per_order = (
-        completed_orders_of(staged_orders)
-        .where(F.col("order_date").isNotNull())
-        .groupBy(F.date_format("order_date", "yyyy-MM").alias("month"), "order_id")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    revenue = per_order.groupBy("month").agg(
-        F.count("order_id").alias("completed_orders"), F.sum("amount").cast(MONEY_SUM).alias("amount_sum")
-    )
-    out = months.join(new, "month", "left").join(activated, "month", "left").join(revenue, "month", "left")
-    out = out.select(
-        "month",
-        F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-        F.coalesce("activated_customers", F.lit(0)).cast("bigint").alias("activated_customers"),
-        F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce("amount_sum", zero_money()).alias("gross_revenue"),
+    observed = activity_by_period(dim, staged_orders, staged_events, lambda day: F.trunc(day, "month"))
+    months = _every_period(observed, "INTERVAL 1 MONTH")
+    order_value = ratio(F.col("gross_revenue"), F.col("completed_orders"))
+    return (
+        months.select(F.date_format("period", "yyyy-MM").alias("month"), *months.columns[1:])
+        .withColumn("average_order_value", order_value)
+        .orderBy("month")
     )
-    return out.withColumn(
-        "average_order_value", ratio(F.col("gross_revenue"), F.col("completed_orders"))
-    ).orderBy("month")
 
 
 def daily_growth_by_channel(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFrame) -> DataFrame:
@@ -571,54 +556,21 @@ def event_channel_mismatch(dim: DataFrame, staged_events: DataFrame) -> DataFram
     )
 
 
-
 def weekly_growth(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFrame) -> DataFrame:
     """Per ISO week (Monday start) of the activity range: new and activated customers, orders, revenue.
 
     Every week from the first to the last activity date is present; a
     customer activating on several days of a week counts once in it.
     """
-    cal = activity_calendar(dim, staged_orders, staged_events)
-    weeks = cal.select(_week_start(F.col("date")).alias("week_start")).distinct()
-    new = (
-        dim.where(F.col("signup_date").isNotNull())
-        .groupBy(_week_start(F.col("signup_date")).alias("week_start"))
-        .agg(F.count(F.lit(1)).alias("new_customers"))
+    observed = activity_by_period(
+        dim, staged_orders, staged_events, lambda day: F.date_trunc("week", day).cast("date")
     )
-    activated = (
-        activations_of(staged_events)
-        .where(F.col("event_date").isNotNull() & F.col("customer_id").isNotNull())
-        .select(_week_start(F.col("event_date")).alias("week_start"), "customer_id")
-        .distinct()
-        .groupBy("week_start")
-        .agg(F.count(F.lit(1)).alias("activated_customers"))
-    )
-    per_order = (
-        completed_orders_of(staged_orders)
-        .where(F.col("order_date").isNotNull())
-        .groupBy(_week_start(F.col("order_date")).alias("week_start"), "order_id")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    revenue = per_order.groupBy("week_start").agg(
-        F.count("order_id").alias("completed_orders"), F.sum("amount").cast(MONEY_SUM).alias("amount_sum")
-    )
-    out = weeks.join(new, "week_start", "left").join(activated, "week_start", "left").join(revenue, "week_start", "left")
-    out = out.select(
-        "week_start",
-        F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-        F.coalesce("activated_customers", F.lit(0)).cast("bigint").alias("activated_customers"),
-        F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce("amount_sum", zero_money()).alias("gross_revenue"),
-    )
-    return out.withColumn(
+    weeks = _every_period(observed, "INTERVAL 7 DAY").withColumnRenamed("period", "week_start")
+    return weeks.withColumn(
         "average_order_value", ratio(F.col("gross_revenue"), F.col("completed_orders"))
     ).orderBy("week_start")
 
 
-def _week_start(day: Column) -> Column:
-    return F.date_trunc("week", day).cast("date")
-
-
 def pro_share_by_channel(dim: DataFrame) -> DataFrame:
     """Per acquisition channel (non-null): customers, customers on the pro plan, and their share."""
     out = (

@@ -1,39 +1,25 @@
 """Current-state order table kept by merging batches of delivered order rows.
 
-Versions are written side by side (``version=<n>``); each merge reads the
-latest version, merges the batch with ``merge_order_state`` and writes the
-next version, so a failed merge never damages the stored state and readers
-always see a complete version.
+Each merge reads the latest complete version, merges the batch with
+``merge_order_state`` and writes the next version, so a failed merge never
+damages the stored state.  Earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lifecycle_marts.operators.models import latest_order_versions, merge_order_state
-from lifecycle_marts.workspace import table_exists
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Highest complete version stored under ``table_dir``, or None when nothing is stored."""
-    if not table_exists(spark, table_dir):
-        return None
-    return spark.read.parquet(table_dir).select(F.max("version")).first()[0]
+from lifecycle_marts.workspace import latest_version, read_latest, write_version
 
 
 def read_order_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest complete version of the current-state table."""
-    version = latest_version(spark, table_dir)
-    return spark.read.parquet(f"{table_dir}/version={version}")
+    return read_latest(spark, table_dir)
 
 
 def upsert_orders(spark: SparkSession, table_dir: str, updates: DataFrame) -> int:
     """Merge staged order rows into the table at ``table_dir``; returns the new version."""
-    version = latest_version(spark, table_dir)
-    if version is None:
-        merged, nxt = latest_order_versions(updates), 0
-    else:
-        merged, nxt = merge_order_state(read_order_state(spark, table_dir), updates), version + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir}/version={nxt}")
-    return nxt
+    if latest_version(spark, table_dir) is None:
+        return write_version(latest_order_versions(updates), table_dir)
+    return write_version(merge_order_state(read_order_state(spark, table_dir), updates), table_dir)

@@ -10,9 +10,11 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifecycle_marts.functions.vocabulary import RAW_TABLES, REQUIRED_COLUMNS
+from lifecycle_marts.workspace import find_paths
 
 
 class SourceSchemaError(ValueError):
@@ -36,15 +38,23 @@ def table_path(directory: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(directory, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, directory: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Lazy scan of one table stored as ``<directory>/<name>.<fmt>``."""
+def read_table(spark: SparkSession, directory: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Lazy scan of one table stored as ``<directory>/<name>.<fmt>``.
+
+    Without ``fmt`` it is CSV if only a CSV export lies there, else Parquet.
+    The landing time of a CSV export is read as a timestamp, the rest as text.
+    """
+    if fmt is None:
+        only_csv = not find_paths(spark, table_path(directory, name)) and find_paths(spark, table_path(directory, name, "csv"))
+        fmt = "csv" if only_csv else "parquet"
     path = table_path(directory, name, fmt)
-    if fmt == "csv":
-        return read_csv_source(spark, path)
-    return spark.read.format(fmt).load(path)
+    if fmt != "csv":
+        return spark.read.format(fmt).load(path)
+    table = read_csv_source(spark, path)
+    return table.withColumns({c: F.col(c).cast("timestamp") for c in table.columns if c == "ingested_at"})
 
 
-def read_sources(spark: SparkSession, directory: str, fmt: str = "parquet") -> SourceSet:
+def read_sources(spark: SparkSession, directory: str, fmt: str | None = None) -> SourceSet:
     """Lazy scans of the three raw tables in ``directory``."""
     return SourceSet(**{ds: read_table(spark, directory, RAW_TABLES[ds], fmt) for ds in RAW_TABLES})
 
@@ -70,8 +80,6 @@ def read_csv_source(
         .csv(path)
     )
     if null_tokens:
-        from pyspark.sql import functions as F
-
         df = df.select(
             *[F.when(F.col(c).isin(*null_tokens), None).otherwise(F.col(c)).alias(c) for c in df.columns]
         )

@@ -5,9 +5,9 @@ checkpoint directory, so a stopped job restarts from its last committed batch:
 
 * ingestion appends staged rows through the file sink, whose commit log makes
   each batch visible exactly once;
-* aggregates keep their state in the state store and publish the complete,
-  small result table on every batch (an overwrite, so a replayed batch writes
-  the same table again).
+* aggregates keep their state in RocksDB, on the executors' disks instead of
+  their heap, and publish the complete, small result table on every batch as a
+  new version, so readers always find a whole one.
 
 No event-time watermark is used: late rows must still update their own day,
 and a watermark would drop them.  Distinct counts are kept exactly by
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from lifecycle_marts.functions.vocabulary import ACTIVATION, COMPLETED, MONEY, MONEY_SUM
 from lifecycle_marts.operators.models import MODEL_TABLES_SQL
 from lifecycle_marts.operators.staging import stage_marketing_events, stage_orders
+from lifecycle_marts.workspace import find_paths, write_version
 
 RAW_ORDERS_SCHEMA = T.StructType(
     [
@@ -49,6 +50,9 @@ RAW_EVENTS_SCHEMA = T.StructType(
 )
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Files per micro-batch unless the caller says otherwise: bounds the size of a
 # batch (and of a replay after a restart) when a large backlog lands at once.
 DEFAULT_FILES_PER_TRIGGER = 1000
@@ -61,7 +65,7 @@ def read_raw_stream(
     reader = spark.readStream.schema(schema).option(
         "maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
     )
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not find_paths(spark, f"{path}/*"):
         # A single file: watch it through an exact-match glob in its folder.
         folder, name = os.path.split(path)
         reader = reader.option("basePath", folder)
@@ -145,17 +149,24 @@ def events_by_type_stream(staged_events: DataFrame) -> DataFrame:
 def publish_aggregate(
     aggregate: DataFrame, result_path: str, checkpoint: str, available_now: bool = True, timeout_s=None
 ):
-    """Keep ``result_path`` equal to the aggregate's current complete result."""
+    """Publish the aggregate's complete result as the latest version of the table at ``result_path``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        write_version(batch, result_path)
 
     writer = (
         aggregate.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    return _run(writer, available_now, timeout_s)
+    # A query copies the session's settings when it starts.
+    conf = aggregate.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _run(writer, available_now, timeout_s)
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 # Reference SQL (DuckDB): the batch aggregates a finished stream must equal.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,12 +34,37 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a table has been written at ``path``."""
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders matching a glob ``pattern``, on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written, as a whole, at ``path``."""
+    return bool(find_paths(spark, f"{path}/_SUCCESS"))
+
+
+# Versioned tables: each write makes a folder ``version=<n>`` of its own, so that
+# readers keep the last complete version until the next one is complete.
+
+def _versions(spark: SparkSession, pattern: str) -> list[int]:
+    return [int(path.split("version=")[-1].split("/")[0]) for path in find_paths(spark, pattern)]
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """Highest complete version stored under ``table_dir``, or None when there is none."""
+    return max(_versions(spark, f"{table_dir}/version=*/_SUCCESS"), default=None)
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest complete version of the table at ``table_dir``."""
+    return spark.read.parquet(f"{table_dir}/version={latest_version(spark, table_dir)}")
+
+
+def write_version(df: DataFrame, table_dir: str) -> int:
+    """Write ``df`` as the next version, past half-written ones too; returns its number."""
+    version = max(_versions(df.sparkSession, f"{table_dir}/version=*"), default=-1) + 1
+    df.write.parquet(f"{table_dir}/version={version}")
+    return version

@@ -30,6 +30,12 @@ def test_plan_shape(spark, name):
         assert not any(node in plan for node in PYTHON_NODES), name
 
 
+@pytest.mark.parametrize("name", ["daily_growth", "daily_growth_observed", "weekly_growth", "monthly_growth"])
+def test_period_marts_read_each_table_once(spark, name):
+    plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = jobs.events_by_type(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<customer_id:string,event_type:string>" in plan

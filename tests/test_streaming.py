@@ -7,6 +7,7 @@ import os
 from lifecycle_marts.operators import marts
 from lifecycle_marts.operators.staging import stage_marketing_events, stage_orders
 from lifecycle_marts.streaming import jobs as streams
+from lifecycle_marts.workspace import read_latest
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
@@ -70,7 +71,7 @@ def test_daily_revenue_and_event_types_survive_a_restart(spark, scratch):
             )
         else:
             expected = batch(staged)
-        assert_same_rows(spark.read.parquet(result), [tuple(r) for r in expected.collect()], table)
+        assert_same_rows(read_latest(spark, result), [tuple(r) for r in expected.collect()], table)
 
 
 def test_daily_activations_survive_a_restart(spark, scratch):
@@ -88,4 +89,4 @@ def test_daily_activations_survive_a_restart(spark, scratch):
     staged = stage_marketing_events(spark.read.parquet(os.path.join(data_dir("odd"), f"{table}.parquet")))
     acts = staged.where((F.col("event_type") == "activation") & F.col("event_date").isNotNull())
     expected = acts.groupBy("event_date").agg(F.count_distinct("customer_id"), F.count(F.lit(1)))
-    assert_same_rows(spark.read.parquet(result), [tuple(r) for r in expected.collect()], "activations")
+    assert_same_rows(read_latest(spark, result), [tuple(r) for r in expected.collect()], "activations")
