@@ -22,6 +22,7 @@ COMPLETED = "completed"
 REVENUE_STATUSES = ("completed",)
 ACTIVATION = "activation"
 SIGNUP = "signup"
+CLICK = "click"
 PRO_PLAN = "pro"
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lifecycle_marts.model import LifecycleModel
-from lifecycle_marts.operators import activity, incremental, intents, marts, metrics, models, quality, requests, staging
+from lifecycle_marts.operators import activity, incremental, intents, journeys, marts, metrics, models, quality, requests, staging
 from lifecycle_marts.operators.joins import checked_join
 from lifecycle_marts.plans import batch_build as build_plan
 from lifecycle_marts.plans import incremental_load as load_plan
@@ -364,6 +364,25 @@ def answer_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Journeys through time.
+
+def lifecycle_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers reaching signup, activation, purchase and repeat purchase, per channel and signup month."""
+    m = load_model(spark, source_dir)
+    return journeys.lifecycle_funnel(m.dim, m.orders, m.events)
+
+
+def last_click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders and revenue per channel of the last click within 30 days before the order."""
+    m = load_model(spark, source_dir)
+    return journeys.last_click_attribution(m.orders, m.events)
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue as known at the month's close against what is known now."""
+    return journeys.revenue_restatement(load_model(spark, source_dir).orders)
+
+
 # Incremental processing and state.
 
 def incremental_filter(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,13 +17,14 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifecycle_marts.functions.text import tidy
 from lifecycle_marts.functions.vocabulary import REQUEST_FIELDS
 from lifecycle_marts.operators.joins import checked_join
-from lifecycle_marts.operators.requests import with_decoded_request
+from lifecycle_marts.operators.requests import request_error, with_decoded_request
+from lifecycle_marts.workspace import checkpoint_root
 
 Classifier = Callable[[str], str]
 
@@ -158,60 +159,66 @@ def intent_classifier_eval(questions: DataFrame, classifier: Classifier | None =
     )
 
 
-def _featurizer():
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
+def _is_example() -> Column:
+    """Whether a question can teach the classifier: it has text, and its labels form a legal request."""
+    labels = [F.col(f"label_{field}") for field in REQUEST_FIELDS]
+    complete = labels[0].isNotNull() & labels[1].isNotNull() & labels[2].isNotNull()
+    return F.coalesce(complete & _has_text() & request_error(*labels).isNull(), F.lit(False))
 
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement="SELECT *, coalesce(question, '') AS question_text FROM __THIS__"),
-            RegexTokenizer(inputCol="question_text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-            NGram(n=2, inputCol="words", outputCol="bigrams"),
-            SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
-            HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16),
-            IDF(inputCol="tf", outputCol="features"),
-        ]
-    )
+
+def _has_text() -> Column:
+    return F.coalesce(tidy(F.col("question")) != F.lit(""), F.lit(False))
 
 
 def train_intent_classifier(questions: DataFrame, smoothing: float = 0.5):
-    """Fit one multinomial naive Bayes model per request field on the labelled questions.
+    """Fit multinomial naive Bayes models on the questions labelled with legal requests.
 
-    Features are hashed word unigrams and bigrams weighted by IDF.  Naive Bayes
-    trains in a single aggregation pass per field (no iterative optimisation),
-    so training cost grows linearly with the labelled rows.  Returns a fitted
-    ``PipelineModel`` whose ``transform`` adds predicted ``metric``,
-    ``group_by`` and ``channel`` columns to any questions table.
+    One model predicts the metric together with its grouping, so that only legal
+    pairs are ever answered, and one the channel.  Features are hashed word
+    unigrams and bigrams weighted by IDF; the counts are stored once for all
+    fits.  Returns a ``PipelineModel`` whose ``transform`` adds ``metric``,
+    ``group_by`` and ``channel`` to any questions table.
     """
     from pyspark.ml import PipelineModel
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import IndexToString, StringIndexer
-
-    labelled = labelled_questions(questions)
-    featurizer = _featurizer().fit(labelled)
-    data = featurizer.transform(labelled)
-    stages = list(featurizer.stages)
-    for field in REQUEST_FIELDS:
-        indexer = StringIndexer(inputCol=f"label_{field}", outputCol=f"{field}_label").fit(data)
-        data = indexer.transform(data)
+    from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+
+    words = [
+        SQLTransformer(statement="SELECT *, coalesce(question, '') AS question_text FROM __THIS__"),
+        RegexTokenizer(inputCol="question_text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        NGram(n=2, inputCol="words", outputCol="bigrams"),
+        SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16),
+    ]
+    measure = F.concat_ws("/", "label_metric", "label_group_by")
+    checkpoint_root(questions.sparkSession)
+    counted = (
+        PipelineModel(words)
+        .transform(questions.where(_is_example()))
+        .select("tf", measure.alias("measure"), F.col("label_channel").alias("scope"))
+        .checkpoint()
+    )
+    idf = IDF(inputCol="tf", outputCol="features").fit(counted)
+    targets = ["measure", "scope"]
+    indexer = StringIndexer(inputCols=targets, outputCols=[f"{t}_label" for t in targets]).fit(counted)
+    data = indexer.transform(idf.transform(counted))
+    stages = [*words, idf]
+    for target, labels in zip(targets, indexer.labelsArray):
         model = NaiveBayes(
             featuresCol="features",
-            labelCol=f"{field}_label",
-            predictionCol=f"{field}_index",
-            rawPredictionCol=f"{field}_raw",
-            probabilityCol=f"{field}_probability",
+            labelCol=f"{target}_label",
+            predictionCol=f"{target}_index",
+            rawPredictionCol=f"{target}_raw",
+            probabilityCol=f"{target}_probability",
             modelType="multinomial",
             smoothing=smoothing,
         ).fit(data)
-        stages += [model, IndexToString(inputCol=f"{field}_index", outputCol=field, labels=indexer.labels)]
-    return PipelineModel(stages)
+        stages += [model, IndexToString(inputCol=f"{target}_index", outputCol=target, labels=list(labels))]
+    fields = "split(measure, '/')[0] AS metric, split(measure, '/')[1] AS group_by, scope AS channel"
+    return PipelineModel([*stages, SQLTransformer(statement=f"SELECT *, {fields} FROM __THIS__")])
 
 
 def predict_unlabelled(questions: DataFrame) -> DataFrame:
-    """Fit on the labelled questions and predict requests for the unlabelled, non-blank ones."""
+    """Fit on the questions labelled with legal requests and predict a legal one for every other question with text."""
     model = train_intent_classifier(questions)
-    unlabelled = questions.where(
-        F.col("label_metric").isNull() & F.coalesce(tidy(F.col("question")) != F.lit(""), F.lit(False))
-    )
-    scored = model.transform(unlabelled)
-    return scored.select("question_id", "question", *REQUEST_FIELDS)
+    return model.transform(questions.where(_has_text() & ~_is_example())).select("question_id", "question", *REQUEST_FIELDS)

@@ -131,3 +131,16 @@ def test_answered_questions_equal_single_requests(spark):
             expected_by_combo[combo] = expected
         assert cells == expected_by_combo[combo], combo
     assert len(expected_by_combo) > 10
+
+
+def test_every_question_with_text_teaches_or_gets_a_legal_request(spark):
+    from lifecycle_marts.operators.intents import predict_unlabelled
+    from lifecycle_marts.operators.requests import request_error
+
+    questions = spark.read.parquet(f"{data_dir('odd')}/questions.parquet")
+    asked = questions.where(F.trim("question") != "")
+    predicted = predict_unlabelled(questions)
+    legal = request_error(F.col("label_metric"), F.col("label_group_by"), F.col("label_channel")).isNull()
+    taught = labelled_questions(asked).where(legal)
+    assert predicted.count() + taught.count() == asked.count()
+    assert predicted.where(request_error(F.col("metric"), F.col("group_by"), F.col("channel")).isNotNull()).count() == 0
