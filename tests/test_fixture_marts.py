@@ -118,3 +118,78 @@ def test_survivor_can_follow_a_caller_order(spark):
     landed = staged.withColumn("position", F.when(F.col("plan") == "pro", 1).otherwise(2))
     assert dim_customer(landed, order_by=("position",)).first()["plan"] == "pro"
     assert dim_customer(landed).first()["plan"] == "starter"
+
+
+def _rows(table):
+    return [tuple(r) for r in table.collect()]
+
+
+def test_months_and_weeks(model):
+    assert _rows(marts.monthly_growth(model.dim, model.orders, model.events)) == [
+        ("2025-01", 2, 0, 1, Decimal("10.00"), 10.0),
+        ("2025-02", 3, 4, 4, Decimal("42.00"), 10.5),
+    ]
+    assert _rows(marts.weekly_growth(model.dim, model.orders, model.events)) == [
+        (d("2025-01-27"), 4, 1, 2, Decimal("40.00"), 20.0),
+        (d("2025-02-03"), 1, 3, 3, Decimal("12.00"), 4.0),
+    ]
+
+
+def test_silent_months_and_weeks_are_filled_with_zeros(spark):
+    customers = [("A", "2024-12-31", "organic", "us", None), ("B", "2025-03-01", "organic", "us", None)]
+    m = LifecycleModel(dirty_sources(spark, customers, orders=[], events=[]))
+    months = _rows(marts.monthly_growth(m.dim, m.orders, m.events))
+    assert [r[:2] for r in months] == [("2024-12", 1), ("2025-01", 0), ("2025-02", 0), ("2025-03", 1)]
+    weeks = _rows(marts.weekly_growth(m.dim, m.orders, m.events))
+    assert (weeks[0][0], weeks[-1][0], len(weeks)) == (d("2024-12-30"), d("2025-02-24"), 9)
+
+
+def test_days_by_channel(model):
+    assert _rows(marts.daily_growth_by_channel(model.dim, model.orders, model.events)) == [
+        (d("2025-01-30"), "organic", 1, 0, 1, Decimal("10.00")),
+        (d("2025-01-30"), "referral", 1, 0, 0, Decimal("0.00")),
+        (d("2025-02-01"), "organic", 1, 0, 1, Decimal("30.00")),
+        (d("2025-02-03"), "organic", 0, 1, 0, Decimal("0.00")),
+        (d("2025-02-03"), "paid_social", 1, 0, 0, Decimal("0.00")),
+        (d("2025-02-03"), "referral", 0, 1, 0, Decimal("0.00")),
+        (d("2025-02-05"), "organic", 0, 0, 1, Decimal("0.00")),
+    ]
+
+
+def test_cohorts(model):
+    retention = _rows(marts.cohort_retention_curve(model.dim, model.orders))
+    assert [r[:4] for r in retention] == [("2025-01", 0, 2, 1), ("2025-01", 1, 2, 1), ("2025-02", 0, 3, 2)]
+    assert [r[4] for r in retention] == pytest.approx([0.5, 0.5, 2 / 3])
+    assert _rows(marts.channel_month_cohorts(model.dim, model.orders)) == [
+        ("organic", "2025-01", 1, 1, 1, 1.0, 1.0),
+        ("organic", "2025-02", 1, 1, 0, 1.0, 0.0),
+        ("paid_social", "2025-02", 1, 0, 0, 0.0, None),
+        ("referral", "2025-01", 1, 0, 0, 0.0, None),
+    ]
+
+
+def test_channel_and_status_reports(model):
+    assert _rows(marts.pro_share_by_channel(model.dim)) == [
+        ("organic", 2, 1, 0.5), ("paid_social", 1, 0, 0.0), ("referral", 1, 0, 0.0)
+    ]
+    assert set(_rows(marts.orders_by_status(model.orders))) == {
+        ("completed", 5, 5, Decimal("52.00"), 1), ("refunded", 1, 1, Decimal("50.00"), 0), (None, 1, 1, Decimal("9.00"), 0)
+    }
+    assert _rows(marts.activation_latency(model.dim, model.events)) == [("organic", 1, 1, 1, 4), ("referral", 1, 1, 1, 4)]
+    assert set(_rows(marts.event_channel_mismatch(model.dim, model.events))) == {
+        ("organic", "organic", 2, True), ("organic", "referral", 1, False), ("referral", "referral", 1, True), (None, None, 1, False)
+    }
+
+
+def test_customer_reports(model):
+    profiles = {r[0]: r[1:] for r in _rows(marts.customer_summary(model.dim, model.orders, model.events))}
+    assert profiles["A"] == (
+        "organic", "pro", d("2025-01-30"), 2, 2, Decimal("40.00"), d("2025-01-30"), d("2025-02-01"), True, 3, d("2025-02-03")
+    )
+    assert profiles["B"][3:] == (2, 0, Decimal("0.00"), None, None, True, 1, d("2025-02-03"))
+    assert profiles["E"][3:] == (0, 0, Decimal("0.00"), None, None, False, 0, None)
+    assert _rows(marts.top_customers_by_revenue(model.dim, model.orders)) == [
+        (1, "A", "organic", Decimal("40.00"), 2), (2, "D", None, Decimal("7.00"), 1)
+    ]
+    unexplained = _rows(marts.signup_event_reconciliation(model.dim, model.events))
+    assert sorted(r[0] for r in unexplained) == ["B", "C", "D", "E"] and all(r[2:] == (None, 0) for r in unexplained)
