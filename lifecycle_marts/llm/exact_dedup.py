@@ -156,6 +156,6 @@ def without_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """``docs`` with one row for each different text; rows that repeat both id and text count as copies too."""
     owners = distinct_texts(docs, keep).select("text_sha256", "keep_id", "keep_rows")
     kept = docs.join(owners, (text_sha256(docs["text"]) == owners["text_sha256"]) & docs["doc_id"].eqNullSafe(owners["keep_id"]))
-    return kept.where("keep_rows = 1").select(docs["*"]).unionByName(
-        kept.where("keep_rows > 1").dropDuplicates(["text_sha256"]).select(docs["*"])
-    )
+    rows = kept.select(F.struct(docs["*"]).alias("row"), owners["text_sha256"].alias("digest"), owners["keep_rows"].alias("copies"))
+    once = rows.where("copies = 1").unionByName(rows.where("copies > 1").dropDuplicates(["digest"]))
+    return once.select("row.*")

@@ -116,5 +116,6 @@ def with_times_taken(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFra
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mixture takes them: some rows not at all, some repeated; ``options`` as in ``plan_mixture``."""
-    taken = with_times_taken(docs, plan_mixture(docs, **options), options.get("seed", 0)).where("mixture.times > 0")
-    return taken.withColumn("mixture", F.explode(F.sequence(F.lit(1).cast("long"), "mixture.times"))).select(docs.columns)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    taken = with_times_taken(rows, plan_mixture(docs, **options), options.get("seed", 0)).where("mixture.times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "mixture.times"))).select("row.*")

@@ -9,7 +9,9 @@ and that no node above holds already.  On the way down, a search adds up the
 differences to these bits.  It leaves a node as soon as there are too many, and
 takes all of it if even the free bits could not add too many.
 
-A group gives only the links that hold it together, never all its pairs.
+A group gives only the links that hold it together, never all its pairs.  One
+with very many fingerprints is brought together anew by more of its bits, until
+every group fits a task.
 """
 
 from __future__ import annotations
@@ -31,6 +33,12 @@ SHINGLE_WORDS = 3
 DISTANCE = 3
 """Most bits in which linked fingerprints differ."""
 
+GROUP_LIMIT = 1 << 17
+"""Different fingerprints in a group from which on it is split."""
+
+_FREE_BITS = 15
+"""A group whose fingerprints differ in so few bits at most is small in any case."""
+
 _HASH_SEED = 42
 _SPAN_BYTES = 1 << 20
 _FANOUT = 16
@@ -152,14 +160,14 @@ def join_components(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
 
 
 def _held_together(distance: int):
-    """Links of groups of fingerprints that come sorted by table and key; one for each row but a component's first."""
+    """Links of groups of fingerprints that come sorted by mask and key; one for each row but a component's first."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in _with_end(batches):
             part = batch if rest is None else pa.concat_batches([rest, batch]) if batch else rest
-            table, key = part["table"].to_numpy(), part["key"].to_numpy()
-            starts = np.flatnonzero(np.append(True, (table[1:] != table[:-1]) | (key[1:] != key[:-1])))
+            mask, key = part["mask"].to_numpy(), part["key"].to_numpy()
+            starts = np.flatnonzero(np.append(True, (mask[1:] != mask[:-1]) | (key[1:] != key[:-1])))
             ends = np.append(starts[1:], len(key))
             if batch:  # the last group may go on
                 rest, starts, ends = part.slice(starts[-1]), starts[:-1], ends[:-1]
@@ -193,14 +201,44 @@ def _group_links(values: np.ndarray, nodes: np.ndarray, distance: int) -> tuple[
     return nodes[linked], nodes[labels[linked]]
 
 
-def _block_masks(distance: int) -> list[int]:
-    """Bits of every choice of two blocks out of ``distance + 2``; one choice has no difference in it."""
-    edges = [_BITS * k // (distance + 2) for k in range(distance + 3)]
-    blocks = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(edges, edges[1:], strict=False)]
-    return [a | b for a, b in combinations(blocks, 2)]
+def _block_masks(distance: int, fixed: int = 0) -> list[int]:
+    """``fixed`` bits and, of the others, every choice of two blocks out of ``distance + 2``; one choice has no difference in it."""
+    free = [bit for bit in range(_BITS) if not fixed >> bit & 1]
+    edges = [len(free) * k // (distance + 2) for k in range(distance + 3)]
+    blocks = [sum(1 << bit for bit in free[low:high]) for low, high in zip(edges, edges[1:], strict=False)]
+    return [fixed | a | b for a, b in combinations(blocks, 2)]
+
 
+def _long(mask: int) -> Column:
+    """The literal with the bits of ``mask``."""
+    return F.lit(mask - (1 << _BITS if mask >> (_BITS - 1) else 0)).cast("long")
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+
+def _groups(different: DataFrame, distance: int, limit: int) -> DataFrame:
+    """Each fingerprint (value, node) under every mask and key by which it meets others.
+
+    A group of more than ``limit`` is split by finer masks.  Fingerprints that
+    differ in few bits still meet, since these bits miss one choice of blocks again.
+    """
+    least_free, fixed, done = max(_FREE_BITS, distance + 1), [0], None
+    rows = different.select("value", "node", F.lit(0).cast("long").alias("mask"))
+    while fixed:
+        finer = F.create_map(*(x for mask in fixed for x in (_long(mask), F.array(*map(_long, _block_masks(distance, mask))))))
+        rows = rows.select("value", "node", F.explode(finer[F.col("mask")]).alias("mask"))
+        rows = rows.withColumn("key", F.col("value").bitwiseAND(F.col("mask")))
+        counts = rows.where(F.bit_count("mask") < _BITS - least_free).groupBy("mask", "key").agg(F.count("*").alias("n"))
+        crowded = counts.where(F.col("n") > limit).select("mask", "key").checkpoint()
+        # Masks are few: so many for each level, however many rows there are.
+        fixed = sorted(row["mask"] % (1 << _BITS) for row in crowded.select("mask").distinct().collect())
+        small = checked_join(rows, crowded, ["mask", "key"], "left_anti") if fixed else rows
+        done = small if done is None else done.unionByName(small)
+        rows = checked_join(rows, crowded, ["mask", "key"], "left_semi") if fixed else rows
+    return done
+
+
+def near_duplicates(
+    docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """Fingerprint and component of every row of ``docs`` (doc_id: long, text).
 
     Returns doc_id, fingerprint (long) and component_id, the smallest doc_id that
@@ -211,10 +249,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int
     checkpoint_root(docs.sparkSession)
     prints = docs.select("doc_id", text_fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     different = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    masks = [mask - (1 << _BITS if mask >> (_BITS - 1) else 0) for mask in _block_masks(distance)]
-    tables = F.posexplode(F.array(*(F.col("value").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))).alias("table", "key")
-    met = different.where("node IS NOT NULL").select(F.col("fingerprint").alias("value"), "node").select("value", "node", tables)
-    met = met.repartition("table", "key").sortWithinPartitions("table", "key")
+    known = different.where("node IS NOT NULL").select(F.col("fingerprint").alias("value"), "node")
+    met = _groups(known, distance, group_limit).repartition("mask", "key").sortWithinPartitions("mask", "key")
     roots = component_roots(met.mapInArrow(_held_together(distance), "a long, b long"))
     parts = different.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
     return prints.join(parts, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -119,6 +119,27 @@ def test_gray_index_finds_the_components_of_all_pairs():
     assert (labels == simhash.join_components(np.arange(len(labels)), *close)).all()
 
 
+def test_crowded_groups_are_split_without_losing_links(spark):
+    # Made-up fingerprints that share most bits, so that nearly all begin in one group.
+    random = np.random.default_rng(4)
+    values = np.unique(random.integers(0, 1 << 20, 3000) << 30)
+    rows = spark.createDataFrame([(int(x), n) for n, x in enumerate(values)], "value long, node long")
+    grouped = simhash._groups(rows, 3, 100).repartition("mask", "key").sortWithinPartitions("mask", "key")
+    sizes = grouped.groupBy("mask", "key").count().where(F.bit_count("mask") < 49)
+    assert sizes.agg(F.max("count")).first()[0] <= 100
+    links = grouped.mapInArrow(simhash._held_together(3), "a long, b long").toPandas()
+    labels = simhash.join_components(np.arange(len(values)), links["a"].to_numpy(), links["b"].to_numpy())
+    close = np.nonzero(np.bitwise_count(values[:, None] ^ values) <= 3)
+    assert (labels == simhash.join_components(np.arange(len(values)), *close)).all()
+
+
+def test_kept_rows_keep_columns_with_any_name(spark):
+    rows = [(n, "a b c", "s", n, n, "x", n) for n in (1, 2, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, keep_id long, keep_rows long, text_sha256 string, mixture long")
+    assert [tuple(r) for r in exact_dedup.without_copies(docs).collect()] == [rows[2]]
+    assert {tuple(r) for r in mixing.mixed_documents(docs).collect()} <= set(rows)
+
+
 def test_near_duplicates_of_odd_rows(docs, nothing):
     found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert {(0, 0), (1, 0), (2, 2), (3, 2), (None, None)} <= found
