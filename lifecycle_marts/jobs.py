@@ -10,17 +10,21 @@ use a fresh folder of the session's checkpoint directory.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lifecycle_marts.model import LifecycleModel
-from lifecycle_marts.operators import activity, incremental, intents, journeys, marts, metrics, models, quality, requests, staging
+from lifecycle_marts.operators import activity, incremental, intents, journeys, marts, metrics, models, quality, repurchase, requests, staging
 from lifecycle_marts.operators.joins import checked_join
 from lifecycle_marts.plans import batch_build as build_plan
+from lifecycle_marts.plans import growth_refresh
 from lifecycle_marts.plans import incremental_load as load_plan
 from lifecycle_marts.plans import order_state as order_state_plan
+from lifecycle_marts.plans import quarantine_build as quarantine_plan
 from lifecycle_marts.sources.tables import read_sources, read_table, source_schema_check as schema_check
 from lifecycle_marts.streaming import jobs as streams
-from lifecycle_marts.workspace import new_work_dir, read_latest
+from lifecycle_marts.workspace import latest_version, new_work_dir, read_latest
 
 
 def load_model(spark: SparkSession, source_dir: str) -> LifecycleModel:
@@ -383,6 +387,12 @@ def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.revenue_restatement(load_model(spark, source_dir).orders)
 
 
+def repurchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of another order within 90 days for every past buyer, with what happened."""
+    m = load_model(spark, source_dir)
+    return repurchase.repurchase_scores(m.dim, m.orders)
+
+
 # Incremental processing and state.
 
 def incremental_filter(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,6 +435,25 @@ def batch_build(spark: SparkSession, source_dir: str, target: str | None = None,
     return build_plan.run_batch_build(spark, read_sources(spark, source_dir), out, fmt).gate
 
 
+def quarantine_build(spark: SparkSession, source_dir: str, target: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Write the six tables under ``target`` from the good records and set the others aside; returns each table's totals."""
+    out = target or new_work_dir(spark, "quarantine-build")
+    return quarantine_plan.quarantine_build(spark, read_sources(spark, source_dir), out, fmt)
+
+
+def refresh_daily_growth(
+    spark: SparkSession, source_dir: str, target: str | None = None, cutoff: datetime = growth_refresh.DEFAULT_CUTOFF
+) -> DataFrame:
+    """Take the rows landed since ``cutoff`` into the daily mart at ``target``; returns the days that changed.
+
+    Without a mart there, one is first stored as it was at the cutoff.
+    """
+    m, table_dir = load_model(spark, source_dir), target or new_work_dir(spark, "daily-growth")
+    if latest_version(spark, table_dir) is None:
+        growth_refresh.store_daily_growth(table_dir, m.dim, m.orders, m.events, cutoff)
+    return growth_refresh.refresh_daily_growth(spark, table_dir, m.dim, m.orders, m.events, cutoff)
+
+
 # Streams.  Each keeps its table and its progress under ``target``, so that the
 # next call with the same target goes on where the last one stopped.
 

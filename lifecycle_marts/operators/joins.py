@@ -43,10 +43,9 @@ def rows_with_unknown_keys(rows: DataFrame, known: DataFrame, key: str, limit: i
     """Rows of ``rows`` whose ``key`` is null or absent from ``known[key]``.
 
     Equivalent to a left anti join, but only the distinct keys of ``rows`` are
-    shuffled against ``known``; the (usually few) unknown keys are then
-    broadcast back to filter the rows in place.
+    shuffled against ``known``; the (usually few) unknown keys, null among them,
+    are then broadcast back to filter the rows in place.
     """
-    keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
-    unknown = keys.join(known.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-    matched = checked_join(rows.where(F.col(key).isNotNull()), unknown, key, "left_semi", limit)
-    return matched.unionByName(rows.where(F.col(key).isNull()))
+    unknown = rows.select(key).distinct().join(known.select(key), key, "left_anti")
+    same = F.col(key).eqNullSafe(F.col("_unknown"))
+    return checked_join(rows, unknown.withColumnRenamed(key, "_unknown"), same, "left_semi", limit)

@@ -124,14 +124,18 @@ def daily_growth(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFr
     customers (unrelated populations, so it may exceed 1); both rates are null
     when their divisor is 0.
     """
-    observed = activity_by_period(dim, staged_orders, staged_events, lambda day: day)
+    return growth_of_days(activity_by_period(dim, staged_orders, staged_events, lambda day: day)).orderBy("date")
+
+
+def growth_of_days(observed: DataFrame) -> DataFrame:
+    """The daily mart's rows from the counts of each observed day, as ``activity_by_period`` gives them."""
     days = _every_period(observed, "INTERVAL 1 DAY").withColumnRenamed("period", "date")
     return days.withColumns(
         {
             "activation_rate": ratio(F.col("activated_customers"), F.col("new_customers")),
             "average_order_value": ratio(F.col("gross_revenue"), F.col("completed_orders")),
         }
-    ).orderBy("date")
+    )
 
 
 def daily_growth_observed(dim: DataFrame, staged_orders: DataFrame, staged_events: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import types as T
 
 from lifecycle_marts.operators.joins import rows_with_unknown_keys
 from lifecycle_marts.operators.models import MODEL_TABLES_SQL
-from lifecycle_marts.functions.text import parse_amount_text, parse_date_text, tidy
-from lifecycle_marts.operators.staging import STAGING_AUDIT_SQL
+from lifecycle_marts.operators.staging import STAGING_AUDIT_SQL, fails_staging
 from lifecycle_marts.sources.tables import SourceSet
 
 
@@ -141,9 +140,7 @@ def _gate_rows(totals: DataFrame, checks: list[tuple[str, str, str, str]]) -> Da
 
 
 def _unparseable(text_column: str, kind: str):
-    text = F.col(text_column).cast("string")
-    staged = parse_date_text(text) if kind == "date" else parse_amount_text(text)
-    return F.count_if((tidy(text) != F.lit("")) & staged.isNull())
+    return F.count_if(fails_staging(F.col(text_column), kind))
 
 
 def quality_gate(

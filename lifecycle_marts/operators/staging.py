@@ -85,6 +85,13 @@ AUDITED_COLUMNS = (
 )
 
 
+def fails_staging(value: Column, kind: str) -> Column:
+    """Whether staging turns a raw ``value`` (``kind``: date or money) into null although it is not blank; never null."""
+    text = value.cast("string")
+    staged = parse_date_text(text) if kind == "date" else parse_amount_text(text)
+    return F.coalesce((tidy(text) != F.lit("")) & staged.isNull(), F.lit(False))
+
+
 def staging_audit(sources: SourceSet) -> DataFrame:
     """Every raw value that staging turns into null although it was not blank.
 
@@ -95,14 +102,12 @@ def staging_audit(sources: SourceSet) -> DataFrame:
     tables = sources.as_dict()
     for table_name, dataset, column, id_column, kind in AUDITED_COLUMNS:
         raw = tables[dataset]
-        text = F.col(column).cast("string")
-        staged = parse_date_text(text) if kind == "date" else parse_amount_text(text)
         parts.append(
-            raw.where((tidy(text) != F.lit("")) & staged.isNull()).select(
+            raw.where(fails_staging(F.col(column), kind)).select(
                 F.lit(table_name).alias("table_name"),
                 F.lit(column).alias("column_name"),
                 F.col(id_column).cast("string").alias("row_id"),
-                text.alias("raw_value"),
+                F.col(column).cast("string").alias("raw_value"),
             )
         )
     out = parts[0]
