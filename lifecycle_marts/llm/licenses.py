@@ -9,9 +9,11 @@ finds notices such as "Licensed under the ..." in a text of another kind.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator
+from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _AS_IS = (
@@ -50,21 +52,81 @@ _MIT = (
     "DEALINGS IN THE SOFTWARE."
 )
 
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies. " + _AS_IS
+)
+_0BSD = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted. " + _AS_IS
+)
+_BSD_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+
+
+def _bsd_forms(text: str) -> tuple[str, ...]:
+    """With numbers or bullets before the conditions, and with either word for who is not liable."""
+    forms = text, re.sub(r"\b[123]\. ", "* ", text)
+    return *forms, *(x.replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR") for x in forms)
+
+
+# Short licences: the forms of their text, and the titles that may stand above it.
+_SHORT: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
+    "MIT": ((_MIT,), ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)")),
+    "ISC": ((_ISC, _ISC.replace("and/or", "and"), _ISC.replace("THE AUTHOR", "THE COPYRIGHT HOLDER")), ("ISC License", "The ISC License", "ISC License (ISC)")),
+    "0BSD": ((_0BSD,), ("BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "BSD Zero Clause License (0BSD)")),
+    "BSD-2-Clause": (
+        _bsd_forms(f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
+        ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License", "The BSD License"),
+    ),
+    "BSD-3-Clause": (
+        _bsd_forms(f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+        ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD License", "The BSD License"),
+    ),
+}
+# Published texts in the folder license_texts; what follows "_" tells editions of one licence apart.
+_LONG = (
+    "Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GFDL-1.2-only", "GFDL-1.3-only", "GPL-1.0-only", "GPL-2.0-only", "GPL-2.0-only_web",
+    "GPL-3.0-only", "GPL-3.0-only_2007", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-2.1-only_web", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0",
+)
+# What notices call a licence.
+_CALLED = {
+    "MIT": ("the MIT License",),
+    "ISC": ("the ISC License",),
+    "BSD-2-Clause": ("the BSD 2-Clause License",),
+    "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "Apache-2.0": ("the Apache License, Version 2.0", 'the Apache License, Version 2.0 (the "License")', "the Apache License 2.0"),
+    "GPL-2.0-only": ("the GNU General Public License, version 2", "the GNU GPL v2"),
+    "GPL-3.0-only": ("the GNU General Public License, version 3", "the GNU GPL v3"),
+    "LGPL-2.1-only": ("the GNU Lesser General Public License, version 2.1",),
+    "LGPL-3.0-only": ("the GNU Lesser General Public License, version 3",),
+    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"),
+    "CC0-1.0": ("CC0 1.0",),
+    "CC-BY-4.0": ("CC BY 4.0", "the Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "the Creative Commons Attribution-NonCommercial 4.0 International License"),
+}
+_NOTICES = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "This project is licensed under")
+
+
+def _long_forms(file: str) -> Iterator[str]:
+    """The published text, and its terms without the advice on their use that may follow."""
+    text = files(__package__).joinpath("license_texts", f"{file}.txt").read_text("utf-8")
+    yield text
+    terms, end, advice = text.partition("END OF TERMS AND CONDITIONS")
+    if advice:
+        yield from (terms, terms + end)
+
+
 # Public licence texts and common one-line notices, with their SPDX identifiers.
 KNOWN_LICENSES: tuple[tuple[str, str], ...] = (
-    ("MIT", _MIT),
-    ("MIT", "MIT License " + _MIT),
-    ("MIT", "The MIT License (MIT) " + _MIT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. " + _AS_IS),
-    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. " + _AS_IS),
-    ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
-    ("BSD-3-Clause", f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. {_BSD_DISCLAIMER}"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    *((name, text) for name, (texts, _) in _SHORT.items() for text in texts),
+    *((name, f"{title}\n\n{text}") for name, (texts, titles) in _SHORT.items() for title in titles for text in texts),
+    *((file.partition("_")[0], text) for file in _LONG for text in _long_forms(file)),
+    *((name, f"{notice} {called}.") for name, names in _CALLED.items() for called in names for notice in _NOTICES),
+    *((name, f"SPDX-License-Identifier: {name}") for name in sorted({*_SHORT, *_CALLED, *(file.partition("_")[0] for file in _LONG)})),
 )
 
 # A line that only says who holds the rights, and since when.
@@ -76,6 +138,7 @@ _SPELLINGS = (
     (r"\b(fav|hon|behavi|lab|endeav)our", "$1or"),
     (r"\b(acknowledg|judg)ement", "$1ment"),
     (r"\b(non|sub)-(?=\p{L})", "$1"),
+    (r"\bhttps(?=://)", "http"),
 )
 
 
@@ -98,11 +161,11 @@ def canonical_digest(lines: Column) -> Column:
     return F.sha2(F.nullif(words, F.lit("")).cast("binary"), 256)
 
 
-def _known_digests(docs: DataFrame, known: tuple[tuple[str, str], ...]) -> DataFrame:
-    """license and digest of the known texts; equal digests under two names keep the first name."""
-    pairs = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in known))
-    table = docs.sparkSession.range(1).select(F.inline(pairs))
-    return table.groupBy(canonical_digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("license").alias("license"))
+def _known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...]) -> dict[str, str]:
+    """License of each digest of the known texts; equal digests under two names keep the first name."""
+    table = spark.createDataFrame(list(known), "license string, text string")
+    digests = table.groupBy(canonical_digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("license").alias("license"))
+    return {row["digest"]: row["license"] for row in digests.where(F.col("digest").isNotNull()).collect()}
 
 
 def scan_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LICENSES) -> DataFrame:
@@ -113,9 +176,7 @@ def scan_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LI
     texts that stand on a line of their own, or an empty array).  Every row gives
     one row, repeated ones too; a null or empty text has neither.
     """
-    table = _known_digests(docs, known)
-    names = table.where(F.col("digest").isNotNull())
-    by_digest: Mapping[str, str] = {row["digest"]: row["license"] for row in names.collect()}
+    by_digest = _known_digests(docs.sparkSession, known)
     lookup = F.create_map(*(F.lit(x) for pair in sorted(by_digest.items()) for x in pair)) if by_digest else None
     lines = docs.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
     found = F.array().cast("array<string>")
@@ -124,4 +185,5 @@ def scan_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LI
     notices = F.array_sort(F.array_distinct(F.array_compact(found)))
     scanned = lines.select("doc_id", canonical_digest(F.col("lines")).alias("digest"), notices.alias("notices"))
     # As many rows as there are known texts.
+    names = docs.sparkSession.createDataFrame(sorted(by_digest.items()), "digest string, license string")
     return scanned.join(F.broadcast(names), "digest", "left").select("doc_id", "digest", "license", "notices")

@@ -194,3 +194,13 @@ def test_licences_in_other_spelling(spark, nothing):
     found = {r.doc_id: (r.license, r.notices) for r in licenses.scan_licenses(rows).collect()}
     assert found == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, [])}
     assert licenses.scan_licenses(nothing).count() == 0
+def test_whole_licences_are_known(spark):
+    published = {name: text for name, text in reversed(licenses.KNOWN_LICENSES) if len(text) > 5000}
+    assert published.keys() >= {"Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"}
+    short = {name: text for name, text in reversed(licenses.KNOWN_LICENSES[:12]) if name in ("ISC", "BSD-2-Clause", "BSD-3-Clause")}
+    titled = {name: f"{name.replace('BSD-', 'BSD ')} License\n\nCopyright (c) 2020 Ann\n\n{text}" for name, text in short.items()}
+    rows = [*published.items(), *titled.items()]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) > len(published) + 2 and all(r.license == r.doc_id for r in found)
+
+
