@@ -129,8 +129,16 @@ KNOWN_LICENSES: tuple[tuple[str, str], ...] = (
     *((name, f"SPDX-License-Identifier: {name}") for name in sorted({*_SHORT, *_CALLED, *(file.partition("_")[0] for file in _LONG)})),
 )
 
+# Words after "copyright" in sentences of licences; a wrapped line that begins so is part of the text.
+_IN_SENTENCES = (
+    "also|and|are|disclaimer|doctrines|holders?|if|including|interest|laws?|licen[sc]e|like|lines?|notices?|on|or|owners?|ownership|patent|"
+    "permission|resulting|statement|the (?:library|program|software)|then|those|treaty"
+)
 # A line that only says who holds the rights, and since when.
-_COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*(?:copyright\b|\(c\)|©)|^[^\p{L}\p{N}]*all rights reserved[^\p{L}\p{N}]*$"
+_COPYRIGHT_LINE = (
+    rf"^[^\p{{L}}\p{{N}}]*(?:copyright\b(?![^\p{{L}}\p{{N}}]*(?:$|(?:{_IN_SENTENCES})\b))|(?:\(c\)|©)[^\p{{L}}\p{{N}}]*(?:copyright\b|\d{{4}}\b)|©)"
+    r"|^[^\p{L}\p{N}]*all rights reserved[^\p{L}\p{N}]*$"
+)
 # Spellings that mean the same, and what both become.
 _SPELLINGS = (
     (r"\blicenc(?=e|ing)", "licens"),

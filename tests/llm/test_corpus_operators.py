@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -194,6 +195,16 @@ def test_licences_in_other_spelling(spark, nothing):
     found = {r.doc_id: (r.license, r.notices) for r in licenses.scan_licenses(rows).collect()}
     assert found == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, [])}
     assert licenses.scan_licenses(nothing).count() == 0
+def test_licences_in_any_line_width(spark):
+    # Made-up owners above the texts, which are wrapped as files have them.
+    owners = ["Copyright (c) 2020 Ann", "Copyright Ann and other authors", "(c) 2020 Ann", "© Ann\nAll rights reserved."]
+    texts = [(name, text) for name, text in licenses.KNOWN_LICENSES[:12] if len(text) > 400]
+    rows = [(name, f"{owners[width % 4]}\n\n{textwrap.fill(text, width)}") for name, text in texts for width in range(60, 90)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and {r.doc_id for r in found} >= {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"}
+    assert all(r.license == r.doc_id for r in found)
+
+
 def test_whole_licences_are_known(spark):
     published = {name: text for name, text in reversed(licenses.KNOWN_LICENSES) if len(text) > 5000}
     assert published.keys() >= {"Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"}
