@@ -7,14 +7,16 @@ is skipped, so the same word is cut in different ways, while the same seed alway
 cuts a text alike.  Every way decodes to the original text.
 
 No piece goes on after white space has followed another character.  Texts can
-thus be cut there into words, each different word is segmented once for many
-texts, and the agendas of all words are worked off side by side.
+thus be cut there into words, and the agendas of many words are worked off side by
+side.  Every occurrence of a word has a key of its own, from the seed, the text and
+its place there.  Occurrences in which no merge is skipped share one cut.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,6 @@ from pyspark.sql import functions as F
 from lifecycle_marts.llm.textblocks import text_bytes
 
 DROPOUT = 0.1
-VARIANTS = 4
-"""Ways to cut a word that take turns within a text."""
-
 _SPACE_MARK = "▁"
 _TEXT_AT_ONCE = 1 << 22
 """Bytes of texts that are encoded together; a longer text is taken alone, a part of its words at a time."""
@@ -50,6 +49,14 @@ def _is_skipped(keys: np.ndarray, places: np.ndarray, numbers: np.ndarray, dropo
     return mixed >> np.uint64(11) < np.uint64(int(dropout * (1 << 53)))
 
 
+def _word_keys(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Keys of the words at ``places`` of the texts with the hashes ``seeds``."""
+    mixed = seeds + places.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
 @dataclass(frozen=True)
 class PieceVocabulary:
     """Pieces that merges can make, with rank and number, and the pieces for single bytes."""
@@ -137,9 +144,13 @@ class Segmenter:
         at = np.searchsorted(self.pairs, keys)
         return np.where(self.pairs[at] == keys, self.ranks[at], _NEVER), self.made[at]
 
-    def segment(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def segment(
+        self, words: list[str], keys: np.ndarray, dropout: float, merges: list[np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the pieces of all words, one word after the other, and how many each word has.
 
+        ``merges`` receives arrays with the word, place and piece of every merge.
+
         In each round, every word takes the best candidate from its agenda: the one
         of the lowest rank, and of these the first.
         """
@@ -174,6 +185,8 @@ class Segmenter:
                 merged = np.arange(len(word))
             if not len(merged):
                 continue
+            if merges is not None:
+                merges.append(np.stack((word[merged], places[best], made[best])))
             symbols[best] = made[best]
             ranks[best] = ranks[best + 1]
             stays = np.ones(len(symbols), bool)
@@ -206,18 +219,13 @@ class Encoder:
 
     def __init__(self, vocabulary: PieceVocabulary, seed: int, dropout: float):
         self.segmenter, self.seed, self.dropout = Segmenter(vocabulary), seed, dropout
-        self.variants = VARIANTS if dropout else 1
-
-    def _all_pieces(self, names: list[bytes], ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of words, one after the other, and how many each has; ``ways`` has each word's place in ``names`` and its variant."""
-        hashes = np.fromiter((xxhash.xxh64_intdigest(x, self.seed & _64_BITS) for x in names), np.uint64, len(names))
-        texts = [x.decode().replace(_SPACE_MARK, _OWN_MARK).replace(" ", _SPACE_MARK) for x in names]
-        name, variant = np.divmod(ways, self.variants)
-        keys = hashes[name] + variant.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        cut = [
-            self._pieces(list(map(texts.__getitem__, name[part : part + _CUT_AT_ONCE].tolist())), keys[part : part + _CUT_AT_ONCE])
-            for part in range(0, len(ways), _CUT_AT_ONCE)
-        ]
+
+    def _cut_alone(self, marked: list[str], which: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of the words ``which`` of ``marked`` under their keys, one after the other, and how many each has."""
+        cut = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        for part in range(0, len(which), _CUT_AT_ONCE):
+            some = slice(part, part + _CUT_AT_ONCE)
+            cut.append(self._pieces(list(map(marked.__getitem__, which[some].tolist())), keys[some]))
         pools, lengths = zip(*cut, strict=True)
         return np.concatenate(pools), np.concatenate(lengths)
 
@@ -232,6 +240,40 @@ class Encoder:
         order = np.argsort(owner, kind="stable")
         return np.concatenate(parts)[order], np.bincount(owner, minlength=len(marked))
 
+    def _cut_words(self, names: list[bytes], name: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of different cuts, one after the other, how many each has, and the cut of every occurrence.
+
+        ``name`` has each occurrence's place in ``names``, and ``keys`` its key.
+        """
+        marked = [x.decode().replace(_SPACE_MARK, _OWN_MARK).replace(" ", _SPACE_MARK) for x in names]
+        if not self.dropout:
+            return *self._cut_alone(marked, np.arange(len(marked)), np.zeros(len(marked), np.uint64)), name
+        # In a long word some merge is nearly always skipped, so that it has no cut to share.
+        alone = np.fromiter((len(x) >= _LONG_WORD for x in marked), bool, len(marked))
+        short, pools, counts = np.flatnonzero(~alone), [np.zeros(0, np.int32)], np.zeros(len(marked), np.int64)
+        merges = [np.zeros((3, 0), np.int64)]
+        for part in range(0, len(short), _CUT_AT_ONCE):
+            some, made = short[part : part + _CUT_AT_ONCE], []
+            pool, counts[some] = self.segmenter.segment([marked[n] for n in some.tolist()], keys[:0], 0, made)
+            pools.append(pool)
+            merges += [np.stack((some[word], places, numbers)) for word, places, numbers in made]
+        word, places, numbers = np.concatenate(merges, axis=1)
+        order, widths = np.argsort(word, kind="stable"), np.bincount(word, minlength=len(marked))
+        places, numbers, begins = places[order], numbers[order], np.cumsum(widths) - widths
+
+        own = alone[name]
+        for part in range(0, len(name), _COPIED_AT_ONCE):
+            some = name[part : part + _COPIED_AT_ONCE]
+            width = widths[some]
+            ends, occurrence = np.cumsum(width), np.repeat(np.arange(part, part + len(some)), width)
+            at = np.repeat(begins[some] - ends + width, width) + np.arange(len(occurrence))
+            own[occurrence[_is_skipped(keys[occurrence], places[at], numbers[at], self.dropout)]] = True
+        own = np.flatnonzero(own)
+        pool, lengths = self._cut_alone(marked, name[own], keys[own])
+        cut = name.astype(np.int64)
+        cut[own] = len(marked) + np.arange(len(own))
+        return np.concatenate((*pools, pool)), np.append(counts, lengths), cut
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of piece numbers; a null or empty text has none."""
         _, offsets = text_bytes(texts)
@@ -250,17 +292,18 @@ class Encoder:
         begins[1:] &= data[:-1] != 0x20
         begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.append(np.flatnonzero(begins), len(data))
+        seeds = np.fromiter(
+            (xxhash.xxh64_intdigest(data[a:b], self.seed & _64_BITS) for a, b in pairwise(offsets.tolist())), np.uint64, len(texts)
+        )
+        first_words = np.searchsorted(starts, offsets)
 
         parts, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         for first in range(0, len(starts) - 1, _WORDS_AT_ONCE):
             edges = starts[first : first + _WORDS_AT_ONCE + 1]
             words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
-            turn = np.arange(first, first + len(edges) - 1) % self.variants
-            way = words.indices.to_numpy() * np.int64(self.variants) + turn
-            used = np.zeros(len(words.dictionary) * self.variants, bool)
-            used[way] = True
-            pool, lengths = self._all_pieces(words.dictionary.to_pylist(), np.flatnonzero(used))
-            at = (np.cumsum(used) - 1)[way]
+            text = np.searchsorted(offsets, edges[:-1], "right") - 1
+            keys = _word_keys(seeds[text], np.arange(first, first + len(text)) - first_words[text])
+            pool, lengths, at = self._cut_words(words.dictionary.to_pylist(), words.indices.to_numpy(), keys)
             begin, count = np.cumsum(lengths) - lengths, lengths[at]
             for part in range(0, len(at), _COPIED_AT_ONCE):
                 own, width = at[part : part + _COPIED_AT_ONCE], count[part : part + _COPIED_AT_ONCE]

@@ -87,6 +87,15 @@ def test_trie_keeps_every_text_apart():
     assert {text: (node.owner, node.rows) for text, node in trie.take()} == {t: (texts.index(t), texts.count(t)) for t in texts}
 
 
+def test_every_occurrence_of_a_word_drops_merges_by_itself():
+    encoder = subword.Encoder(jobs.piece_vocabulary(), 5, 0.1)
+    text = "information " * 5000
+    alone = encoder.encode(pa.array([text]))
+    assert encoder.encode(pa.array(["some other words", None, text]))[2] == alone[0]
+    surfaces = b"|".join(encoder.segmenter.vocabulary.surfaces[x] for x in alone[0].as_py())
+    assert len(set(surfaces.split(b"| "))) > 8
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
 def test_pieces_decode_to_the_text(dropout):
     from sentencepiece import SentencePieceProcessor
