@@ -43,6 +43,7 @@ def read_table(spark: SparkSession, directory: str, name: str, fmt: str | None =
 
     Without ``fmt`` it is CSV if only a CSV export lies there, else Parquet.
     The landing time of a CSV export is read as a timestamp, the rest as text.
+    Quoted values may hold line breaks, so one task reads each file of an export.
     """
     if fmt is None:
         only_csv = not find_paths(spark, table_path(directory, name)) and find_paths(spark, table_path(directory, name, "csv"))
@@ -50,7 +51,7 @@ def read_table(spark: SparkSession, directory: str, name: str, fmt: str | None =
     path = table_path(directory, name, fmt)
     if fmt != "csv":
         return spark.read.format(fmt).load(path)
-    table = read_csv_source(spark, path)
+    table = read_csv_source(spark, path, multi_line=True)
     return table.withColumns({c: F.col(c).cast("timestamp") for c in table.columns if c == "ingested_at"})
 
 
@@ -92,7 +93,7 @@ def load_csv_source(spark: SparkSession, path: str, dataset: str, null_tokens: t
     Raises ``SourceSchemaError`` (a ``ValueError``) naming the dataset and its
     sorted missing columns; an unknown dataset is a ``KeyError``.
     """
-    df = read_csv_source(spark, path, null_tokens)
+    df = read_csv_source(spark, path, null_tokens, multi_line=True)
     missing = missing_columns(df, dataset)
     if missing:
         raise SourceSchemaError(f"{dataset} is missing required columns: {', '.join(missing)}")

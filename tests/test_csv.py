@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from lifecycle_marts import jobs
 from lifecycle_marts.sources.sinks import write_table
-from lifecycle_marts.sources.tables import read_csv_source
+from lifecycle_marts.sources.tables import read_csv_source, read_table
 from tests.conftest import data_dir
 
 
@@ -39,3 +39,9 @@ def test_only_empty_fields_are_null_unless_tokens_are_named(spark, scratch):
     assert plain["1"]["country"] == "NA" and plain["1"]["plan"] == "null" and plain["2"]["country"] is None
     tokens = {r["customer_id"]: r for r in read_csv_source(spark, f"{scratch}/c", null_tokens=("null", "N/A")).collect()}
     assert tokens["1"]["country"] == "NA" and tokens["1"]["plan"] is None and tokens["2"]["plan"] is None
+
+
+def test_line_breaks_in_tables_found_as_csv(spark, scratch):
+    rows = [("1", "two\nlines"), ("2", "one")]
+    write_table(spark.createDataFrame(rows, "id string, note string"), f"{scratch}/notes.csv", "csv")
+    assert sorted(map(tuple, read_table(spark, scratch, "notes").collect())) == rows
