@@ -25,16 +25,20 @@ from lifecycle_marts.operators.joins import checked_join
 SCALE = 256
 BLOCK_ROWS = 1 << 14
 BLOCK_QUERIES = 256
-LARGEST = 1 << 27
-"""Largest quantised component that takes part, so that scores fit 64 bits."""
+LARGEST = 1 << 62
+"""Quantised components stay below this, so that the difference of any two fits 64 bits."""
 
 _ALL = ~np.uint64(0)
 
 
 def quantised(vector: Column, scale: int = SCALE) -> Column:
-    """``floor(scale * x)`` of each component; null for a vector that takes no part."""
-    values = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) * scale <= LARGEST, F.lit(False)))
+    """``floor(scale * x)`` of each component; null for a vector that takes no part.
+
+    A finite component that is too large for 64 bits is an error.
+    """
+    too_large = F.raise_error(F.lit("a component of a vector is too large for scores of 64 bits")).cast("long")
+    values = F.transform(vector, lambda x: F.when(F.abs(x.cast("double")) * scale < LARGEST, F.floor(x.cast("double") * scale)).otherwise(too_large))
+    usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     return F.when(usable, values)
 
 
@@ -119,8 +123,15 @@ def best_rows(query: np.ndarray, lowest: np.ndarray, bitmaps: np.ndarray, allowe
             tied = tied & digit
     sure = _positions(sure)
     rows = np.concatenate((sure, _positions(tied)[: max(0, count - len(sure))]))
-    scores = sum((digit[rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64) << n for n, digit in enumerate(sums))
-    return rows, scores + int(query @ lowest) - int(size[query < 0].sum()) * ((1 << len(bitmaps)) - 1)
+    # Large numbers are added up without a limit of 64 bits, which only the score itself has to keep.
+    reach = max(len(bitmaps), int(np.abs(lowest).max(initial=0)).bit_length())
+    kind = np.int64 if int(size.max(initial=0)).bit_length() + reach + len(query).bit_length() < 62 else object
+    scores = sum((digit[rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(kind) << n for n, digit in enumerate(sums))
+    below = int(size[query < 0].astype(kind).sum()) * ((1 << len(bitmaps)) - 1)
+    scores = scores + int(query.astype(kind) @ lowest.astype(kind)) - below
+    if any(abs(int(x)) >= 1 << 63 for x in scores):
+        raise OverflowError("the inner product of two vectors does not fit 64 bits")
+    return rows, scores.astype(np.int64)
 
 
 def _search(count: int):
@@ -153,8 +164,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, scal
     score, the inner product of the quantised vectors.  Ties go to the smaller
     vec_id; rows with the query's own vec_id are left out.  A shorter vector counts
     as if it ended in zeros.  Rows with a null id take no part, nor do vectors that
-    are null or have a component that is null, not finite or, quantised, beyond
-    ``LARGEST``.
+    are null or have a component that is null or not finite.  A score that does not
+    fit 64 bits is an error.
     """
     spark = vectors.sparkSession
 

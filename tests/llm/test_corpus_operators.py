@@ -204,6 +204,18 @@ def test_licences_in_other_spelling(spark, nothing):
     found = {r.doc_id: (r.license, r.notices) for r in licenses.scan_licenses(rows).collect()}
     assert found == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, [])}
     assert licenses.scan_licenses(nothing).count() == 0
+def test_large_vectors_take_part(spark):
+    rows = [(0, [1.0, 0.0]), (1, [600_000.0, 1.0]), (2, [-1e6, 3.0]), (3, [2.0, 5.0]), (4, [float("inf"), 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = bitsliced_search.nearest_vectors(table, table.where("vec_id in (0, 2)"), 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [
+        (q, v, int(sum(a * b for a, b in zip(rows[q][1], rows[v][1], strict=True))) << 16) for q, v in ((0, 1), (0, 3), (0, 2), (2, 0), (2, 3), (2, 1))
+    ]
+    with pytest.raises(Exception, match="64 bits"):
+        huge = spark.createDataFrame([(0, [1e12]), (1, [1e12])], table.schema)
+        bitsliced_search.nearest_vectors(huge, huge).collect()
+
+
 def test_licences_in_any_line_width(spark):
     # Made-up owners above the texts, which are wrapped as files have them.
     owners = ["Copyright (c) 2020 Ann", "Copyright Ann and other authors", "(c) 2020 Ann", "© Ann\nAll rights reserved."]
