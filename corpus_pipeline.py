@@ -38,9 +38,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents' pieces in place of their text."""
-    pieces = subword.encoded(F.col("text"), jobs.piece_vocabulary())
-    return docs.select("doc_id", "lang", "source", pieces.alias("token_ids"))
+    """The documents' pieces in place of their text, and whether they decode to it."""
+    vocabulary = jobs.piece_vocabulary()
+    pieces = docs.select("doc_id", "lang", "source", "text", subword.encoded(F.col("text"), vocabulary).alias("token_ids"))
+    restored = subword.decoded(F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))
+    return pieces.select("doc_id", "lang", "source", "token_ids", restored.alias("restored"))
 
 
 STAGES = [
@@ -48,7 +50,7 @@ STAGES = [
     ("exact dedup", drop_exact_copies),
     ("SimHash near-dedup", drop_near_copies),
     ("mixing sources to target weights", mix_by_source),
-    ("SentencePiece encoding", encode),
+    ("SentencePiece encoding and decoding", encode),
 ]
 
 

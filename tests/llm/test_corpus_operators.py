@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lifecycle_marts.llm import (
     bitsliced_search, exact_dedup, jobs, language, licenses, mixing, quality, sharding, simhash, subword, warc,
 )
@@ -216,6 +217,11 @@ def test_large_vectors_take_part(spark):
         bitsliced_search.nearest_vectors(huge, huge).collect()
 
 
+def test_the_last_stage_tells_whether_pieces_restore_the_text(spark, docs):
+    rows = corpus_pipeline.encode(spark, docs, "").collect()
+    assert len(rows) == len(ROWS) + 2 and all(r.restored for r in rows)
+
+
 def test_licences_in_any_line_width(spark):
     # Made-up owners above the texts, which are wrapped as files have them.
     owners = ["Copyright (c) 2020 Ann", "Copyright Ann and other authors", "(c) 2020 Ann", "© Ann\nAll rights reserved."]
