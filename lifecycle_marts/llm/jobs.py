@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecycle_marts.llm import bitsliced_search, exact_dedup, language, licenses, mixing, quality, sharding, simhash, subword, warc
+from lifecycle_marts.llm import (
+    bitsliced_search, exact_dedup, language, licenses, mixing, packing, phrases, quality, sharding, simhash, subword, warc,
+)
 from lifecycle_marts.sources import read_table
 from lifecycle_marts.workspace import new_work_dir
 
@@ -105,3 +107,18 @@ def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = docs.select("doc_id", "text", subword.encoded(F.col("text"), vocabulary).alias("token_ids"))
     restored = subword.decoded(F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))
     return pieces.select("doc_id", "token_ids", F.size("token_ids").alias("tokens"), restored.alias("restored"))
+
+
+def mine_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, source_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, source_dir: str, room: int = 1024, folder: str | None = None) -> DataFrame:
+    """Where each document's tokens go in sequences of ``room`` tokens; ``folder`` or TOKENIZER_DIR has ``byte_bpe_50k.json``."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.token_pieces(read_table(spark, source_dir, "documents"), tokenizer, room, end_token=2)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.packed_pieces(pieces, room)
