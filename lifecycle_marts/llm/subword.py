@@ -29,7 +29,7 @@ from lifecycle_marts.llm.textblocks import text_bytes
 
 DROPOUT = 0.1
 _SPACE_MARK = "▁"
-_TEXT_AT_ONCE = 1 << 22
+_TEXT_AT_ONCE = 1 << 20
 """Bytes of texts that are encoded together; a longer text is taken alone, a part of its words at a time."""
 
 _WORDS_AT_ONCE = 1 << 20
@@ -40,6 +40,7 @@ _LONG_WORD = 200
 
 _64_BITS = (1 << 64) - 1
 _NEVER = np.int64(1 << 30)
+_SLOT_BITS = 20
 
 
 def _is_skipped(keys: np.ndarray, places: np.ndarray, numbers: np.ndarray, dropout: float) -> np.ndarray:
@@ -57,6 +58,12 @@ def _word_keys(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def _ranges(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that start at ``begins``, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 @dataclass(frozen=True)
 class PieceVocabulary:
     """Pieces that merges can make, with rank and number, and the pieces for single bytes."""
@@ -137,67 +144,79 @@ class Segmenter:
             for piece, (rank, number) in merges.items() for cut in range(1, len(piece)) if piece[:cut] in merges and piece[cut:] in merges
         )
         self.pairs, self.ranks, self.made = np.array([*pairs, (1 << 62, _NEVER, 0)], np.int64).T.copy()
+        # Where each pair is, by a hash; pairs that share a slot are looked up by search.
+        slots = self._slot(self.pairs)
+        self.at_slot = np.full(1 << _SLOT_BITS, len(self.pairs) - 1, np.int64)
+        self.at_slot[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(self.pairs)))
+
+    @staticmethod
+    def _slot(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and number of the piece that each pair of symbols makes; ``_NEVER`` where there is none."""
         keys = left << 32 | right
-        at = np.searchsorted(self.pairs, keys)
+        at = self.at_slot[self._slot(keys)]
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.searchsorted(self.pairs, keys[shared])
         return np.where(self.pairs[at] == keys, self.ranks[at], _NEVER), self.made[at]
 
     def segment(
-        self, words: list[str], keys: np.ndarray, dropout: float, merges: list[np.ndarray] | None = None
+        self, points: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float, merges: list[np.ndarray] | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the pieces of all words, one word after the other, and how many each word has.
 
-        ``merges`` receives arrays with the word, place and piece of every merge.
+        ``points`` has the characters of words with the given ``lengths``.  ``merges`` receives arrays with the word, place and piece of every merge.
 
         In each round, every word takes the best candidate from its agenda: the one
-        of the lowest rank, and of these the first.
+        of the lowest rank, and of these the first.  Symbols are linked to their
+        neighbours; once half of the words are done, the others are moved together.
         """
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        words = len(lengths)
         at = np.minimum(np.searchsorted(self.characters, points), len(self.characters) - 1)
         symbols = np.where(self.characters[at] == points, self.character_ids[at], self.unknown + points)
-        word, ends = np.arange(len(words)), np.cumsum(lengths)
+        word, ends = np.arange(words), np.cumsum(lengths)
         places = np.arange(len(symbols)) - np.repeat(ends - lengths, lengths)
-        ranks, made = self._candidates(symbols, np.append(symbols[1:], 0))
+        ranks, made = self._candidates(symbols, np.append(symbols[1:], 0)[: len(symbols)])
         ranks[ends - 1] = _NEVER
         done_words, done_symbols = [], []
         while len(word):
-            begins = np.cumsum(lengths) - lengths
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), begins)
-            ready = best >> 32 == _NEVER
-            if ready.any():
-                gone = np.repeat(ready, lengths)
-                done_words.append(np.repeat(word[ready], lengths[ready]))
-                done_symbols.append(symbols[gone])
-                symbols, places, ranks, made = symbols[~gone], places[~gone], ranks[~gone], made[~gone]
-                word, lengths, best = word[~ready], lengths[~ready], best[~ready]
-                best = (best & 0xFFFFFFFF) - np.cumsum(gone)[best & 0xFFFFFFFF]
-            else:
-                best &= 0xFFFFFFFF
-            if dropout and len(word):
-                skipped = _is_skipped(keys[word], places[best], made[best], dropout)
-                ranks[best[skipped]] = _NEVER
-                merged = np.flatnonzero(~skipped)
-                best = best[merged]
-            else:
-                merged = np.arange(len(word))
-            if not len(merged):
-                continue
-            if merges is not None:
-                merges.append(np.stack((word[merged], places[best], made[best])))
-            symbols[best] = made[best]
-            ranks[best] = ranks[best + 1]
-            stays = np.ones(len(symbols), bool)
-            stays[best + 1] = False
-            symbols, places, ranks, made = symbols[stays], places[stays], ranks[stays], made[stays]
-            lengths[merged] -= 1
-            best -= np.arange(len(best))
-            ends, begins = np.cumsum(lengths)[merged] - 1, (np.cumsum(lengths) - lengths)[merged]
-            for changed in (best[best < ends], best[best > begins] - 1):
-                ranks[changed], made[changed] = self._candidates(symbols[changed], symbols[changed + 1])
-            ranks[ends] = _NEVER
+            ends, nowhere = np.cumsum(lengths), len(symbols)
+            begins = ends - lengths
+            # One more symbol stands for what lies before and after a word.
+            symbols, made = np.append(symbols, -1), np.append(made, 0)
+            agenda = np.append(ranks, _NEVER) << 32 | np.arange(nowhere + 1)
+            after, before = np.arange(1, nowhere + 2), np.arange(-1, nowhere)
+            after[ends - 1] = before[begins] = nowhere
+            while True:
+                best = np.minimum.reduceat(agenda[:-1], begins)
+                busy = np.flatnonzero(best < _NEVER << 32)
+                if 2 * len(busy) < len(word) or not len(busy):
+                    break
+                best = best[busy] & 0xFFFFFFFF
+                if dropout:
+                    skipped = _is_skipped(keys[word[busy]], places[best], made[best], dropout)
+                    agenda[best[skipped]] |= _NEVER << 32
+                    best, busy = best[~skipped], busy[~skipped]
+                if merges is not None:
+                    merges.append(np.stack((word[busy], places[best], made[best])))
+                gone = after[best]
+                following, previous = after[gone], before[best]
+                symbols[best], symbols[gone] = made[best], -1
+                agenda[gone] |= _NEVER << 32
+                after[best], before[following] = following, best
+                for left, right in ((best, following), (previous, best)):
+                    rank, made[left] = self._candidates(symbols[left], symbols[right])
+                    agenda[left] = rank << 32 | left
+            stays, busy_words = symbols[:-1] >= 0, np.zeros(len(word), bool)
+            busy_words[busy] = True
+            lengths, busy_symbols = np.add.reduceat(stays, begins, dtype=np.int64), np.repeat(busy_words, lengths)
+            done = stays & ~busy_symbols
+            done_words.append(np.repeat(word[~busy_words], lengths[~busy_words]))
+            done_symbols.append(symbols[:-1][done])
+            stays &= busy_symbols
+            symbols, made, places, ranks = symbols[:-1][stays], made[:-1][stays], places[stays], agenda[:-1][stays] >> 32
+            word, lengths = word[busy_words], lengths[busy_words]
         if not done_words:
             return np.zeros(0, np.int32), lengths
         word, symbols = np.concatenate(done_words), np.concatenate(done_symbols)
@@ -211,7 +230,7 @@ class Segmenter:
             strange = np.repeat(symbols >= self.unknown, widths)
             word, symbols = np.repeat(word, widths), np.repeat(symbols, widths)
             symbols[strange] = [number for some in pieces for number in some]
-        return symbols.astype(np.int32), np.bincount(word, minlength=len(words))
+        return symbols.astype(np.int32), np.bincount(word, minlength=words)
 
 
 class Encoder:
@@ -220,59 +239,62 @@ class Encoder:
     def __init__(self, vocabulary: PieceVocabulary, seed: int, dropout: float):
         self.segmenter, self.seed, self.dropout = Segmenter(vocabulary), seed, dropout
 
-    def _cut_alone(self, marked: list[str], which: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of the words ``which`` of ``marked`` under their keys, one after the other, and how many each has."""
+    def _cut_alone(self, points: np.ndarray, begins: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of the words that begin at ``begins`` of ``points`` under their keys, one after the other, and how many each has."""
         cut = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
-        for part in range(0, len(which), _CUT_AT_ONCE):
+        for part in range(0, len(begins), _CUT_AT_ONCE):
             some = slice(part, part + _CUT_AT_ONCE)
-            cut.append(self._pieces(list(map(marked.__getitem__, which[some].tolist())), keys[some]))
-        pools, lengths = zip(*cut, strict=True)
-        return np.concatenate(pools), np.concatenate(lengths)
-
-    def _pieces(self, marked: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        long = [n for n, x in enumerate(marked) if len(x) >= _LONG_WORD]
-        if not long:
-            return self.segmenter.segment(marked, keys, self.dropout)
-        short = np.setdiff1d(np.arange(len(marked)), long)
-        pool, counts = self.segmenter.segment([marked[n] for n in short], keys[short], self.dropout)
-        parts = [pool, *(np.array(segment_long(marked[n], int(keys[n]), self.segmenter.vocabulary, self.dropout), np.int32) for n in long)]
-        owner = np.repeat(np.append(short, long), np.append(counts, [len(x) for x in parts[1:]]))
+            cut.append(self._pieces(points, begins[some], lengths[some], keys[some]))
+        pools, counts = zip(*cut, strict=True)
+        return np.concatenate(pools), np.concatenate(counts)
+
+    def _pieces(self, points: np.ndarray, begins: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        long, short = np.flatnonzero(lengths >= _LONG_WORD), np.flatnonzero(lengths < _LONG_WORD)
+        pool, counts = self.segmenter.segment(points[_ranges(begins[short], lengths[short])], lengths[short], keys[short], self.dropout)
+        if not len(long):
+            return pool, counts
+        words = ("".join(map(chr, points[begins[n] : begins[n] + lengths[n]].tolist())) for n in long)
+        parts = [np.array(segment_long(word, int(keys[n]), self.segmenter.vocabulary, self.dropout), np.int32) for word, n in zip(words, long, strict=True)]
+        owner = np.repeat(np.append(short, long), np.append(counts, [len(x) for x in parts]))
         order = np.argsort(owner, kind="stable")
-        return np.concatenate(parts)[order], np.bincount(owner, minlength=len(marked))
+        return np.concatenate((pool, *parts))[order], np.bincount(owner, minlength=len(begins))
 
-    def _cut_words(self, names: list[bytes], name: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _cut_words(self, names: pa.Array, name: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pieces of different cuts, one after the other, how many each has, and the cut of every occurrence.
 
         ``name`` has each occurrence's place in ``names``, and ``keys`` its key.
         """
-        marked = [x.decode().replace(_SPACE_MARK, _OWN_MARK).replace(" ", _SPACE_MARK) for x in names]
+        data, offsets = text_bytes(names)
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
+        points[points == ord(_SPACE_MARK)] = ord(_OWN_MARK)
+        points[points == ord(" ")] = ord(_SPACE_MARK)
+        lengths = np.add.reduceat(data & 0xC0 != 0x80, offsets[:-1], dtype=np.int64)
+        starts = np.cumsum(lengths) - lengths
         if not self.dropout:
-            return *self._cut_alone(marked, np.arange(len(marked)), np.zeros(len(marked), np.uint64)), name
+            return *self._cut_alone(points, starts, lengths, np.zeros(len(names), np.uint64)), name
         # In a long word some merge is nearly always skipped, so that it has no cut to share.
-        alone = np.fromiter((len(x) >= _LONG_WORD for x in marked), bool, len(marked))
-        short, pools, counts = np.flatnonzero(~alone), [np.zeros(0, np.int32)], np.zeros(len(marked), np.int64)
+        alone = lengths >= _LONG_WORD
+        short, pools, counts = np.flatnonzero(~alone), [np.zeros(0, np.int32)], np.zeros(len(names), np.int64)
         merges = [np.zeros((3, 0), np.int64)]
         for part in range(0, len(short), _CUT_AT_ONCE):
             some, made = short[part : part + _CUT_AT_ONCE], []
-            pool, counts[some] = self.segmenter.segment([marked[n] for n in some.tolist()], keys[:0], 0, made)
+            pool, counts[some] = self.segmenter.segment(points[_ranges(starts[some], lengths[some])], lengths[some], keys[:0], 0, made)
             pools.append(pool)
             merges += [np.stack((some[word], places, numbers)) for word, places, numbers in made]
         word, places, numbers = np.concatenate(merges, axis=1)
-        order, widths = np.argsort(word, kind="stable"), np.bincount(word, minlength=len(marked))
+        order, widths = np.argsort(word, kind="stable"), np.bincount(word, minlength=len(names))
         places, numbers, begins = places[order], numbers[order], np.cumsum(widths) - widths
 
         own = alone[name]
         for part in range(0, len(name), _COPIED_AT_ONCE):
             some = name[part : part + _COPIED_AT_ONCE]
-            width = widths[some]
-            ends, occurrence = np.cumsum(width), np.repeat(np.arange(part, part + len(some)), width)
-            at = np.repeat(begins[some] - ends + width, width) + np.arange(len(occurrence))
+            occurrence, at = np.repeat(np.arange(part, part + len(some)), widths[some]), _ranges(begins[some], widths[some])
             own[occurrence[_is_skipped(keys[occurrence], places[at], numbers[at], self.dropout)]] = True
         own = np.flatnonzero(own)
-        pool, lengths = self._cut_alone(marked, name[own], keys[own])
+        pool, own_counts = self._cut_alone(points, starts[name[own]], lengths[name[own]], keys[own])
         cut = name.astype(np.int64)
-        cut[own] = len(marked) + np.arange(len(own))
-        return np.concatenate((*pools, pool)), np.append(counts, lengths), cut
+        cut[own] = len(names) + np.arange(len(own))
+        return np.concatenate((*pools, pool)), np.append(counts, own_counts), cut
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of piece numbers; a null or empty text has none."""
@@ -303,12 +325,10 @@ class Encoder:
             words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
             text = np.searchsorted(offsets, edges[:-1], "right") - 1
             keys = _word_keys(seeds[text], np.arange(first, first + len(text)) - first_words[text])
-            pool, lengths, at = self._cut_words(words.dictionary.to_pylist(), words.indices.to_numpy(), keys)
+            pool, lengths, at = self._cut_words(words.dictionary, words.indices.to_numpy(), keys)
             begin, count = np.cumsum(lengths) - lengths, lengths[at]
             for part in range(0, len(at), _COPIED_AT_ONCE):
-                own, width = at[part : part + _COPIED_AT_ONCE], count[part : part + _COPIED_AT_ONCE]
-                ends = np.cumsum(width)
-                parts.append(pool[np.repeat(begin[own] - ends + width, width) + np.arange(ends[-1])])
+                parts.append(pool[_ranges(begin[at[part : part + _COPIED_AT_ONCE]], count[part : part + _COPIED_AT_ONCE])])
             counts.append(count)
         total = np.cumsum(np.concatenate(counts))
         return pa.ListArray.from_arrays(total[np.searchsorted(starts, offsets)].astype(np.int32), np.concatenate(parts))
