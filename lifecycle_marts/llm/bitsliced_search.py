@@ -8,19 +8,20 @@ for each digit.  Going from the highest digit down, these split the rows into
 those surely among the best and those that still tie; ties that remain at the
 end are settled by the smaller identifier.
 
-Every block of queries meets every block of the index, in tasks of equal size.
+Every block of queries meets every block of the index where that block is stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifecycle_marts.operators.joins import checked_join
+from lifecycle_marts.operators.joins import BROADCAST_BYTE_LIMIT, materialise
 
 SCALE = 256
 BLOCK_ROWS = 1 << 14
@@ -164,21 +165,29 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, scal
     score, the inner product of the quantised vectors.  Ties go to the smaller
     vec_id; rows with the query's own vec_id are left out.  A shorter vector counts
     as if it ended in zeros.  Rows with a null id take no part, nor do vectors that
-    are null or have a component that is null or not finite.  A score that does not
-    fit 64 bits is an error.
+    are null or have a component that is null or not finite.  Of several queries with
+    one vec_id, the one with the smallest vector counts.  A score that does not fit 64
+    bits is an error.
     """
     spark = vectors.sparkSession
 
     def usable(rows: DataFrame) -> DataFrame:
         return rows.select(F.col("vec_id").cast("long").alias("id"), quantised(F.col("embedding"), scale).alias("vector")).dropna()
 
-    asked = usable(queries)
+    asked = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     groups = -(-asked.count() // BLOCK_QUERIES) or 1
     asked = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(groups).cast("long")).alias("part")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
+    asked, size = materialise(asked)
+    # Stored once and in even parts; the queries come to the index, as many at a time as may be broadcast.
     index = usable(vectors).mapInArrow(_index_blocks, "ids binary, lowest binary, bitmaps binary")
-    index = index.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-    # The pairs of blocks are few and costly, so they are dealt out evenly.
-    pairs = checked_join(index, asked, "part").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    found = pairs.mapInArrow(_search(count), "query_id long, vec_id long, score long")
+    index = index.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint()
+    at_once = max(1, groups * BROADCAST_BYTE_LIMIT // max(size, 1))
+    found = []
+    for first in range(0, groups, at_once):
+        last = min(first + at_once, groups) - 1
+        parts = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long")))
+        pairs = index.withColumn("part", parts).join(F.broadcast(asked.where(F.col("part").between(first, last))), "part")
+        found.append(pairs.mapInArrow(_search(count), "query_id long, vec_id long, score long"))
+    found = reduce(DataFrame.unionByName, found)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -120,11 +120,14 @@ def _long_forms(file: str) -> Iterator[str]:
         yield from (terms, terms + end)
 
 
-# Public licence texts and common one-line notices, with their SPDX identifiers.
+# Public licence texts with their SPDX identifiers.
 KNOWN_LICENSES: tuple[tuple[str, str], ...] = (
     *((name, text) for name, (texts, _) in _SHORT.items() for text in texts),
     *((name, f"{title}\n\n{text}") for name, (texts, titles) in _SHORT.items() for title in titles for text in texts),
     *((file.partition("_")[0], text) for file in _LONG for text in _long_forms(file)),
+)
+# Common lines that name a licence without being one.
+KNOWN_NOTICES: tuple[tuple[str, str], ...] = (
     *((name, f"{notice} {called}.") for name, names in _CALLED.items() for called in names for notice in _NOTICES),
     *((name, f"SPDX-License-Identifier: {name}") for name in sorted({*_SHORT, *_CALLED, *(file.partition("_")[0] for file in _LONG)})),
 )
@@ -176,22 +179,28 @@ def _known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...]) -> d
     return {row["digest"]: row["license"] for row in digests.where(F.col("digest").isNotNull()).collect()}
 
 
-def scan_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LICENSES) -> DataFrame:
-    """Licences of every row of ``docs`` (doc_id, text), as pairs of name and text in ``known``.
+def scan_licenses(
+    docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LICENSES, notices: tuple[tuple[str, str], ...] = KNOWN_NOTICES
+) -> DataFrame:
+    """Licences of every row of ``docs`` (doc_id, text), as pairs of name and text in ``known`` and ``notices``.
 
-    Returns doc_id, digest (of the canonical text), license (the known licence
-    that the entire text is, or null) and notices (sorted names of the known
-    texts that stand on a line of their own, or an empty array).  Every row gives
-    one row, repeated ones too; a null or empty text has neither.
+    Returns doc_id, digest (of the canonical text), license (the licence in ``known``
+    that the entire text is, or null) and notices (sorted names of the licences and
+    notices that stand on a line of their own, or an empty array).  A text that is only
+    a notice is no licence.  Every row gives one row, repeated ones too; a null or empty
+    text has neither.
     """
-    by_digest = _known_digests(docs.sparkSession, known)
-    lookup = F.create_map(*(F.lit(x) for pair in sorted(by_digest.items()) for x in pair)) if by_digest else None
+    spark = docs.sparkSession
+    by_digest = _known_digests(spark, known)
+    on_lines = _known_digests(spark, notices) | by_digest
     lines = docs.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
     found = F.array().cast("array<string>")
-    if by_digest:
+    if on_lines:
+        lookup = F.create_map(*(F.lit(x) for pair in sorted(on_lines.items()) for x in pair))
         found = F.transform("lines", lambda line: F.try_element_at(lookup, F.sha2(line.cast("binary"), 256)))
-    notices = F.array_sort(F.array_distinct(F.array_compact(found)))
-    scanned = lines.select("doc_id", canonical_digest(F.col("lines")).alias("digest"), notices.alias("notices"))
+    scanned = lines.select(
+        "doc_id", canonical_digest(F.col("lines")).alias("digest"), F.array_sort(F.array_distinct(F.array_compact(found))).alias("notices")
+    )
     # As many rows as there are known texts.
-    names = docs.sparkSession.createDataFrame(sorted(by_digest.items()), "digest string, license string")
+    names = spark.createDataFrame(sorted(by_digest.items()), "digest string, license string")
     return scanned.join(F.broadcast(names), "digest", "left").select("doc_id", "digest", "license", "notices")

@@ -242,3 +242,40 @@ def test_whole_licences_are_known(spark):
     assert len(found) == len(rows) > len(published) + 2 and all(r.license == r.doc_id for r in found)
 
 
+
+
+def test_a_lone_notice_is_no_licence(spark):
+    rows = [(0, "Licensed under the MIT License."), (1, "SPDX-License-Identifier: ISC\n"), (2, dict(licenses.KNOWN_LICENSES[:1])["MIT"])]
+    found = {r.doc_id: (r.license, r.notices) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: (None, ["MIT"]), 1: (None, ["ISC"]), 2: ("MIT", ["MIT"])}
+
+
+def test_queries_come_to_the_index(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    table = spark.createDataFrame([(n, x.tolist()) for n, x in enumerate(random.normal(size=(700, 5)))], "vec_id long, embedding array<double>")
+    asked = table.where("vec_id % 2 = 0")
+    whole = bitsliced_search.nearest_vectors(table, asked.unionAll(asked), 3)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert "bitmaps" not in "".join(line for line in plan.splitlines() if "Exchange" in line)
+    monkeypatch.setattr(bitsliced_search, "BROADCAST_BYTE_LIMIT", 1)
+    assert {tuple(r) for r in whole.collect()} == {tuple(r) for r in bitsliced_search.nearest_vectors(table, asked, 3).collect()}
+    assert whole.count() == 350 * 3
+
+
+def test_pieces_do_not_depend_on_how_much_is_encoded_at_once(monkeypatch):
+    texts = pa.array([*TEXTS, "information about repeated words " * 400, "ü" * 300])
+    found = []
+    for size in (1 << 8, 1 << 22):
+        monkeypatch.setattr(subword, "_TEXT_AT_ONCE", size)
+        found.append(subword.Encoder(jobs.piece_vocabulary(), 5, 0.2).encode(texts))
+    assert found[0] == found[1]
+
+
+def test_many_words_at_once_are_cut_like_single_ones():
+    vocabulary = jobs.piece_vocabulary()
+    words = ["▁information", "▁repeated", "▁über", "▁x", "▁▁▁lines", "▁日本語"] * 50
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(77)
+    points = np.array([ord(x) for word in words for x in word])
+    pool, counts = subword.Segmenter(vocabulary).segment(points, np.array([len(x) for x in words]), keys, 0.3)
+    alone = [subword.segment_long(word, int(key), vocabulary, 0.3) for word, key in zip(words, keys, strict=True)]
+    assert counts.tolist() == [len(x) for x in alone] and pool.tolist() == [number for some in alone for number in some]
