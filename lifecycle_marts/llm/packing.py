@@ -25,7 +25,8 @@ from lifecycle_marts.llm.textblocks import text_bytes
 from lifecycle_marts.operators.joins import checked_join
 from lifecycle_marts.workspace import checkpoint_root
 
-_TEXT_AT_ONCE = 1 << 23
+_TEXT_AT_ONCE = 1 << 24
+_WORDS_AT_ONCE = 1 << 12
 _PIECES_AT_ONCE = 1 << 18
 _BYTES_AT_ONCE = 1 << 26
 PASSED_ON = 64
@@ -41,7 +42,32 @@ class TokenLists:
     """Cuts texts into tokens of a byte-level vocabulary; each different word is cut only once for some megabytes of text."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        # Each character in the name of a token stands for one byte.
+        self.widths[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _tokens(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _cut_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words, one word after the other, and how many each has.
+
+        Words that begin with a space are cut as one long text, in which they stay apart.
+        """
+        data, offsets = text_bytes(words)
+        begins, padded = offsets[:-1], np.append(data, 0)
+        apart = (padded[begins] != 0x20) | ~_WORD_BYTES[padded[begins + 1]] | (np.diff(offsets) < 2)
+        joined, alone = np.flatnonzero(~apart), np.flatnonzero(apart)
+        parts = [words.take(pa.array(joined[at : at + _WORDS_AT_ONCE])) for at in range(0, len(joined), _WORDS_AT_ONCE)]
+        tokens = np.concatenate([np.zeros(0, np.uint32), *self._tokens([text_bytes(part)[0].tobytes().decode() for part in parts])])
+        word_ends = np.cumsum(np.diff(offsets)[joined])
+        ends = np.searchsorted(np.cumsum(self.widths[tokens]), word_ends) + 1
+        single = self._tokens(words.take(pa.array(alone)).cast(pa.large_string()).to_pylist())
+        counts = np.zeros(len(words), np.int64)
+        counts[joined], counts[alone] = np.diff(ends, prepend=0), [len(x) for x in single]
+        owner = np.repeat(np.append(joined, alone), counts[np.append(joined, alone)])
+        return np.concatenate((tokens, *single))[np.argsort(owner, kind="stable")], counts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts, one text after the other, and the place where each text ends."""
@@ -54,12 +80,11 @@ class TokenLists:
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.append(np.flatnonzero(begins), len(data))
         words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
-        cut = [x.ids for x in self.tokenizer.encode_batch_fast(words.dictionary.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
-        lengths = np.fromiter(map(len, cut), np.int64, len(cut))
-        pool = np.fromiter((token for tokens in cut for token in tokens), np.uint32, int(lengths.sum()))
+        pool, counts = self._cut_words(words.dictionary)
         at = words.indices.to_numpy()
-        ends = np.cumsum(lengths[at])
-        tokens = pool[np.repeat((np.cumsum(lengths) - lengths)[at] - ends + lengths[at], lengths[at]) + np.arange(ends[-1])]
+        lengths = counts[at]
+        ends = np.cumsum(lengths)
+        tokens = pool[np.repeat((np.cumsum(counts) - counts)[at] - ends + lengths, lengths) + np.arange(ends[-1])]
         return tokens, np.append(0, ends)[np.searchsorted(starts, offsets[1:])]
 
 
