@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lifecycle_marts.functions.vocabulary import RAW_TABLES
 from lifecycle_marts.model import LifecycleModel
 from lifecycle_marts.operators import activity, incremental, intents, journeys, marts, metrics, models, quality, repurchase, requests, staging
 from lifecycle_marts.operators.joins import checked_join
@@ -22,7 +23,8 @@ from lifecycle_marts.plans import growth_refresh
 from lifecycle_marts.plans import incremental_load as load_plan
 from lifecycle_marts.plans import order_state as order_state_plan
 from lifecycle_marts.plans import quarantine_build as quarantine_plan
-from lifecycle_marts.sources.tables import read_sources, read_table, source_schema_check as schema_check
+from lifecycle_marts.sources.tables import read_sources, read_table, source_schema_check as schema_check, stored_format, table_path
+from lifecycle_marts.streaming import growth
 from lifecycle_marts.streaming import jobs as streams
 from lifecycle_marts.workspace import latest_version, new_work_dir, read_latest
 
@@ -462,23 +464,27 @@ def _stream_paths(spark: SparkSession, purpose: str, target: str | None) -> tupl
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def _files_of(spark: SparkSession, source_dir: str, table: str) -> str:
+    return table_path(source_dir, table, stored_format(spark, source_dir, table))
+
+
 def stream_ingest_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Ingest raw orders as a file stream into a staged table; returns the table."""
     table, checkpoint = _stream_paths(spark, "stream-ingest-orders", target)
-    streams.ingest_orders_stream(spark, f"{source_dir}/raw_orders.parquet", table, checkpoint)
+    streams.ingest_orders_stream(spark, _files_of(spark, source_dir, "raw_orders"), table, checkpoint)
     return spark.read.parquet(table)
 
 
 def stream_ingest_marketing_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Ingest raw events as a file stream into a staged table; returns the table."""
     table, checkpoint = _stream_paths(spark, "stream-ingest-events", target)
-    streams.ingest_events_stream(spark, f"{source_dir}/raw_marketing_events.parquet", table, checkpoint)
+    streams.ingest_events_stream(spark, _files_of(spark, source_dir, "raw_marketing_events"), table, checkpoint)
     return spark.read.parquet(table)
 
 
 def _stream_aggregate(spark, source_dir, target, table, schema, stage, aggregate, purpose) -> DataFrame:
     result, checkpoint = _stream_paths(spark, purpose, target)
-    stream = streams.read_raw_stream(spark, f"{source_dir}/{table}.parquet", schema)
+    stream = streams.read_raw_stream(spark, _files_of(spark, source_dir, table), schema)
     streams.publish_aggregate(aggregate(stage(stream)), result, checkpoint)
     return read_latest(spark, result)
 
@@ -507,6 +513,13 @@ def stream_events_by_type(spark: SparkSession, source_dir: str, target: str | No
     )
 
 
+def stream_build(spark: SparkSession, source_dir: str, target: str | None = None, files_at_once: int | None = None) -> DataFrame:
+    """Keep the three growth marts current while exports arrive; returns their cells: mart, group_value, measure, value."""
+    root = target or new_work_dir(spark, "stream-build")
+    growth.keep_growth_marts(spark, {name: _files_of(spark, source_dir, table) for name, table in RAW_TABLES.items()}, root, files_at_once)
+    return growth.mart_cells(spark, root)
+
+
 # Exchange formats.
 
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

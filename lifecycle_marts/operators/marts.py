@@ -199,12 +199,17 @@ def channel_performance(dim: DataFrame, staged_orders: DataFrame) -> DataFrame:
         F.coalesce(F.col("revenue").cast(MONEY_SUM), zero_money()).alias("revenue"),
         F.coalesce("purchasing_customers", F.lit(0)).cast("bigint").alias("purchasing_customers"),
     )
-    return out.withColumns(
+    return channel_rates(out).orderBy(F.col("revenue").desc(), F.col("acquisition_channel").asc())
+
+
+def channel_rates(totals: DataFrame) -> DataFrame:
+    """The channel mart's totals with its two rates."""
+    return totals.withColumns(
         {
             "customer_conversion_rate": ratio(F.col("purchasing_customers"), F.col("customers")),
             "revenue_per_customer": ratio(F.col("revenue"), F.col("customers")),
         }
-    ).orderBy(F.col("revenue").desc(), F.col("acquisition_channel").asc())
+    )
 
 
 def completed_per_customer(staged_orders: DataFrame) -> DataFrame:
@@ -245,7 +250,8 @@ def _cohort_measures(grouped) -> DataFrame:
     )
 
 
-def _cohort_rates(df: DataFrame) -> DataFrame:
+def cohort_rates(df: DataFrame) -> DataFrame:
+    """The cohort marts' counts with their two rates."""
     return df.withColumns(
         {
             "purchase_rate": ratio(F.col("purchasers"), F.col("customers")),
@@ -257,7 +263,7 @@ def _cohort_rates(df: DataFrame) -> DataFrame:
 def repeat_purchase(behavior: DataFrame) -> DataFrame:
     """Per signup month (null month last): customers, purchasers, repeat purchasers, two rates."""
     out = _cohort_measures(behavior.groupBy("signup_month"))
-    return _cohort_rates(out).orderBy(F.col("signup_month").asc_nulls_last())
+    return cohort_rates(out).orderBy(F.col("signup_month").asc_nulls_last())
 
 
 def channel_month_cohorts(dim: DataFrame, staged_orders: DataFrame) -> DataFrame:
@@ -266,7 +272,7 @@ def channel_month_cohorts(dim: DataFrame, staged_orders: DataFrame) -> DataFrame
     out = _cohort_measures(
         behavior.where(F.col("acquisition_channel").isNotNull()).groupBy("acquisition_channel", "signup_month")
     )
-    return _cohort_rates(out).orderBy("acquisition_channel", F.col("signup_month").asc_nulls_last())
+    return cohort_rates(out).orderBy("acquisition_channel", F.col("signup_month").asc_nulls_last())
 
 
 def events_by_type(staged_events: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ the current state of each order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifecycle_marts.functions.measures import flag
@@ -13,6 +13,14 @@ from lifecycle_marts.operators.staging import STAGED_TABLES_SQL
 DIM_COLUMNS = ("customer_id", "signup_date", "acquisition_channel", "country", "plan")
 
 
+def survivor_key(order_by: tuple[str, ...] = ()) -> Column:
+    """A customer record as a struct; of repeated records, the one with the smallest struct survives."""
+    order_key = []
+    for name in (*order_by, *DIM_COLUMNS[1:]):
+        order_key += [F.col(name).isNull().alias(f"{name}_missing"), F.col(name).alias(name)]
+    return F.struct(*order_key)
+
+
 def dim_customer(staged_customers: DataFrame, order_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``customer_id``, plus ``signup_month`` and ``is_pro``.
 
@@ -23,12 +31,9 @@ def dim_customer(staged_customers: DataFrame, order_by: tuple[str, ...] = ()) ->
     combines map-side, so an id repeated on many rows never gathers its rows in
     one place and the result does not depend on partitioning or file order.
     """
-    order_key = []
-    for name in (*order_by, *DIM_COLUMNS[1:]):
-        order_key += [F.col(name).isNull().alias(f"{name}_missing"), F.col(name).alias(name)]
     survivor = (
         staged_customers.groupBy("customer_id")
-        .agg(F.min(F.struct(*order_key)).alias("survivor"))
+        .agg(F.min(survivor_key(order_by)).alias("survivor"))
         .select("customer_id", *[F.col(f"survivor.{c}").alias(c) for c in DIM_COLUMNS[1:]])
     )
     return survivor.withColumns(

@@ -19,7 +19,7 @@ from lifecycle_marts.model import LifecycleModel
 from lifecycle_marts.operators.models import DIM_COLUMNS, dim_customer, latest_order_versions
 from lifecycle_marts.operators.quality import QualityCheckError, quality_gate
 from lifecycle_marts.operators.staging import fails_staging, stage_customers
-from lifecycle_marts.plans.batch_build import write_counted, write_model
+from lifecycle_marts.plans.batch_build import write_model
 from lifecycle_marts.sources.tables import SourceSet, assert_source_columns
 from lifecycle_marts.workspace import checkpoint_root
 
@@ -59,7 +59,7 @@ def quarantine_build(spark: SparkSession, raw: SourceSet, output_dir: str, fmt:
     ``quarantine`` has dataset, record_id, reason and record, the record as JSON.
     Raises ``SourceSchemaError`` if a required column is missing and
     ``QualityCheckError`` if the other records still fail a check, before any
-    table is written.
+    table is written.  ``read_published`` reads the tables.
     """
     assert_source_columns(raw)
     checkpoint_root(spark)
@@ -77,6 +77,5 @@ def quarantine_build(spark: SparkSession, raw: SourceSet, output_dir: str, fmt:
     failed = quality_gate(model.raw, model.customers, model.dim, model.fct_order, model.fct_event).where("NOT passed").collect()
     if failed:
         raise QualityCheckError("Quality gate failed: " + "; ".join(f"{r.table_name}.{r.column_name} {r.check_name}" for r in failed))
-    written = {"quarantine": write_counted(reduce(DataFrame.unionByName, bad), f"{output_dir}/quarantine", fmt)}
-    written |= write_model(model, output_dir, fmt)
+    written = write_model(model, output_dir, fmt, {"quarantine": reduce(DataFrame.unionByName, bad)})
     return spark.createDataFrame([(name, *totals) for name, totals in sorted(written.items())], REPORT_SCHEMA)

@@ -38,26 +38,36 @@ def table_path(directory: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(directory, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, directory: str, name: str, fmt: str | None = None) -> DataFrame:
+def stored_format(spark: SparkSession, directory: str, name: str) -> str:
+    """``csv`` if only a CSV export of the table lies in ``directory``, else ``parquet``."""
+    only_csv = not find_paths(spark, table_path(directory, name)) and find_paths(spark, table_path(directory, name, "csv"))
+    return "csv" if only_csv else "parquet"
+
+
+def read_table(spark: SparkSession, directory: str, name: str, fmt: str | None = None, multi_line: bool = True) -> DataFrame:
     """Lazy scan of one table stored as ``<directory>/<name>.<fmt>``.
 
     Without ``fmt`` it is CSV if only a CSV export lies there, else Parquet.
     The landing time of a CSV export is read as a timestamp, the rest as text.
-    Quoted values may hold line breaks, so one task reads each file of an export.
+    Quoted values may hold line breaks, so one task reads each file of an export; with
+    ``multi_line=False``, values hold none and several tasks share a large file.
     """
-    if fmt is None:
-        only_csv = not find_paths(spark, table_path(directory, name)) and find_paths(spark, table_path(directory, name, "csv"))
-        fmt = "csv" if only_csv else "parquet"
+    fmt = fmt or stored_format(spark, directory, name)
     path = table_path(directory, name, fmt)
     if fmt != "csv":
         return spark.read.format(fmt).load(path)
-    table = read_csv_source(spark, path, multi_line=True)
+    table = read_csv_source(spark, path, multi_line=multi_line)
     return table.withColumns({c: F.col(c).cast("timestamp") for c in table.columns if c == "ingested_at"})
 
 
-def read_sources(spark: SparkSession, directory: str, fmt: str | None = None) -> SourceSet:
+def read_sources(spark: SparkSession, directory: str, fmt: str | None = None, multi_line: bool = True) -> SourceSet:
     """Lazy scans of the three raw tables in ``directory``."""
-    return SourceSet(**{ds: read_table(spark, directory, RAW_TABLES[ds], fmt) for ds in RAW_TABLES})
+    return SourceSet(**{ds: read_table(spark, directory, RAW_TABLES[ds], fmt, multi_line) for ds in RAW_TABLES})
+
+
+# An unquoted empty field is null and a quoted one ("") the empty string; a NUL
+# character is the only text treated as a null marker.
+CSV_READ_OPTIONS = {"header": True, "escape": '"', "inferSchema": False, "nullValue": "\u0000"}
 
 
 def read_csv_source(
@@ -70,16 +80,7 @@ def read_csv_source(
     code); white space around values is kept for staging to handle.  ``multi_line``
     allows line breaks inside quoted values, but then one task reads a whole file.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        # An unquoted empty field is null and a quoted one ("") the empty string;
-        # a NUL character is the only text treated as a null marker.
-        .option("nullValue", "\u0000")
-        .csv(path)
-    )
+    df = spark.read.options(**CSV_READ_OPTIONS, multiLine=multi_line).csv(path)
     if null_tokens:
         df = df.select(
             *[F.when(F.col(c).isin(*null_tokens), None).otherwise(F.col(c)).alias(c) for c in df.columns]

@@ -53,9 +53,9 @@ def _versions(spark: SparkSession, pattern: str) -> list[int]:
     return [int(path.split("version=")[-1].split("/")[0]) for path in find_paths(spark, pattern)]
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Highest complete version stored under ``table_dir``, or None when there is none."""
-    return max(_versions(spark, f"{table_dir}/version=*/_SUCCESS"), default=None)
+def latest_version(spark: SparkSession, table_dir: str, before: float = float("inf")) -> int | None:
+    """Highest complete version below ``before`` stored under ``table_dir``, or None when there is none."""
+    return max((n for n in _versions(spark, f"{table_dir}/version=*/_SUCCESS") if n < before), default=None)
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -63,8 +63,13 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/version={latest_version(spark, table_dir)}")
 
 
+def new_version(spark: SparkSession, table_dir: str) -> int:
+    """The next version's number, past half-written ones too."""
+    return max(_versions(spark, f"{table_dir}/version=*"), default=-1) + 1
+
+
 def write_version(df: DataFrame, table_dir: str) -> int:
-    """Write ``df`` as the next version, past half-written ones too; returns its number."""
-    version = max(_versions(df.sparkSession, f"{table_dir}/version=*"), default=-1) + 1
+    """Write ``df`` as the next version and return its number."""
+    version = new_version(df.sparkSession, table_dir)
     df.write.parquet(f"{table_dir}/version={version}")
     return version

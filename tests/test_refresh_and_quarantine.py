@@ -13,7 +13,8 @@ from lifecycle_marts.model import LifecycleModel
 from lifecycle_marts.operators import marts, repurchase
 from lifecycle_marts.plans import growth_refresh
 from lifecycle_marts.plans.quarantine_build import quarantine_build
-from lifecycle_marts.sources.tables import SourceSet, read_csv_source
+from lifecycle_marts.publication import read_published
+from lifecycle_marts.sources.tables import SourceSet
 from lifecycle_marts.workspace import latest_version, read_latest
 from tests.conftest import data_dir
 from tests.fixtures import CUSTOMER_SCHEMA, EVENT_SCHEMA, ORDER_SCHEMA
@@ -83,7 +84,7 @@ def test_bad_records_are_set_aside_with_their_reason(spark, scratch):
             "dim_customer": (2, None), "fct_order": (3, 7), "fct_marketing_event": (1, None), "daily_growth": (2, 4),
             "channel_performance": (2, 7), "repeat_purchase": (1, None), "quarantine": (5, None),
         }
-    aside = {(r["dataset"], r["record_id"]): r for r in read_csv_source(spark, f"{scratch}/quarantine").collect()}
+    aside = {(r["dataset"], r["record_id"]): r for r in read_published(spark, scratch, "quarantine").collect()}
     assert {key: r["reason"] for key, r in aside.items()} == {
         ("customers", "C"): "signup_date is missing", ("orders", "2"): "amount is negative", ("orders", "3"): "order_date is not a date",
         ("orders", "4"): "amount is not a number", ("marketing_events", "1"): "event_date is not a date",

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from lifecycle_marts import jobs
 from lifecycle_marts.operators import marts
 from lifecycle_marts.operators.staging import stage_marketing_events, stage_orders
+from lifecycle_marts.sources.sinks import write_table
+from lifecycle_marts.sources.tables import SourceSchemaError
 from lifecycle_marts.streaming import jobs as streams
 from lifecycle_marts.workspace import read_latest
 from tests.conftest import data_dir
@@ -90,3 +95,15 @@ def test_daily_activations_survive_a_restart(spark, scratch):
     acts = staged.where((F.col("event_type") == "activation") & F.col("event_date").isNotNull())
     expected = acts.groupBy("event_date").agg(F.count_distinct("customer_id"), F.count(F.lit(1)))
     assert_same_rows(read_latest(spark, result), [tuple(r) for r in expected.collect()], "activations")
+
+
+def test_csv_exports_are_a_stream_too(spark, scratch):
+    raw = spark.read.parquet(os.path.join(data_dir("odd"), "raw_orders.parquet"))
+    write_table(raw.repartition(3), f"{scratch}/in/raw_orders.csv", "csv")
+    for n in range(2):
+        assert_same_rows(jobs.stream_ingest_orders(spark, f"{scratch}/in", f"{scratch}/staged"), [tuple(r) for r in stage_orders(raw).collect()], f"run {n}")
+        found = jobs.stream_daily_revenue(spark, f"{scratch}/in", f"{scratch}/daily")
+        assert_same_rows(found, [tuple(r) for r in jobs.stream_daily_revenue(spark, data_dir("odd")).collect()], f"run {n}")
+    write_table(raw.drop("amount"), f"{scratch}/less/raw_orders.csv", "csv")
+    with pytest.raises(SourceSchemaError, match="amount"):
+        jobs.stream_ingest_orders(spark, f"{scratch}/less")
