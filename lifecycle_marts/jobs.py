@@ -10,19 +10,24 @@ use a fresh folder of the session's checkpoint directory.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lifecycle_marts.functions.vocabulary import RAW_TABLES
 from lifecycle_marts.model import LifecycleModel
-from lifecycle_marts.operators import activity, incremental, intents, journeys, marts, metrics, models, quality, repurchase, requests, staging
+from lifecycle_marts.operators import (
+    activity, attribution, incremental, intents, journeys, marts, metrics, models, monitoring, quality, repurchase, requests, staging,
+)
 from lifecycle_marts.operators.joins import checked_join
 from lifecycle_marts.plans import batch_build as build_plan
-from lifecycle_marts.plans import growth_refresh
+from lifecycle_marts.plans import drift as drift_plan
+from lifecycle_marts.plans import erasure, growth_refresh
 from lifecycle_marts.plans import incremental_load as load_plan
 from lifecycle_marts.plans import order_state as order_state_plan
 from lifecycle_marts.plans import quarantine_build as quarantine_plan
+from lifecycle_marts.publication import published
 from lifecycle_marts.sources.tables import read_sources, read_table, source_schema_check as schema_check, stored_format, table_path
 from lifecycle_marts.streaming import growth
 from lifecycle_marts.streaming import jobs as streams
@@ -370,6 +375,16 @@ def answer_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def ask(spark: SparkSession, source_dir: str, question: str, classifier: intents.Classifier | None = None) -> tuple[metrics.MetricRequest, DataFrame]:
+    """The request that a question stands for and its answer; ``ValueError`` if no approved metric answers it."""
+    asked = spark.createDataFrame([(1, question)], "question_id long, question string")
+    found = intents.classify_questions(asked, classifier).first()
+    if found["error"]:
+        raise ValueError(f"No approved metric answers this question ({found['error']})")
+    request, m = metrics.MetricRequest(found["metric"], found["group_by"], found["channel"]), load_model(spark, source_dir)
+    return request, metrics.answer_request(request, m.dim, m.orders, m.events)
+
+
 # Journeys through time.
 
 def lifecycle_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,6 +404,37 @@ def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.revenue_restatement(load_model(spark, source_dir).orders)
 
 
+def expected_final_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What recent months' revenue will be once late orders and refunds are in, judged by how earlier months developed."""
+    return journeys.expected_final_revenue(load_model(spark, source_dir).orders)
+
+
+def time_to_activation(spark: SparkSession, source_dir: str, last_day: date = journeys.LAST_OBSERVED_DAY) -> DataFrame:
+    """Share of each channel's customers activated within any number of days, fair to those who still may."""
+    m = load_model(spark, source_dir)
+    return journeys.time_to_activation(m.dim, m.events, last_day)
+
+
+def path_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue shared among all channels on the way to a purchase, by how much rarer purchases would be without each."""
+    m = load_model(spark, source_dir)
+    return attribution.path_attribution(m.orders, m.events)
+
+
+def unusual_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which signups, activations, orders or revenue were unusually high or low for that weekday."""
+    return monitoring.unusual_days(daily_growth(spark, source_dir))
+
+
+def load_drift(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Each month's loads compared with those before; ``target`` keeps a summary of every load.
+
+    Loads that have a summary there are not read again.
+    """
+    m, folder = load_model(spark, source_dir), target or new_work_dir(spark, "load-summaries")
+    return monitoring.load_drift(drift_plan.summarise_new_loads(spark, {"raw_orders": m.orders, "raw_marketing_events": m.events}, folder))
+
+
 def repurchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance of another order within 90 days for every past buyer, with what happened."""
     m = load_model(spark, source_dir)
@@ -443,6 +489,19 @@ def quarantine_build(spark: SparkSession, source_dir: str, target: str | None =
     return quarantine_plan.quarantine_build(spark, read_sources(spark, source_dir), out, fmt)
 
 
+def erase_customers(
+    spark: SparkSession, source_dir: str, target: str | None = None, customer_ids: Iterable[str] = erasure.TEST_ACCOUNTS
+) -> DataFrame:
+    """Erase customers from the tables built under ``target`` and show what that changes.
+
+    Without tables there, they are first built from all records, whatever their quality.
+    """
+    root = target or new_work_dir(spark, "erase-customers")
+    if published(spark, root) is None:
+        build_plan.write_model(load_model(spark, source_dir), root)
+    return erasure.erase_customers(spark, root, customer_ids)
+
+
 def refresh_daily_growth(
     spark: SparkSession, source_dir: str, target: str | None = None, cutoff: datetime = growth_refresh.DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -17,6 +17,9 @@ from lifecycle_marts.functions.vocabulary import RAW_TABLES, REQUIRED_COLUMNS
 from lifecycle_marts.workspace import find_paths
 
 
+MULTI_LINE_SETTING = "spark.lifecycleMarts.csv.multiLine"
+
+
 class SourceSchemaError(ValueError):
     """A source table lacks required columns."""
 
@@ -44,23 +47,26 @@ def stored_format(spark: SparkSession, directory: str, name: str) -> str:
     return "csv" if only_csv else "parquet"
 
 
-def read_table(spark: SparkSession, directory: str, name: str, fmt: str | None = None, multi_line: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, directory: str, name: str, fmt: str | None = None, multi_line: bool | None = None) -> DataFrame:
     """Lazy scan of one table stored as ``<directory>/<name>.<fmt>``.
 
     Without ``fmt`` it is CSV if only a CSV export lies there, else Parquet.
     The landing time of a CSV export is read as a timestamp, the rest as text.
-    Quoted values may hold line breaks, so one task reads each file of an export; with
-    ``multi_line=False``, values hold none and several tasks share a large file.
+    Quoted values may hold line breaks, so one task reads each file of an export.  Where
+    none does, ``multi_line=False`` lets several tasks share a large file; the setting
+    ``spark.lifecycleMarts.csv.multiLine`` says so for all tables that a session reads.
     """
     fmt = fmt or stored_format(spark, directory, name)
     path = table_path(directory, name, fmt)
     if fmt != "csv":
         return spark.read.format(fmt).load(path)
+    if multi_line is None:
+        multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
     table = read_csv_source(spark, path, multi_line=multi_line)
     return table.withColumns({c: F.col(c).cast("timestamp") for c in table.columns if c == "ingested_at"})
 
 
-def read_sources(spark: SparkSession, directory: str, fmt: str | None = None, multi_line: bool = True) -> SourceSet:
+def read_sources(spark: SparkSession, directory: str, fmt: str | None = None, multi_line: bool | None = None) -> SourceSet:
     """Lazy scans of the three raw tables in ``directory``."""
     return SourceSet(**{ds: read_table(spark, directory, RAW_TABLES[ds], fmt, multi_line) for ds in RAW_TABLES})
 

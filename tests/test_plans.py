@@ -12,12 +12,12 @@ PYTHON_ALLOWED = {"classify_questions", "intent_classifier_eval", "answer_questi
 WRITES = {
     "current_order_state", "incremental_load", "batch_build", "stream_ingest_orders",
     "stream_ingest_marketing_events", "stream_daily_revenue", "stream_daily_activations", "stream_events_by_type",
-    "train_intent_classifier",
+    "train_intent_classifier", "stream_build", "erase_customers",
 }
 NAMES = [
     n for n in dir(jobs)
     if callable(getattr(jobs, n)) and not n.startswith("_") and n not in WRITES
-    and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__ and n != "load_model"
+    and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__ and n not in ("load_model", "ask")
 ]
 
 
