@@ -32,6 +32,7 @@ _SPACE_MARK = "▁"
 _TEXT_AT_ONCE = 1 << 20
 """Bytes of texts that are encoded together; a longer text is taken alone, a part of its words at a time."""
 
+_PIECES_AT_ONCE = 1 << 19
 _WORDS_AT_ONCE = 1 << 20
 _CUT_AT_ONCE = 1 << 16
 _COPIED_AT_ONCE = 1 << 18
@@ -304,7 +305,11 @@ class Encoder:
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _TEXT_AT_ONCE, "right")) - 1)
             done.append(self._encode_together(texts.slice(first, last - first)))
             first = last
-        return pa.concat_arrays(done)
+        whole = pa.concat_arrays(done)
+        # A worker lives on after its task, and other stages need the memory.
+        del done
+        pa.default_memory_pool().release_unused()
+        return whole
 
     def _encode_together(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.large_string()).fill_null("")
@@ -339,11 +344,20 @@ def decoded_texts(lists: pa.Array, surfaces: tuple[bytes, ...]) -> pa.Array:
 
     Bytes that are no UTF-8, which encoding never gives, become replacement characters.
     """
-    data = pa.array(surfaces, pa.large_binary()).take(lists.flatten())
     ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
-    _, offsets, content = data.buffers()
-    edges = np.frombuffer(offsets, np.int64)[ends] if len(data) else ends
-    texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(edges.copy()), content or pa.py_buffer(b"")])
+    known, first, done = pa.array(surfaces, pa.large_binary()), 0, [pa.array([], pa.string())]
+    while first < len(lists):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + _PIECES_AT_ONCE, "right")) - 1)
+        done.append(_decoded_together(known.take(lists.slice(first, last - first).flatten()), ends[first : last + 1] - ends[first]))
+        first = last
+    return pa.concat_arrays(done)
+
+
+def _decoded_together(pieces: pa.Array, ends: np.ndarray) -> pa.Array:
+    """Texts from what their pieces stand for; ``ends`` has the place of the first piece and of the end of each text."""
+    _, offsets, content = pieces.buffers()
+    edges = np.frombuffer(offsets, np.int64)[ends] if len(pieces) else ends
+    texts = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(edges.copy()), content or pa.py_buffer(b"")])
     try:
         texts = texts.cast(pa.large_string())
     except pa.ArrowInvalid:
