@@ -155,14 +155,14 @@ def best_fit(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, np
     return sequence, offset, np.array(filled, np.int64)
 
 
-def _emptiest(filled: np.ndarray, room: int) -> np.ndarray:
+def _emptiest(filled: np.ndarray, room: int, count: int) -> np.ndarray:
     """Which sequences go on to the next round."""
     passed_on = np.zeros(len(filled), bool)
-    passed_on[np.argsort(filled, kind="stable")[:PASSED_ON]] = True
+    passed_on[np.argsort(filled, kind="stable")[:count]] = True
     return passed_on & (filled < room)
 
 
-def _packed_locally(room: int):
+def _packed_locally(room: int, passed_on: int):
     """Add to each row the sequence that it goes into, its offset there, how full that gets and whether it is passed on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +173,7 @@ def _packed_locally(room: int):
             nonlocal number
             rows = pa.Table.from_batches(waiting)
             sequence, offset, filled = best_fit(rows["length"].to_numpy(), room)
-            added = {"sequence_id": sequence + number, "offset": offset, "filled": filled[sequence], "passed_on": _emptiest(filled, room)[sequence]}
+            added = {"sequence_id": sequence + number, "offset": offset, "filled": filled[sequence], "passed_on": _emptiest(filled, room, passed_on)[sequence]}
             for name, values in added.items():
                 rows = rows.append_column(name, pa.array(values))
             number += len(filled)
@@ -190,7 +190,7 @@ def _packed_locally(room: int):
     return run
 
 
-def _merged(room: int):
+def _merged(room: int, passed_on: int):
     """Pack sequences into each other: where each one goes, and whether the sequence there is passed on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,27 +202,28 @@ def _merged(room: int):
         into, offset, filled = best_fit(rows["filled"].to_numpy(), room)
         hosts = np.zeros(len(filled), np.int64)
         hosts[into[offset == 0]] = ids[offset == 0]
-        yield pa.record_batch([ids, hosts[into], offset, filled[into], _emptiest(filled, room)[into]], ["sequence_id", "host", "shift", "filled", "passed_on"])
+        yield pa.record_batch([ids, hosts[into], offset, filled[into], _emptiest(filled, room, passed_on)[into]], ["sequence_id", "host", "shift", "filled", "passed_on"])
 
     return run
 
 
-def packed_pieces(pieces: DataFrame, room: int) -> DataFrame:
+def packed_pieces(pieces: DataFrame, room: int, passed_on: int = PASSED_ON) -> DataFrame:
     """Every row of ``pieces`` with the sequence that it goes into and its offset there.
 
     ``length`` (from 1 to ``room``) says how much room a row takes; the other columns
-    are kept.  Adds sequence_id and offset.  The rows of a sequence follow each other
+    are kept.  Every task passes on ``passed_on`` sequences, two or more.  Adds
+    sequence_id and offset.  The rows of a sequence follow each other
     without gaps.
     """
     checkpoint_root(pieces.sparkSession)
     added = T.StructType.fromDDL("sequence_id long, offset long, filled long, passed_on boolean")
-    packed = pieces.mapInArrow(_packed_locally(room), T.StructType([*pieces.schema.fields, *added.fields])).checkpoint()
+    packed = pieces.mapInArrow(_packed_locally(room, passed_on), T.StructType([*pieces.schema.fields, *added.fields])).checkpoint()
     waiting = packed.where("passed_on").select("sequence_id", "filled").distinct()
     moves = None
     while True:
-        tasks = -(-waiting.count() // PASSED_ON**2)
+        tasks = -(-waiting.count() // passed_on**2)
         merged = waiting.repartition(max(1, tasks), "sequence_id").mapInArrow(
-            _merged(room), "sequence_id long, host long, shift long, filled long, passed_on boolean"
+            _merged(room, passed_on), "sequence_id long, host long, shift long, filled long, passed_on boolean"
         ).checkpoint()
         moved = merged.where("sequence_id != host").select("sequence_id", "host", "shift")
         if moves is not None:
