@@ -175,17 +175,18 @@ class GrowthMarts:
 
         folders = {name: table_folder(spark, self.root, name) for name in ("day_totals", *MARTS)}
         day_totals = _added(totals("day_totals"), days, "date", _DAY_TOTALS).where("records > 0")
-        write_table(day_totals.coalesce(1), folders["day_totals"])
+        write_table(day_totals.repartition(1), folders["day_totals"])
         observed = spark.read.parquet(folders["day_totals"]).drop("records").withColumnRenamed("date", "period")
         marts = {
-            "daily_growth": growth_of_days(observed).orderBy("date"),
+            "daily_growth": growth_of_days(observed),
             "channel_performance": channel_rates(
                 _added(totals("channel_performance"), [channels], "acquisition_channel", _CHANNEL_TOTALS).where("customers > 0")
             ),
             "repeat_purchase": cohort_rates(_added(totals("repeat_purchase"), [months], "signup_month", _MONTH_TOTALS).where("customers > 0")),
         }
         for name, mart in marts.items():
-            write_table(mart.coalesce(1), folders[name])
+            # Moved together after they are added up, which several tasks do.
+            write_table(mart.repartition(1).sortWithinPartitions(mart.columns[0]), folders[name])
         publish(spark, self.root, folders, mark=number)
 
 
