@@ -4,8 +4,8 @@
     python -m lifecycle_marts batch_build /data/landing /warehouse --format csv
     python -m lifecycle_marts ask /data/landing "Which channel generated the most revenue?"
 
-A report is written to the output path (overwritten), or shown when the output
-is ``-``.  A job that keeps tables (``batch_build``, ``incremental_load``,
+A report is written to the output path, where nothing may lie yet, or shown when
+the output is ``-``.  A job that keeps tables (``batch_build``, ``incremental_load``,
 ``current_order_state``, the streams) keeps them under the output path, resumes
 from what it finds there, and shows its result.  A build whose quality gate
 fails writes nothing and exits with status 1, as does a question that no approved

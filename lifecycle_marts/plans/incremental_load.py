@@ -2,10 +2,10 @@
 
 Each dataset's selected rows are written to their own partition of the staged
 target table, named after the boundary they were selected from
-(``load_after=<date>`` or ``load_after=full``) and overwritten as a whole.  A
-run stopped after its append but before its log entry therefore leaves the
-old boundary in the log, and the restart selects the same rows into the same
-partition: nothing is appended twice.  The run log gets a ``succeeded`` row
+(``load_after=<date>`` or ``load_after=full``), of which only the latest
+complete version counts.  A run stopped after its append but before its log
+entry leaves the old boundary in the log, and the restart selects the same rows
+into a new version of the same partition: nothing is appended twice.  The run log gets a ``succeeded`` row
 only after the append committed.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from lifecycle_marts.functions.vocabulary import DATE_COLUMNS
 from lifecycle_marts.operators.incremental import incremental_filter, last_successful_runs
-from lifecycle_marts.workspace import table_exists
+from lifecycle_marts.workspace import find_paths, latest_version, table_exists, write_version
 
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -81,8 +81,8 @@ def append_increment(
 ) -> tuple[int, dt.date | None]:
     """Write the rows past ``previous`` to the dataset's partition for that boundary.
 
-    The partition is overwritten as a whole, so repeating the step from the
-    same boundary leaves one copy of each row.  Returns the rows written and
+    The partition gets a new version, so repeating the step from the same
+    boundary leaves one copy of each row.  Returns the rows written and
     the new boundary (the greatest date written, else ``previous``), both
     observed while writing rather than by reading the partition again.
     """
@@ -91,13 +91,12 @@ def append_increment(
     batch = f"after_{previous.isoformat()}" if previous else "full"
     path = f"{target_dir}/{dataset}/load_after={batch}"
     observation = Observation()
-    selected.observe(observation, F.count(F.lit(1)).alias("n"), F.max(date_col).alias("hi")).write.mode(
-        "overwrite"
-    ).parquet(path)
+    write_version(selected.observe(observation, F.count(F.lit(1)).alias("n"), F.max(date_col).alias("hi")), path)
     stats = observation.get
     return int(stats["n"]), stats["hi"] if stats["hi"] is not None else previous
 
 
 def read_loaded(spark: SparkSession, target_dir: str, dataset: str) -> DataFrame:
     """Every row appended so far to a dataset's staged target table."""
-    return spark.read.parquet(f"{target_dir}/{dataset}").drop("load_after")
+    versions = {load: latest_version(spark, load) for load in find_paths(spark, f"{target_dir}/{dataset}/load_after=*")}
+    return spark.read.parquet(*[f"{load}/version={version}" for load, version in versions.items() if version is not None])

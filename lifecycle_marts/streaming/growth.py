@@ -29,6 +29,7 @@ from lifecycle_marts.operators.staging import stage_customers, stage_marketing_e
 from lifecycle_marts.publication import publish, published, read_published, table_folder
 from lifecycle_marts.sources.sinks import write_table
 from lifecycle_marts.streaming import jobs as streams
+from lifecycle_marts.workspace import write_version
 
 REWRITE_EVERY = 50
 MARTS = ("daily_growth", "channel_performance", "repeat_purchase")
@@ -45,7 +46,10 @@ _MONTH_TOTALS = {"customers": "bigint", "purchasers": "bigint", "repeat_purchase
 
 
 class _State:
-    """The latest values of each key, in a table to which every batch adds the rows that it changed."""
+    """The latest values of each key, in a table to which every batch adds the rows that it changed.
+
+    A batch that is repeated after a stop adds the same rows again, which changes no values.
+    """
 
     def __init__(self, root: str, name: str, keys: str, values: str):
         self.folder, self.schema = f"{root}/state/{name}", f"{keys}, {values}"
@@ -54,7 +58,7 @@ class _State:
     def _rows(self, spark: SparkSession, last: int | None) -> DataFrame:
         if last is None:
             return spark.createDataFrame([], f"{self.schema}, batch int")
-        rows = spark.read.schema(f"{self.schema}, batch int").parquet(self.folder)
+        rows = spark.read.schema(f"{self.schema}, batch int").parquet(self.folder).drop("version")
         return rows.where(F.col("batch").between(last - last % REWRITE_EVERY, last))
 
     def _same_key(self, left: DataFrame, right: DataFrame) -> Column:
@@ -79,7 +83,7 @@ class _State:
             values = F.max_by(F.struct(*[c for c in columns if c not in self.keys]), "batch").alias("now")
             others = rows.join(changed, self._same_key(rows, changed), "left_anti").groupBy(*self.keys).agg(values)
             changes = changes.unionByName(others.select(*self.keys, "now.*"))
-        changes.write.mode("overwrite").parquet(f"{self.folder}/batch={batch}")
+        write_version(changes, f"{self.folder}/batch={batch}")
 
 
 def _then_and_now(changed: DataFrame, now: Column) -> DataFrame:

@@ -28,7 +28,7 @@ from lifecycle_marts.functions.vocabulary import ACTIVATION, COMPLETED, MONEY_SU
 from lifecycle_marts.operators.models import MODEL_TABLES_SQL
 from lifecycle_marts.operators.staging import stage_marketing_events, stage_orders
 from lifecycle_marts.sources.tables import CSV_READ_OPTIONS, SourceSchemaError, read_csv_source
-from lifecycle_marts.workspace import find_paths, latest_version
+from lifecycle_marts.workspace import TRIES, find_paths, latest_version, write_batch
 
 RAW_CUSTOMERS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REQUIRED_COLUMNS["customers"]])
 RAW_ORDERS_SCHEMA = T.StructType(
@@ -142,14 +142,14 @@ def events_by_type_stream(staged_events: DataFrame) -> Totals:
 
 
 def _add_batch(totals: Totals, batch: DataFrame, batch_id: int, result_path: str, pairs_path: str) -> None:
-    """Write version ``batch_id`` of the totals; doing so again gives the same version."""
+    """Write the totals after the batch as a new version; doing so again gives the same totals."""
     spark, group = batch.sparkSession, F.col(totals.group)
     types = {name: sum_of[1] if sum_of else "bigint" for name, sum_of in totals.measures.items()}
     # Once for every pair of group and key, from the only time that the batch is read.
     sums = [F.sum(sum_of[0]).cast(sum_of[1]).alias(name) for name, sum_of in totals.measures.items() if sum_of]
     pairs = batch.groupBy(totals.group, totals.key).agg(*sums).persist()
     new = pairs.where(F.col(totals.key).isNotNull()).select(totals.group, totals.key)
-    known = latest_version(spark, pairs_path, batch_id)
+    known = latest_version(spark, pairs_path, batch_id * TRIES)
     if known is not None:
         # Files are sorted by group, so that only the groups between the batch's first and last one are read.
         first, last = pairs.agg(F.min(totals.group), F.max(totals.group)).first()
@@ -157,17 +157,17 @@ def _add_batch(totals: Totals, batch: DataFrame, batch_id: int, result_path: str
         seen = seen.select(group.alias("seen_group"), F.col(totals.key).alias("seen_key"))
         same = F.col("seen_group").eqNullSafe(group) & (F.col("seen_key") == F.col(totals.key))
         new = new.join(seen, same, "left_anti")
-    new.sortWithinPartitions(totals.group).write.mode("overwrite").parquet(f"{pairs_path}/version={batch_id}")
+    added = write_batch(new.sortWithinPartitions(totals.group), pairs_path, batch_id)
 
-    new = spark.read.schema(new.schema).parquet(f"{pairs_path}/version={batch_id}")
+    new = spark.read.schema(new.schema).parquet(f"{pairs_path}/version={added}")
     count = next(name for name, sum_of in totals.measures.items() if not sum_of)
     parts = [pairs.drop(totals.key), new.select(totals.group, F.lit(1).alias(count))]
-    earlier = latest_version(spark, result_path, batch_id)
+    earlier = latest_version(spark, result_path, batch_id * TRIES)
     if earlier is not None:
         parts.append(spark.read.parquet(f"{result_path}/version={earlier}"))
     whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(totals.group)
     whole = whole.agg(*[F.coalesce(F.sum(name).cast(kind), F.lit(0).cast(kind)).alias(name) for name, kind in types.items()])
-    whole.write.mode("overwrite").parquet(f"{result_path}/version={batch_id}")
+    write_batch(whole, result_path, batch_id)
     pairs.unpersist()
 
 

@@ -73,3 +73,15 @@ def write_version(df: DataFrame, table_dir: str) -> int:
     version = new_version(df.sparkSession, table_dir)
     df.write.parquet(f"{table_dir}/version={version}")
     return version
+
+
+TRIES = 1000
+"""Version numbers for each batch of a stream, which may be repeated after a stop."""
+
+
+def write_batch(df: DataFrame, table_dir: str, batch: int) -> int:
+    """Write ``df`` as the version that a stream's ``batch`` makes; a repeated batch leaves what it wrote before and takes the next number."""
+    own = range(batch * TRIES, (batch + 1) * TRIES)
+    version = max((n for n in _versions(df.sparkSession, f"{table_dir}/version=*") if n in own), default=own.start - 1) + 1
+    df.write.parquet(f"{table_dir}/version={version}")
+    return version

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from lifecycle_marts import __main__ as command
 from lifecycle_marts import jobs
 from lifecycle_marts.model import LifecycleModel
 from lifecycle_marts.operators import marts
 from lifecycle_marts.plans.batch_build import OUTPUT_TABLES
+from lifecycle_marts.publication import read_published
 from lifecycle_marts.sources.sinks import write_table
-from lifecycle_marts.sources.tables import read_csv_source
-from lifecycle_marts.workspace import latest_version, read_latest, write_version
+from lifecycle_marts.workspace import TRIES, latest_version, read_latest, write_batch, write_version
 from tests.conftest import data_dir
 from tests.fixtures import ORDERS, dirty_sources
 from tests.helpers import assert_same_rows
@@ -29,11 +32,11 @@ def test_command_builds_csv_tables_from_csv_exports(spark, scratch):
     landing = _export(raw, f"{scratch}/landing")
     for _ in range(2):
         assert command.main(["batch_build", landing, f"{scratch}/out", "--format", "csv"]) == 0
-    assert sorted(os.listdir(f"{scratch}/out")) == sorted(OUTPUT_TABLES)
+    assert sorted(os.listdir(f"{scratch}/out")) == sorted([*OUTPUT_TABLES, "published"])
     m = LifecycleModel(raw)
     growth = [tuple(None if v is None else str(v) for v in r) for r in marts.daily_growth(m.dim, m.orders, m.events).collect()]
-    assert_same_rows(read_csv_source(spark, f"{scratch}/out/daily_growth"), growth, "daily_growth")
-    assert read_csv_source(spark, f"{scratch}/out/fct_order").count() == len(ORDERS)
+    assert_same_rows(read_published(spark, f"{scratch}/out", "daily_growth"), growth, "daily_growth")
+    assert read_published(spark, f"{scratch}/out", "fct_order").count() == len(ORDERS)
 
 
 def test_failed_gate_exits_with_an_error_and_writes_nothing(spark, scratch):
@@ -67,3 +70,18 @@ def test_half_written_version_is_passed_over(spark, scratch):
     assert read_latest(spark, table).count() == 5
     assert write_version(spark.range(7), table) == 2
     assert read_latest(spark, table).count() == 7
+
+
+def test_repeated_batch_replaces_no_files(spark, scratch):
+    for batch, rows in ((0, 3), (1, 4), (1, 5)):
+        write_batch(spark.range(rows), scratch, batch)
+    assert read_latest(spark, scratch).count() == 5 and len(os.listdir(scratch)) == 3
+    assert latest_version(spark, scratch, before=TRIES) == 0
+
+
+def test_reports_are_never_written_over_other_files(spark, scratch):
+    landing = _export(dirty_sources(spark), f"{scratch}/landing")
+    command.main(["dim_customer", landing, f"{scratch}/out"])
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        command.main(["dim_customer", landing, scratch])
+    assert sorted(os.listdir(scratch)) == ["landing", "out"]

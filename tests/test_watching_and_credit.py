@@ -17,7 +17,8 @@ from lifecycle_marts.operators import attribution, journeys, monitoring
 from lifecycle_marts.operators.staging import stage_marketing_events, stage_orders
 from lifecycle_marts.plans import drift
 from lifecycle_marts.plans.batch_build import OUTPUT_TABLES, write_model
-from lifecycle_marts.plans.erasure import erase_customers
+from lifecycle_marts import publication
+from lifecycle_marts.plans.erasure import erase_customers, folders_to_remove
 from lifecycle_marts.publication import published, published_before, read_published
 from tests.conftest import data_dir
 from tests.fixtures import CUSTOMERS, EVENT_SCHEMA, EVENTS, ORDER_SCHEMA, ORDERS, dirty_sources
@@ -142,6 +143,16 @@ def test_erased_customers_leave_no_trace(spark, scratch):
     assert read_published(spark, scratch, "quarantine").count() == 1
 
 
+def test_erasure_leaves_files_of_earlier_runs_to_their_owner(spark, scratch, monkeypatch):
+    write_model(LifecycleModel(dirty_sources(spark)), scratch)
+    earlier = sorted(published(spark, scratch).folders.values())
+    monkeypatch.setattr(publication, "_begun_here", set())
+    before = [spark.read.parquet(folder).count() for folder in earlier]
+    erase_customers(spark, scratch, ["A"])
+    assert read_published(spark, scratch, "dim_customer").where("customer_id = 'A'").isEmpty()
+    assert [spark.read.parquet(folder).count() for folder in earlier] == before and folders_to_remove(spark, scratch) == earlier
+
+
 def test_a_question_is_answered_or_refused(spark):
     request, rows = jobs.ask(spark, data_dir("odd"), "Which channel generated the most revenue?")
     assert (request.metric, request.group_by) == ("revenue_by_channel", "acquisition_channel") and rows.count() > 3
