@@ -37,7 +37,7 @@ FILTER_BITS = 1 << 27
 """Size of the table that tells the second pass which phrases have a counter."""
 
 _BLOCK_BYTES = 1 << 22
-_PHRASES_AT_ONCE = 1 << 23
+_PHRASES_AT_ONCE = 1 << 22
 
 # Kinds of bytes: of a word, between words, between pieces.
 _KIND = np.zeros(256, np.uint8)
@@ -178,8 +178,11 @@ def _summarised(parts: int):
     part_bits = parts.bit_length() - 1
 
     def counted(hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        found = np.concatenate(hashes)
+        hashes.clear()
         # The part and the key within it, next to each other.
-        found = np.sort(np.concatenate(hashes) >> np.uint64(32 - part_bits))
+        found >>= np.uint64(32 - part_bits)
+        found.sort()
         first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
         counts, found = np.diff(np.append(first, len(found))).astype(np.uint32), found[first]
         ends = np.searchsorted(found, np.arange(1, parts + 1, dtype=np.uint64) << np.uint64(32))
@@ -194,7 +197,6 @@ def _summarised(parts: int):
                 waiting += [hashes[size][words.places >= size] for size in range(LONGEST)]
                 if sum(map(len, waiting)) >= _PHRASES_AT_ONCE:
                     yield from counted(waiting)
-                    waiting = []
         if sum(map(len, waiting)):
             yield from counted(waiting)
 
