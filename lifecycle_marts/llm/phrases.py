@@ -36,8 +36,8 @@ COUNTERS = 1 << 22
 FILTER_BITS = 1 << 27
 """Size of the table that tells the second pass which phrases have a counter."""
 
-_BLOCK_BYTES = 1 << 22
-_PHRASES_AT_ONCE = 1 << 22
+_BLOCK_BYTES = 1 << 20
+_PHRASES_AT_ONCE = 1 << 21
 
 # Kinds of bytes: of a word, between words, between pieces.
 _KIND = np.zeros(256, np.uint8)
@@ -121,6 +121,9 @@ def _each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterat
         ends = np.cumsum(np.bincount(numbers, minlength=len(groups.dictionary)))
         for group, start, stop in zip(groups.dictionary.to_pylist(), np.append(0, ends), ends, strict=False):
             yield group, words_of(texts.slice(start, stop - start))
+        # A worker lives on after its task, and other stages need the memory.
+        del texts
+        pa.default_memory_pool().release_unused()
 
 
 def _seed(group: str) -> int:
