@@ -23,7 +23,7 @@ from lifecycle_marts.operators import (
 from lifecycle_marts.operators.joins import checked_join
 from lifecycle_marts.plans import batch_build as build_plan
 from lifecycle_marts.plans import drift as drift_plan
-from lifecycle_marts.plans import erasure, growth_refresh
+from lifecycle_marts.plans import customer_store, erasure, growth_refresh
 from lifecycle_marts.plans import incremental_load as load_plan
 from lifecycle_marts.plans import order_state as order_state_plan
 from lifecycle_marts.plans import quarantine_build as quarantine_plan
@@ -415,6 +415,23 @@ def time_to_activation(spark: SparkSession, source_dir: str, last_day: date = jo
     return journeys.time_to_activation(m.dim, m.events, last_day)
 
 
+def lifetime_value(
+    spark: SparkSession, source_dir: str, target: str | None = None, last_day: date = journeys.LAST_OBSERVED_DAY
+) -> DataFrame:
+    """What a customer of each channel has brought by each month since signup.
+
+    Stores customers and current orders by customer under ``target``, where other
+    reports can join them without a shuffle.
+    """
+    m = load_model(spark, source_dir)
+    root = target or new_work_dir(spark, "by-customer")
+    order_state = new_work_dir(spark, "current-orders")
+    models.latest_order_versions(m.orders).write.parquet(order_state)
+    store = customer_store.store_by_customer(spark, root, m.dim, {"orders": spark.read.parquet(order_state)})
+    customers = journeys.observed_customers(store.customers, last_day)
+    return journeys.lifetime_value(customers, store.with_customers("orders", customers))
+
+
 def path_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue shared among all channels on the way to a purchase, by how much rarer purchases would be without each."""
     m = load_model(spark, source_dir)

@@ -12,7 +12,7 @@ PYTHON_ALLOWED = {"classify_questions", "intent_classifier_eval", "answer_questi
 WRITES = {
     "current_order_state", "incremental_load", "batch_build", "stream_ingest_orders",
     "stream_ingest_marketing_events", "stream_daily_revenue", "stream_daily_activations", "stream_events_by_type",
-    "train_intent_classifier", "stream_build", "erase_customers",
+    "train_intent_classifier", "stream_build", "erase_customers", "lifetime_value",
 }
 NAMES = [
     n for n in dir(jobs)
