@@ -8,7 +8,7 @@ give the six tables of the batch build.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lifecycle_marts.functions.text import parse_amount_text
 from lifecycle_marts.functions.vocabulary import MONEY_SUM
 from lifecycle_marts.model import LifecycleModel
-from lifecycle_marts.operators.models import DIM_COLUMNS, dim_customer, latest_order_versions
+from lifecycle_marts.operators.models import DIM_COLUMNS, dim_customer, latest_order_versions, with_signup_columns
 from lifecycle_marts.operators.quality import QualityCheckError, quality_gate
 from lifecycle_marts.operators.staging import fails_staging, stage_customers
 from lifecycle_marts.plans.batch_build import write_model
@@ -25,6 +25,16 @@ from lifecycle_marts.workspace import checkpoint_root
 
 REPORT_SCHEMA = f"table_name string, rows bigint, revenue {MONEY_SUM}"
 
+_REASON = "_set_aside_because"
+
+
+class SettledModel(LifecycleModel):
+    """The model of sources whose customers are already one row for each id."""
+
+    @cached_property
+    def dim(self) -> DataFrame:
+        return with_signup_columns(self.customers)
+
 
 def settle_deliveries(raw: SourceSet) -> SourceSet:
     """One record for each id; orders and events keep their raw text.
@@ -67,13 +77,13 @@ def quarantine_build(spark: SparkSession, raw: SourceSet, output_dir: str, fmt:
     for dataset, records in settle_deliveries(raw).as_dict().items():
         key, reason = _reasons()[dataset]
         # Stored, since the gate and all tables read the records again.
-        judged = records.select(F.struct("*").alias("record"), reason.alias("reason")).checkpoint()
-        good[dataset] = judged.where("reason IS NULL").select("record.*")
-        bad.append(judged.where("reason IS NOT NULL").select(
-            F.lit(dataset).alias("dataset"), F.col(f"record.{key}").alias("record_id"), "reason",
-            F.to_json("record", {"ignoreNullFields": "false"}).alias("record"),
+        judged = records.withColumn(_REASON, reason).checkpoint()
+        good[dataset] = judged.where(F.col(_REASON).isNull()).drop(_REASON)
+        bad.append(judged.where(F.col(_REASON).isNotNull()).select(
+            F.lit(dataset).alias("dataset"), F.col(key).alias("record_id"), F.col(_REASON).alias("reason"),
+            F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("record"),
         ))
-    model = LifecycleModel(SourceSet(**good))
+    model = SettledModel(SourceSet(**good))
     failed = quality_gate(model.raw, model.customers, model.dim, model.fct_order, model.fct_event).where("NOT passed").collect()
     if failed:
         raise QualityCheckError("Quality gate failed: " + "; ".join(f"{r.table_name}.{r.column_name} {r.check_name}" for r in failed))

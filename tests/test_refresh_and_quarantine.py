@@ -12,10 +12,11 @@ from lifecycle_marts import jobs
 from lifecycle_marts.model import LifecycleModel
 from lifecycle_marts.operators import marts, repurchase
 from lifecycle_marts.plans import growth_refresh
-from lifecycle_marts.plans.quarantine_build import quarantine_build
+from lifecycle_marts.plans.quarantine_build import SettledModel, quarantine_build, settle_deliveries
 from lifecycle_marts.publication import read_published
-from lifecycle_marts.sources.tables import SourceSet
-from lifecycle_marts.workspace import latest_version, read_latest
+from lifecycle_marts.sources.sinks import write_table
+from lifecycle_marts.sources.tables import SourceSet, read_table
+from lifecycle_marts.workspace import find_paths, latest_version, read_latest
 from tests.conftest import data_dir
 from tests.fixtures import CUSTOMER_SCHEMA, EVENT_SCHEMA, ORDER_SCHEMA
 from tests.helpers import assert_same_rows
@@ -92,6 +93,21 @@ def test_bad_records_are_set_aside_with_their_reason(spark, scratch):
     assert json.loads(aside["orders", "4"]["record"])["amount"] == "49,00"
 
 
+def test_settled_customers_are_not_grouped_again(spark):
+    settled = SettledModel(settle_deliveries(_model(spark, [*CUSTOMERS, CUSTOMERS[0]], ORDERS).raw))
+    expected = LifecycleModel(settled.raw).dim
+    assert_same_rows(settled.dim, [tuple(r) for r in expected.collect()])
+    groupings = [m.dim._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") for m in (settled, LifecycleModel(settled.raw))]
+    assert groupings == [1, 2]
+
+
+def test_builds_read_compressed_exports(spark, scratch):
+    raw = _model(spark, [*CUSTOMERS, ("C", None, "a,\"b\"", "", " pro\n")], ORDERS).raw
+    write_table(raw.customers, f"{scratch}/raw_customers.csv", "csv", compression="gzip")
+    assert find_paths(spark, f"{scratch}/raw_customers.csv/*.csv.gz") and not find_paths(spark, f"{scratch}/raw_customers.csv/*.csv")
+    assert_same_rows(read_table(spark, scratch, "raw_customers"), [tuple(r) for r in raw.customers.collect()])
+
+
 def test_scores_use_only_what_was_known(spark):
     day = dt.date(2025, 9, 30)
     orders = []
