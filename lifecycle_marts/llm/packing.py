@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,9 @@ from lifecycle_marts.llm.textblocks import text_bytes
 from lifecycle_marts.operators.joins import checked_join
 from lifecycle_marts.workspace import checkpoint_root
 
-_TEXT_AT_ONCE = 1 << 23
+_TEXT_AT_ONCE = 1 << 22
+_KNOWN_WORDS = 1 << 20
+_KNOWN_BYTES = 1 << 24
 _WORDS_AT_ONCE = 1 << 12
 _PIECES_AT_ONCE = 1 << 18
 _BYTES_AT_ONCE = 1 << 26
@@ -39,13 +43,20 @@ _WORD_BYTES[[*range(0x21), ord("<"), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 class TokenLists:
-    """Cuts texts into tokens of a byte-level vocabulary; each different word is cut only once for some megabytes of text."""
+    """Cuts texts into tokens of a byte-level vocabulary; words met before are not cut again.
+
+    Words are kept until they are too many, or too long; those of the next texts then take their place.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
         self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         # Each character in the name of a token stands for one byte.
         self.widths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.pool, self.counts = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _tokens(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,6 +80,18 @@ class TokenLists:
         owner = np.repeat(np.append(joined, alone), counts[np.append(joined, alone)])
         return np.concatenate((tokens, *single))[np.argsort(owner, kind="stable")], counts
 
+    def _known_places(self, words: pa.Array) -> np.ndarray:
+        """Where each of these different words is among the known ones, after cutting those that are new."""
+        found = pc.index_in(words, value_set=self.known)
+        places, new = found.fill_null(0).to_numpy().astype(np.int64), np.flatnonzero(found.is_null())
+        if len(new):
+            places[new] = len(self.known) + np.arange(len(new))
+            added = words.take(pa.array(new))
+            tokens, counts = self._cut_words(added)
+            self.known = pa.concat_arrays([self.known, added])
+            self.pool, self.counts = np.append(self.pool, tokens), np.append(self.counts, counts)
+        return places
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts, one text after the other, and the place where each text ends."""
         data, offsets = text_bytes(texts)
@@ -80,14 +103,22 @@ class TokenLists:
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.append(np.flatnonzero(begins), len(data))
         words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
-        pool, counts = self._cut_words(words.dictionary)
-        at = words.indices.to_numpy()
+        at = self._known_places(words.dictionary)[words.indices.to_numpy()]
+        pool, counts = self.pool, self.counts
         lengths = counts[at]
         ends = np.cumsum(lengths)
         tokens = pool[np.repeat((np.cumsum(counts) - counts)[at] - ends + lengths, lengths) + np.arange(ends[-1])]
+        if len(self.known) > _KNOWN_WORDS or self.known.nbytes > _KNOWN_BYTES:
+            self._forget()
         return tokens, np.append(0, ends)[np.searchsorted(starts, offsets[1:])]
 
 
+@lru_cache(maxsize=1)
+def _token_lists(vocabulary: str) -> TokenLists:
+    """Kept from one task of a worker to the next, with the words met so far."""
+    return TokenLists(Tokenizer.from_str(vocabulary))
+
+
 def _batches_of(texts: pa.Array) -> Iterator[slice]:
     """Rows with some megabytes of text together; a longer text comes alone."""
     _, offsets = text_bytes(texts)
@@ -109,7 +140,7 @@ def token_pieces(docs: DataFrame, tokenizer: Tokenizer, room: int, end_token: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        lists = TokenLists(Tokenizer.from_str(vocabulary))
+        lists = _token_lists(vocabulary)
         for batch in batches:
             for rows in _batches_of(batch["text"]):
                 tokens, ends = lists.encode(batch["text"][rows])

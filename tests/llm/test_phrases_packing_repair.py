@@ -91,6 +91,21 @@ def test_packed_pieces_are_the_texts_tokens(spark):
     assert packing.packed_pieces(packing.token_pieces(docs.limit(0), tokenizer, 64, 2), 64).count() == 0
 
 
+def test_words_met_before_are_not_cut_again(monkeypatch):
+    tokenizer, cut = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    lists = packing.TokenLists(tokenizer)
+    monkeypatch.setattr(lists, "_tokens", lambda texts: cut.extend(texts) or packing.TokenLists._tokens(lists, texts))
+    batches = [["the old cat", " cat the old mat"], ["old cat", "the old mat"], ["the old cat sat"]]
+    for most, words in ((100, {"the", " old", " cat", " the", " mat", "old", " sat"}), (0, None)):
+        monkeypatch.setattr(packing, "_KNOWN_WORDS", most)
+        for texts in batches:
+            tokens, ends = lists.encode(pa.array(texts))
+            assert [x.tolist() for x in np.split(tokens, ends)[:-1]] == [tokenizer.encode(text).ids for text in texts]
+        if words:
+            assert sorted("".join(cut)) == sorted("".join(words))
+    assert len(lists.known) == 0
+
+
 def test_rounds_fill_the_emptiest_sequences(spark):
     pieces = spark.createDataFrame([(n, 3 if n % 2 else 6) for n in range(64)], "n int, length long").repartition(24, "n")
     packed = packing.packed_pieces(pieces, 9, passed_on=2)
