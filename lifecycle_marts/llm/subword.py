@@ -14,6 +14,7 @@ its place there.  Occurrences in which no merge is skipped share one cut.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from itertools import pairwise
@@ -138,29 +139,34 @@ class Segmenter:
     def __init__(self, vocabulary: PieceVocabulary):
         self.vocabulary, merges = vocabulary, vocabulary.merges
         self.unknown = len(vocabulary.surfaces)
-        single = sorted((ord(piece), number) for piece, (_, number) in merges.items() if len(piece) == 1)
-        self.characters, self.character_ids = np.array(single, np.int64).reshape(-1, 2).T
+        # The symbol of every character: its piece, or a number of its own beyond all pieces.
+        self.characters = np.arange(self.unknown, self.unknown + sys.maxunicode + 1, dtype=np.int32)
+        for piece, (_, number) in merges.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = number
         pairs = sorted(
             (merges[piece[:cut]][1] << 32 | merges[piece[cut:]][1], rank, number)
             for piece, (rank, number) in merges.items() for cut in range(1, len(piece)) if piece[:cut] in merges and piece[cut:] in merges
         )
-        self.pairs, self.ranks, self.made = np.array([*pairs, (1 << 62, _NEVER, 0)], np.int64).T.copy()
+        self.pairs, ranks, made = np.array([*pairs, (1 << 62, _NEVER, 0)], np.int64).T.copy()
+        self.merged = ranks << 32 | made
         # Where each pair is, by a hash; pairs that share a slot are looked up by search.
         slots = self._slot(self.pairs)
-        self.at_slot = np.full(1 << _SLOT_BITS, len(self.pairs) - 1, np.int64)
+        self.at_slot = np.full(1 << _SLOT_BITS, len(self.pairs) - 1, np.int32)
         self.at_slot[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(self.pairs)))
 
     @staticmethod
     def _slot(pairs: np.ndarray) -> np.ndarray:
-        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and number of the piece that each pair of symbols makes; ``_NEVER`` where there is none."""
         keys = left << 32 | right
-        at = self.at_slot[self._slot(keys)]
+        at = self.at_slot.take(self._slot(keys))
         shared = np.flatnonzero(at < 0)
         at[shared] = np.searchsorted(self.pairs, keys[shared])
-        return np.where(self.pairs[at] == keys, self.ranks[at], _NEVER), self.made[at]
+        merged = np.where(self.pairs.take(at) == keys, self.merged.take(at), _NEVER << 32)
+        return merged >> 32, merged & 0xFFFFFFFF
 
     def segment(
         self, points: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float, merges: list[np.ndarray] | None = None
@@ -174,8 +180,7 @@ class Segmenter:
         neighbours; once half of the words are done, the others are moved together.
         """
         words = len(lengths)
-        at = np.minimum(np.searchsorted(self.characters, points), len(self.characters) - 1)
-        symbols = np.where(self.characters[at] == points, self.character_ids[at], self.unknown + points)
+        symbols = self.characters.take(points).astype(np.int64)
         word, ends = np.arange(words), np.cumsum(lengths)
         places = np.arange(len(symbols)) - np.repeat(ends - lengths, lengths)
         ranks, made = self._candidates(symbols, np.append(symbols[1:], 0)[: len(symbols)])
@@ -194,20 +199,20 @@ class Segmenter:
                 busy = np.flatnonzero(best < _NEVER << 32)
                 if 2 * len(busy) < len(word) or not len(busy):
                     break
-                best = best[busy] & 0xFFFFFFFF
+                best = best.take(busy) & 0xFFFFFFFF
                 if dropout:
-                    skipped = _is_skipped(keys[word[busy]], places[best], made[best], dropout)
+                    skipped = _is_skipped(keys.take(word.take(busy)), places.take(best), made.take(best), dropout)
                     agenda[best[skipped]] |= _NEVER << 32
                     best, busy = best[~skipped], busy[~skipped]
                 if merges is not None:
                     merges.append(np.stack((word[busy], places[best], made[best])))
-                gone = after[best]
-                following, previous = after[gone], before[best]
-                symbols[best], symbols[gone] = made[best], -1
+                gone = after.take(best)
+                following, previous = after.take(gone), before.take(best)
+                symbols[best], symbols[gone] = made.take(best), -1
                 agenda[gone] |= _NEVER << 32
                 after[best], before[following] = following, best
                 for left, right in ((best, following), (previous, best)):
-                    rank, made[left] = self._candidates(symbols[left], symbols[right])
+                    rank, made[left] = self._candidates(symbols.take(left), symbols.take(right))
                     agenda[left] = rank << 32 | left
             stays, busy_words = symbols[:-1] >= 0, np.zeros(len(word), bool)
             busy_words[busy] = True
